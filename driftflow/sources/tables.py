@@ -1,0 +1,46 @@
+"""Named tables and plain dataset reads and writes.
+
+Tables live under a storage root as Parquet folders; a namespace such as
+``demo.preprocessing`` maps to a temporary view name so SQL text can address
+them by qualified name.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from driftflow import fs
+
+
+def table_path(root: str, namespace: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{namespace.replace('.', '/')}/{name}"
+
+
+def view_name(namespace: str, name: str) -> str:
+    """Qualified name -> a view name SQL can use (dots become underscores)."""
+    return f"{namespace}.{name}".replace(".", "__")
+
+
+def register_table(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> str:
+    """Register ``df`` under its namespace-qualified name; returns the view name."""
+    view = view_name(namespace, name)
+    df.createOrReplaceTempView(view)
+    return view
+
+
+def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """Batch read of a registered table by qualified name."""
+    return spark.read.table(view_name(namespace, name))
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Replace a Parquet table with the result of a batch query and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_if_complete(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` if a batch write completed there, else None."""
+    if not fs.is_complete_table(spark, path):
+        return None
+    return spark.read.parquet(path)
