@@ -8,10 +8,15 @@ it - selecting valid lines, extracting paths - stays in Spark SQL.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
 
+# Ship this module's code with the UDF so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIXPOINT_TYPE = "struct<rounds:int,unwrapped:string>"
 
 

@@ -159,3 +159,42 @@ def promoted_names(fields: list[str], taken: list[str], suffix: str = "_rescued"
 def ddl_columns(schema: StructType) -> str:
     """Column-list DDL (``a STRING, `b-c` BIGINT``) for storing a base schema."""
     return ", ".join(f"{_quote(f.name)} {type_text(f.dataType)}" for f in schema.fields)
+
+
+def raw_variant_type(text: str | None) -> DataType | None:
+    """Spark's variant schema text as a type, keeping VOID, VARIANT and empty
+    structs so that later merges follow the same rules as the aggregate."""
+    return None if text is None else DataType.fromDDL(_objects_to_structs(text))
+
+
+def merge_variant_types(a: DataType | None, b: DataType | None) -> DataType | None:
+    """Merge two un-normalized variant schemas the way the aggregate does:
+    VOID yields to anything, structs union their fields, arrays merge their
+    elements, integer and fraction widen to decimal or double, any other mix
+    becomes VARIANT."""
+    if a is None or isinstance(a, NullType):
+        return b
+    if b is None or isinstance(b, NullType):
+        return a
+    if isinstance(a, StructType) and isinstance(b, StructType):
+        fields = {f.name: f.dataType for f in a.fields}
+        for f in b.fields:
+            fields[f.name] = merge_variant_types(fields.get(f.name), f.dataType)
+        names = sorted(fields, key=lambda n: n.encode("utf-8"))
+        return StructType([StructField(n, fields[n], True) for n in names])
+    if isinstance(a, ArrayType) and isinstance(b, ArrayType):
+        return ArrayType(merge_variant_types(a.elementType, b.elementType), True)
+    numeric = (LongType, IntegerType, ShortType, DecimalType, DoubleType, FloatType)
+    if isinstance(a, numeric) and isinstance(b, numeric):
+        if isinstance(a, (DoubleType, FloatType)) or isinstance(b, (DoubleType, FloatType)):
+            return DoubleType()
+        da = a if isinstance(a, DecimalType) else DecimalType(19, 0)
+        db = b if isinstance(b, DecimalType) else DecimalType(19, 0)
+        if not isinstance(a, DecimalType) and not isinstance(b, DecimalType):
+            return LongType()
+        scale = max(da.scale, db.scale)
+        digits = max(da.precision - da.scale, db.precision - db.scale)
+        return DecimalType(min(38, digits + scale), scale)
+    if type(a) is type(b) and a == b:
+        return a
+    return VariantType()

@@ -211,19 +211,32 @@ def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame
             table.merge(seed)
         fs.write_text(spark, seeded, "")
 
+    source = stream_table(spark, tables.bronze(version), bronze_schema(run),
+                          max_files_per_trigger)
+    merge_stream(source, spec, table, tables.rejects, buckets,
+                 tables.checkpoint("silver", version))
+
+
+def merge_stream(source: DataFrame, spec: FeedSpec, table, rejects_path: str, buckets: int,
+                 checkpoint: str) -> int:
+    """Merge a stream of parsed change rows into a keyed target, micro-batch by
+    micro-batch. Corrupt rows are skipped (they have their own side table);
+    rows without key or parseable sequence go to ``rejects_path``, partitioned
+    by batch id so a replayed batch overwrites its own rejects."""
+    keys = list(spec.keys)
     meta = LINE_META + RAW_EXTRA + [STRUCT_COLUMN]
-    rejects_path = tables.rejects
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("_corrupt_record").isNull())
-        seq = spec.sequence(F.col(spec.sequence_by))
+        rows = batch.where(F.col("_corrupt_record").isNull()) \
+            if "_corrupt_record" in batch.columns else batch
         key_ok = F.lit(True)
         for k in keys:
             key_ok = key_ok & F.col(k).isNotNull()
-        staged = rows.withColumn("_ok_key", key_ok).withColumn("_seq_value", seq).persist()
+        staged = rows.withColumn("_ok_key", key_ok) \
+            .withColumn("_seq_value", spec.sequence(F.col(spec.sequence_by))).persist()
         try:
             rejected = staged.where(~F.col("_ok_key") | F.col("_seq_value").isNull()).select(
-                "file_path", "line_no", "feed", "landed_at",
+                *[c for c in LINE_META if c in rows.columns],
                 F.when(~F.col("_ok_key"), "missing_key").otherwise("bad_sequence").alias("reason"),
                 *[c for c in rows.columns if c not in meta])
             (rejected.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
@@ -231,14 +244,12 @@ def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame
              .parquet(rejects_path))
             accepted = staged.where(F.col("_ok_key") & F.col("_seq_value").isNotNull())
             changes = as_changes(accepted.drop("_ok_key"), keys, F.col("_seq_value"), buckets,
-                                 drop=meta + ["_seq_value"])
+                                 drop=[c for c in meta if c in rows.columns] + ["_seq_value"])
             table.merge(changes)
         finally:
             staged.unpersist()
 
-    source = stream_table(spark, tables.bronze(version), bronze_schema(run),
-                          max_files_per_trigger)
-    run_for_each_batch(source, apply, tables.checkpoint("silver", version))
+    return run_for_each_batch(source, apply, checkpoint)
 
 
 def _seed_changes(spec: FeedSpec, prior: DataFrame | None, prior_history: DataFrame | None,
