@@ -192,3 +192,114 @@ def consent_unwrap_fixpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fixed.select("file_path", "line_no", F.col("_u.rounds").alias("rounds"),
                         F.when(F.schema_of_variant(email) == "BOOLEAN",
                                F.try_variant_get(email, "$", "boolean")).alias("marketing_email"))
+
+
+# DuckDB statements of what the jobs above return, over views named after the
+# tables. Applicable lines: one JSON object, a scalar customer_id, and an
+# operation_date matching MM-dd-yyyy HH:mm:ss exactly and naming a real time.
+APPLICABLE_LINES_SQL = """
+WITH docs AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM customer_feed
+), parsed AS (
+  SELECT *, json_type(doc) AS _root,
+         CASE WHEN json_type(doc) = 'OBJECT'
+              AND json_type(doc, '$.customer_id') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN')
+              THEN json_extract_string(doc, '$.customer_id') END AS customer_id,
+         CASE WHEN json_type(doc) = 'OBJECT'
+              AND json_type(doc, '$.operation') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN')
+              THEN json_extract_string(doc, '$.operation') END AS operation,
+         CASE WHEN json_type(doc) = 'OBJECT'
+              AND json_type(doc, '$.operation_date') IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE','BOOLEAN')
+              THEN json_extract_string(doc, '$.operation_date') END AS operation_date
+  FROM docs
+), typed AS (
+  SELECT *, CASE WHEN regexp_full_match(operation_date, '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') END AS seq
+  FROM parsed
+), applicable AS (
+  SELECT * FROM typed WHERE _root = 'OBJECT' AND customer_id IS NOT NULL AND seq IS NOT NULL
+)
+"""
+
+HOT_CUSTOMER_KEYS_SQL = APPLICABLE_LINES_SQL + """
+, counts AS (SELECT feed, customer_id, count(*) AS lines FROM applicable GROUP BY ALL),
+totals AS (SELECT feed, count(*) AS total FROM applicable GROUP BY ALL),
+ranked AS (SELECT feed, CAST(row_number() OVER (PARTITION BY feed ORDER BY lines DESC, customer_id) AS INT) AS rank,
+                  customer_id, lines FROM counts)
+SELECT r.feed, r.rank, r.customer_id, r.lines, r.lines / t.total AS share
+FROM ranked r JOIN totals t USING (feed) WHERE r.rank <= 10
+"""
+
+CHANGE_COUNTS_BY_OPERATION_SQL = APPLICABLE_LINES_SQL + """
+, changes AS (SELECT DISTINCT feed, value, customer_id, operation, seq FROM applicable)
+SELECT feed, CAST(seq AS DATE) AS day, operation, count(*) AS changes,
+       count(DISTINCT customer_id) AS distinct_keys
+FROM changes GROUP BY ALL
+"""
+
+SEQUENCE_TEXT_ORDER_MISMATCH_SQL = APPLICABLE_LINES_SQL + """
+, per_key AS (SELECT feed, customer_id, max(operation_date) AS text_latest,
+                     arg_max(operation_date, seq) AS time_latest
+              FROM applicable GROUP BY ALL)
+SELECT * FROM per_key WHERE text_latest <> time_latest
+"""
+
+DEDUP_CHANGE_LOG_SQL = APPLICABLE_LINES_SQL + """
+SELECT feed, file_path, line_no, landed_at, customer_id, operation, seq, value
+FROM applicable
+QUALIFY row_number() OVER (PARTITION BY feed, value ORDER BY landed_at, file_path, line_no) = 1
+"""
+
+LATE_CHANGES_SQL = APPLICABLE_LINES_SQL + """
+, lines AS (SELECT DISTINCT ON (file_path, line_no) * FROM applicable ORDER BY file_path, line_no),
+scanned AS (
+  SELECT *, max(seq) OVER (PARTITION BY feed, customer_id ORDER BY landed_at, file_path, line_no
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+  FROM lines)
+SELECT feed, file_path, line_no, customer_id, seq, newest_seen,
+       CAST(date_diff('second', seq, landed_at) AS BIGINT) AS lag_seconds
+FROM scanned WHERE newest_seen > seq
+"""
+
+LANDING_FILE_STATS_SQL = APPLICABLE_LINES_SQL + """
+SELECT file_path, any_value(feed) AS feed, min(landed_at) AS landed_at, count(*) AS lines,
+       count(*) FILTER (WHERE _root IS DISTINCT FROM 'OBJECT') AS corrupt_lines,
+       count(*) FILTER (WHERE _root = 'OBJECT' AND (customer_id IS NULL OR seq IS NULL)) AS rejected_lines,
+       count(*) FILTER (WHERE _root = 'OBJECT' AND customer_id IS NOT NULL AND seq IS NOT NULL) AS applicable_lines,
+       min(seq) FILTER (WHERE _root = 'OBJECT' AND customer_id IS NOT NULL AND seq IS NOT NULL) AS min_seq,
+       max(seq) FILTER (WHERE _root = 'OBJECT' AND customer_id IS NOT NULL AND seq IS NOT NULL) AS max_seq,
+       count(DISTINCT customer_id) FILTER (WHERE _root = 'OBJECT' AND customer_id IS NOT NULL AND seq IS NOT NULL) AS distinct_keys
+FROM typed GROUP BY file_path
+"""
+
+REDELIVERED_LINES_SQL = APPLICABLE_LINES_SQL + """
+SELECT feed, value, any_value(customer_id) AS customer_id, any_value(operation_date) AS operation_date,
+       count(*) AS copies, count(DISTINCT file_path) AS files,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM typed WHERE _root = 'OBJECT' GROUP BY feed, value HAVING count(*) > 1
+"""
+
+CUSTOMER_REJECTS_QUARANTINE_SQL = APPLICABLE_LINES_SQL + """
+SELECT file_path, line_no, feed,
+       CASE WHEN customer_id IS NULL THEN 'missing_key' ELSE 'bad_sequence' END AS reason, value
+FROM typed WHERE _root = 'OBJECT' AND (customer_id IS NULL OR seq IS NULL)
+"""
+
+CORRUPT_LINES_QUARANTINE_SQL = """
+SELECT file_path, line_no, feed, landed_at,
+       CASE WHEN json_valid(value) THEN 'not_object' ELSE 'malformed' END AS kind, value
+FROM customer_feed
+WHERE NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+"""
+
+FORMAT_OPERATION_TIMESTAMP_SQL = APPLICABLE_LINES_SQL + """
+SELECT DISTINCT operation_date, seq AS operation_ts, strftime(seq, '%m-%d-%Y %H:%M:%S') AS rendered
+FROM typed WHERE _root = 'OBJECT' AND operation_date IS NOT NULL
+"""
+
+PARSE_CUSTOMER_KEY_SQL = APPLICABLE_LINES_SQL + """
+SELECT DISTINCT customer_id,
+       CASE WHEN regexp_full_match(customer_id, 'S[0-9]+') THEN TRY_CAST(substr(customer_id, 2) AS BIGINT) END
+         AS key_number
+FROM typed WHERE _root = 'OBJECT' AND customer_id IS NOT NULL
+"""

@@ -222,3 +222,79 @@ def type_conflict_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.to_variant_object(unwrap_members(F.col("_members"))).alias("_doc"))
     docs = pay if docs is None else docs.unionByName(pay)
     return kind_conflicts(docs)
+
+
+# DuckDB statements of what the jobs above return (views named after tables).
+_INTENT_LINES_SQL = """
+WITH docs AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM payment_feed
+), intents AS (
+  SELECT json_extract_string(doc, '$.payment_intent_id') AS payment_intent_id,
+         CAST(json_extract(doc, '$.version') AS BIGINT) AS version,
+         json_extract_string(doc, '$.status') AS status,
+         CASE WHEN json_type(doc, '$.updated') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(doc, '$.updated') AS BIGINT) END AS updated,
+         CASE WHEN json_type(doc, '$.total_amount') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(doc, '$.total_amount') AS BIGINT) END AS total_amount,
+         CASE WHEN json_type(doc, '$.captured_amount') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(doc, '$.captured_amount') AS BIGINT) END AS captured_amount,
+         json_extract_string(doc, '$.currency') AS currency,
+         json_extract_string(doc, '$.merchant_account') AS merchant_account,
+         json_extract_string(doc, '$.order_data') AS order_data,
+         landed_at, file_path, line_no
+  FROM docs
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.payment_intent_id') = 'VARCHAR'
+    AND json_type(doc, '$.version') IN ('BIGINT', 'UBIGINT')
+), latest AS (
+  SELECT * FROM intents
+  QUALIFY row_number() OVER (PARTITION BY payment_intent_id ORDER BY version DESC,
+          updated DESC NULLS LAST, landed_at DESC, file_path DESC, line_no DESC) = 1
+)
+"""
+
+PAYMENT_LATEST_BY_INTENT_SQL = _INTENT_LINES_SQL + """
+SELECT payment_intent_id, version, status, updated, total_amount, captured_amount, currency,
+       merchant_account
+FROM latest
+"""
+
+PAYMENT_STATUS_HISTORY_SQL = _INTENT_LINES_SQL + """
+, kept AS (
+  SELECT * FROM intents
+  QUALIFY row_number() OVER (PARTITION BY payment_intent_id, version ORDER BY
+          updated DESC NULLS LAST, landed_at DESC, file_path DESC, line_no DESC) = 1
+)
+SELECT payment_intent_id, version, status, updated,
+       lead(version) OVER (PARTITION BY payment_intent_id ORDER BY version) AS next_version
+FROM kept
+"""
+
+PAYMENT_PRODUCTS_FLATTEN_SQL = _INTENT_LINES_SQL + """
+, orders AS (
+  SELECT payment_intent_id, CASE WHEN json_valid(order_data) THEN order_data END AS od FROM latest
+), products AS (
+  SELECT payment_intent_id, json_extract(od, '$.products') AS arr FROM orders
+  WHERE json_type(od) = 'OBJECT' AND json_type(od, '$.products') = 'ARRAY'
+), items AS (
+  SELECT payment_intent_id, CAST(i AS INT) AS position, json_extract(arr, '$[' || i || ']') AS p
+  FROM products, range(CAST(json_array_length(arr) AS BIGINT)) t(i)
+)
+SELECT payment_intent_id, position,
+       CASE WHEN json_type(p, '$.code') = 'VARCHAR' THEN json_extract_string(p, '$.code') END AS code,
+       CASE WHEN json_type(p, '$.name') = 'VARCHAR' THEN json_extract_string(p, '$.name') END AS name,
+       CASE WHEN json_type(p, '$.quantity') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(p, '$.quantity') AS BIGINT) END AS quantity,
+       CASE WHEN json_type(p, '$.sku') = 'VARCHAR' THEN json_extract_string(p, '$.sku') END AS sku,
+       CASE WHEN json_type(p, '$.type') = 'VARCHAR' THEN json_extract_string(p, '$.type') END AS type,
+       CASE WHEN json_type(p, '$.unitPrice') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(p, '$.unitPrice') AS BIGINT) END AS unit_price,
+       CASE WHEN json_type(p, '$.url') = 'VARCHAR' THEN json_extract_string(p, '$.url') END AS url
+FROM items
+"""
+
+PAYMENT_CORRUPT_LINES_SQL = """
+SELECT file_path, line_no, landed_at,
+       CASE WHEN json_valid(value) THEN 'not_object' ELSE 'malformed' END AS kind, value
+FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM payment_feed)
+WHERE doc IS NULL OR json_type(doc) <> 'OBJECT'
+"""

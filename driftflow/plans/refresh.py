@@ -239,9 +239,10 @@ def merge_stream(source: DataFrame, spec: FeedSpec, table, rejects_path: str, bu
                 *[c for c in LINE_META if c in rows.columns],
                 F.when(~F.col("_ok_key"), "missing_key").otherwise("bad_sequence").alias("reason"),
                 *[c for c in rows.columns if c not in meta])
-            (rejected.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
-             .parquet(rejects_path))
+            if not rejected.isEmpty():
+                (rejected.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
+                 .parquet(rejects_path))
             accepted = staged.where(F.col("_ok_key") & F.col("_seq_value").isNotNull())
             changes = as_changes(accepted.drop("_ok_key"), keys, F.col("_seq_value"), buckets,
                                  drop=[c for c in meta if c in rows.columns] + ["_seq_value"])

@@ -148,3 +148,25 @@ def shared_customer_json_roundtrip(spark: SparkSession, sf_dir: str) -> DataFram
         col = F.col(field.name) if field.name in back.columns else F.lit(None)
         cols.append(col.cast(target or field.dataType).alias(field.name))
     return back.select(*cols)
+
+
+# DuckDB statements of what the jobs above return (views named after tables).
+CUSTOMER_STATE_SCAN_SQL = "SELECT * FROM customer_state"
+
+PROJECT_CUSTOMER_KEYS_SQL = "SELECT customer_id, operation FROM customer_state"
+
+CURRENT_VERSIONS_SQL = "SELECT * FROM customer_history WHERE __end_at IS NULL"
+
+SQL_PROJECTION_SQL = SQL_PROJECTION.format(table="customer_state")
+
+KEY_HIGH_WATER_MARK_SQL = """
+SELECT CAST(coalesce(max(CASE WHEN regexp_full_match(customer_id, 'S[0-9]+')
+                              THEN TRY_CAST(substr(customer_id, 2) AS BIGINT) END), 0) AS BIGINT)
+       AS high_water_mark
+FROM customer_state
+"""
+
+SAMPLE_CUSTOMER_KEYS_SQL = """
+SELECT customer_id FROM customer_state
+WHERE CAST(('0x' || substr(md5('42:sample:' || customer_id), 1, 8)) AS BIGINT) / 4294967296.0 < 0.05
+"""

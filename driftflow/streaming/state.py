@@ -55,7 +55,9 @@ class _BucketedTable:
         self.spark, self.path, self.keys = spark, path, keys
 
     def exists(self) -> bool:
-        return fs.exists(self.spark, self.path + "/_SUCCESS")
+        # Dynamic partition overwrite moves committed partitions into place;
+        # the folder appears only after the first successful commit.
+        return fs.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path)
