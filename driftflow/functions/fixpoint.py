@@ -13,11 +13,13 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 # Ship this module's code with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FIXPOINT_TYPE = "struct<rounds:int,unwrapped:string>"
+FIXPOINT_TYPE = StructType([StructField("rounds", IntegerType()),
+                            StructField("unwrapped", StringType())])
 
 
 def _reject_duplicates(pairs):

@@ -1,8 +1,14 @@
 """Merging the schemas of JSON documents (the schema table) and type text.
 
-The merge runs as Spark's ``schema_of_variant_agg``, a distributed aggregate
-with map-side partial results, so only schemas - never rows - are shuffled.
-Its result is then normalized on the driver (it is one small type per group):
+Each document's shape is computed in the JVM with ``schema_of_variant``
+(which keeps member names exactly). Distinct shapes per group are found with
+a partially aggregated ``distinct``; each partition then merges its shapes
+case-sensitively (``mapInPandas``), and the driver merges the few partials.
+Only shapes - never rows - cross the shuffle, and the result does not depend
+on row order or partitioning. (Spark's ``schema_of_variant_agg`` is not used:
+it folds names that differ only by case, depending on partitioning.)
+
+The merged type is normalized:
 
 * ``VOID`` (always null) -> ``STRING``; ``ARRAY<VOID>`` -> ``ARRAY<STRING>``
 * ``VARIANT`` (conflicting kinds, e.g. object against scalar) -> ``STRING``
@@ -16,6 +22,10 @@ A group without documents gets the sentinel ``STRING``.
 from __future__ import annotations
 
 import re
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (
@@ -24,31 +34,85 @@ from pyspark.sql.types import (
     StructType, TimestampNTZType, TimestampType, VariantType,
 )
 
+# Ship this module's code with the per-partition merge so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SENTINEL = "STRING"
 _SIMPLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
-def schema_agg(doc_text: Column) -> Column:
-    """Aggregate: Spark's merged variant schema text of JSON object texts."""
-    return F.schema_of_variant_agg(F.parse_json(doc_text))
-
-
-def _objects_to_structs(text: str) -> str:
-    """Rewrite ``OBJECT<`` as ``STRUCT<`` outside backtick-quoted names."""
-    out, i, quoted = [], 0, False
-    while i < len(text):
-        ch = text[i]
-        if ch == "`":
-            quoted = not quoted
-            out.append(ch)
-            i += 1
-        elif not quoted and text.startswith("OBJECT<", i):
-            out.append("STRUCT<")
-            i += len("OBJECT<")
-        else:
-            out.append(ch)
-            i += 1
-    return "".join(out)
+def document_shape(doc_text: Column) -> Column:
+    """Spark's variant schema text of one JSON document (names kept exactly)."""
+    return F.schema_of_variant(F.parse_json(doc_text))
+
+
+_WORDS = {
+    "VOID": NullType, "VARIANT": VariantType, "STRING": StringType, "BIGINT": LongType,
+    "INT": IntegerType, "SMALLINT": ShortType, "TINYINT": ShortType, "DOUBLE": DoubleType,
+    "FLOAT": FloatType, "BOOLEAN": BooleanType, "DATE": DateType, "TIMESTAMP": TimestampType,
+    "TIMESTAMP_NTZ": TimestampNTZType,
+}
+
+
+class _ShapeReader:
+    """Reads type text such as ``OBJECT<a: BIGINT, `b-c`: ARRAY<VOID>>`` (also
+    ``STRUCT<...>``) into Spark type objects, in plain Python so executors
+    can run it."""
+
+    def __init__(self, text: str):
+        self.text, self.pos = text, 0
+
+    def _take(self, token: str) -> bool:
+        if self.text.startswith(token, self.pos):
+            self.pos += len(token)
+            return True
+        return False
+
+    def _name(self) -> str:
+        if self._take("`"):
+            out = []
+            while True:
+                ch = self.text[self.pos]
+                self.pos += 1
+                if ch == "`":
+                    if self._take("`"):
+                        out.append("`")
+                        continue
+                    return "".join(out)
+                out.append(ch)
+        start = self.pos
+        while self.text[self.pos] != ":":
+            self.pos += 1
+        return self.text[start:self.pos]
+
+    def read(self) -> DataType:
+        if self._take("OBJECT<") or self._take("STRUCT<"):
+            fields = []
+            while not self._take(">"):
+                self._take(", ") or self._take(",")
+                name = self._name()
+                self._take(": ") or self._take(":")
+                fields.append(StructField(name, self.read(), True))
+            return StructType(fields)
+        if self._take("ARRAY<"):
+            element = self.read()
+            self._take(">")
+            return ArrayType(element, True)
+        if self._take("DECIMAL("):
+            end = self.text.index(")", self.pos)
+            precision, scale = self.text[self.pos:end].split(",")
+            self.pos = end + 1
+            return DecimalType(int(precision), int(scale))
+        start = self.pos
+        while self.pos < len(self.text) and (self.text[self.pos].isalnum()
+                                             or self.text[self.pos] == "_"):
+            self.pos += 1
+        return _WORDS[self.text[start:self.pos].upper()]()
+
+
+def read_shape(text: str | None) -> DataType | None:
+    """Type text -> Spark type (None stays None)."""
+    return None if text is None else _ShapeReader(text).read()
 
 
 def normalize_type(dtype: DataType) -> DataType:
@@ -71,10 +135,10 @@ def normalize_type(dtype: DataType) -> DataType:
 
 
 def parse_variant_schema(text: str | None) -> DataType:
-    """Spark's variant schema text -> normalized type; None or VOID -> STRING."""
+    """Variant schema text -> normalized type; None or VOID -> STRING."""
     if text is None:
         return StringType()
-    return normalize_type(DataType.fromDDL(_objects_to_structs(text)))
+    return normalize_type(read_shape(text))
 
 
 def _quote(name: str) -> str:
@@ -114,15 +178,47 @@ def merged_schema_text(variant_schema_text: str | None) -> str:
     return type_text(parse_variant_schema(variant_schema_text))
 
 
+def _merge_partition(group_cols: list[str]):
+    def merge(batches):
+        merged: dict[tuple, DataType | None] = {}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                key = tuple(row[:-1])
+                merged[key] = merge_variant_types(merged.get(key), read_shape(row[-1]))
+        rows = [(*key, type_text(dtype)) for key, dtype in merged.items() if dtype is not None]
+        yield pd.DataFrame(rows, columns=[*group_cols, "_shape"])
+    return merge
+
+
+def raw_merged_shapes(df: DataFrame, doc_col: str, group_cols: list[str]
+                      ) -> dict[tuple, DataType]:
+    """Un-normalized merged shape per group of JSON object texts in ``doc_col``."""
+    shapes = (df.where(F.col(doc_col).isNotNull())
+              .select(*[F.col(c).cast("string") for c in group_cols],
+                      document_shape(F.col(doc_col)).alias("_shape"))
+              .distinct())
+    partials = shapes.mapInPandas(_merge_partition(group_cols), shapes.schema).collect()
+    merged: dict[tuple, DataType | None] = {}
+    for row in partials:
+        key = tuple(row[c] for c in group_cols)
+        merged[key] = merge_variant_types(merged.get(key), read_shape(row["_shape"]))
+    return merged
+
+
 def merged_schemas(df: DataFrame, doc_col: str, group_cols: list[str]) -> list[tuple]:
-    """Merged, normalized schema text per group: ``[(*group values, text), ...]``.
+    """Merged, normalized schema text per group: ``[(*group values, text), ...]``."""
+    out = []
+    for key, dtype in raw_merged_shapes(df, doc_col, group_cols).items():
+        norm = normalize_type(dtype)
+        out.append((*key, type_text(norm) if isinstance(norm, StructType) else SENTINEL))
+    return out
+
 
-    One aggregate job; the rows collected are one small schema per group.
-    """
-    rows = (df.where(F.col(doc_col).isNotNull())
-            .groupBy(*group_cols).agg(schema_agg(F.col(doc_col)).alias("_s"))
-            .collect())
-    return [tuple(r[c] for c in group_cols) + (merged_schema_text(r["_s"]),) for r in rows]
+def merged_document_schema(df: DataFrame, doc_col: str) -> DataType:
+    """Normalized merged type of all JSON texts in ``doc_col`` (STRING if none)."""
+    grouped = df.select(F.lit("all").alias("_all"), doc_col)
+    shapes = raw_merged_shapes(grouped, doc_col, ["_all"])
+    return normalize_type(shapes[("all",)]) if shapes else StringType()
 
 
 def schema_table(spark: SparkSession, df: DataFrame, doc_col: str, group_col: str,
@@ -162,9 +258,9 @@ def ddl_columns(schema: StructType) -> str:
 
 
 def raw_variant_type(text: str | None) -> DataType | None:
-    """Spark's variant schema text as a type, keeping VOID, VARIANT and empty
-    structs so that later merges follow the same rules as the aggregate."""
-    return None if text is None else DataType.fromDDL(_objects_to_structs(text))
+    """Variant schema text as a type, keeping VOID, VARIANT and empty structs
+    so that later merges follow the same rules."""
+    return read_shape(text)
 
 
 def merge_variant_types(a: DataType | None, b: DataType | None) -> DataType | None:

@@ -11,7 +11,7 @@ from driftflow.functions.json import object_members, unwrap_members, variant_kin
 from driftflow.operators.cdc import latest_by_key, next_in_key
 from driftflow.operators.ingest import classify_lines
 from driftflow.operators.schema import (
-    merged_schemas, parse_variant_schema, schema_agg, type_text,
+    merged_document_schema, merged_schemas, type_text,
 )
 from driftflow.plans.customer import customer_feeds, ingest_raw, specs
 from driftflow.plans.refresh import resolve_base_schema
@@ -115,8 +115,7 @@ def payment_blob_parquet_expand(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = run_folder(spark, "payment_blobs")
     payment_documents(spark, sf_dir).select("value").write.mode("overwrite").parquet(path)
     blobs = spark.read.parquet(path)
-    text = blobs.agg(schema_agg(F.col("value")).alias("s")).first()["s"]
-    schema = parse_variant_schema(text)
+    schema = merged_document_schema(blobs, "value")
     expanded = blobs.withColumn("_s", F.from_json("value", schema)).select("_s.*")
     return expanded.select("payment_intent_id", "version", "created", "total_amount",
                            "live_mode", "status", "order_data", "phone", "customer_id",
@@ -127,10 +126,8 @@ def json_blob_example_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every payment line read with the schema of one example document (the
     first valid one in arrival order) instead of a schema inferred from all."""
     docs = payment_documents(spark, sf_dir)
-    example = docs.orderBy(*ARRIVAL).select("value").first()
-    text = spark.range(1).select(
-        schema_agg(F.lit(example["value"] if example else None)).alias("s")).first()["s"]
-    schema = parse_variant_schema(text)
+    example = docs.orderBy(*ARRIVAL).limit(1).select("value")
+    schema = merged_document_schema(example, "value")
     lines = classify_lines(payment_lines(spark, sf_dir))
     parsed = F.when(F.col("kind") == "object", F.from_json("value", schema))
     out = lines.withColumn("_s", parsed)

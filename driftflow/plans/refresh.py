@@ -27,7 +27,7 @@ from driftflow.functions.json import json_document, object_members
 from driftflow.operators.cdc import START, END, is_delete
 from driftflow.operators.promote import promote_rescued, STRUCT_COLUMN
 from driftflow.operators.schema import (
-    SENTINEL, ddl_columns, leaf_paths, merged_schemas, parse_variant_schema, schema_agg,
+    SENTINEL, ddl_columns, leaf_paths, merged_document_schema, merged_schemas,
     schema_from_text,
 )
 from driftflow.plans.spec import FeedSpec, FeedTables, base_struct
@@ -97,8 +97,7 @@ def infer_base_schema(spark: SparkSession, lines: DataFrame) -> StructType:
         return StructType([])
     docs = lines.where(day == F.lit(first)).withColumn(
         "_doc", F.when(object_members(json_document(F.col("value"))).isNotNull(), F.col("value")))
-    text = docs.agg(schema_agg(F.col("_doc")).alias("s")).collect()[0]["s"]
-    schema = parse_variant_schema(text)
+    schema = merged_document_schema(docs, "_doc")
     return schema if isinstance(schema, StructType) else StructType([])
 
 

@@ -11,7 +11,7 @@ from driftflow import fs
 from driftflow.operators.cdc import START, END
 from driftflow.operators.ingest import parse_with_rescue
 from driftflow.operators.schema import (
-    SENTINEL, merge_variant_types, normalize_type, raw_variant_type, schema_agg, type_text,
+    SENTINEL, merge_variant_types, normalize_type, raw_merged_shapes, raw_variant_type, type_text,
 )
 from driftflow.plans.customer import customer_feeds, ingest_raw, specs
 from driftflow.plans.refresh import DEFAULT_BUCKETS, history_as_changes, merge_stream
@@ -103,10 +103,8 @@ def running_schema_stream(spark: SparkSession, raw_paths: dict[str, str], out: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         text = fs.read_text(spark, state_path)
         state = {k: raw_variant_type(v) for k, v in json.loads(text).items()} if text else {}
-        rows = (batch.where(F.col("parsed_rescue").isNotNull()).groupBy("feed")
-                .agg(schema_agg(F.col("parsed_rescue")).alias("s")).collect())
-        for r in rows:
-            state[r["feed"]] = merge_variant_types(state.get(r["feed"]), raw_variant_type(r["s"]))
+        for (feed,), shape in raw_merged_shapes(batch, "parsed_rescue", ["feed"]).items():
+            state[feed] = merge_variant_types(state.get(feed), shape)
         fs.write_text(spark, state_path, json.dumps(
             {k: (type_text(v) if v is not None else None) for k, v in state.items()}))
         data = []
