@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from driftflow.functions.times import parse_timestamp
+from driftflow.operators.compute import with_computed
 from driftflow.operators.ingest import classify_lines, scalar_text
 
 ARRIVAL = ["landed_at", "file_path", "line_no"]
@@ -17,13 +18,12 @@ def change_fields(lines: DataFrame, key: str = "customer_id",
     parseable sequence). Member values are read as text when they are scalars."""
     c = classify_lines(lines)
     m = F.col("_members")
-    return c.select(*lines.columns, "kind", "_members",
-                    scalar_text(m, key).alias(key),
-                    scalar_text(m, operation).alias(operation),
-                    scalar_text(m, sequence).alias(sequence)) \
-        .withColumn("seq", parse_timestamp(F.col(sequence))) \
-        .withColumn("applicable", (F.col("kind") == "object") & F.col(key).isNotNull()
-                    & F.col("seq").isNotNull())
+    c = with_computed(c.select(*lines.columns, "kind", "_members"),
+                      **{key: scalar_text(m, key), operation: scalar_text(m, operation),
+                         sequence: scalar_text(m, sequence)})
+    c = with_computed(c, seq=parse_timestamp(F.col(sequence)))
+    return c.withColumn("applicable", (F.col("kind") == "object") & F.col(key).isNotNull()
+                        & F.col("seq").isNotNull())
 
 
 def applicable_changes(lines: DataFrame, **kw) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from driftflow.operators.compute import with_computed
 from driftflow.functions.json import (
     ENTRY_TYPE, json_document, line_kind, object_members, unwrap_members,
 )
@@ -67,12 +68,12 @@ def parse_with_rescue(lines: DataFrame, base_schema: StructType, value_col: str
     is not exactly one JSON object; its parsed columns are then NULL).
     """
     value = F.col(value_col)
-    staged = lines.withColumn("_doc", json_document(value))
-    staged = staged.withColumn("_members", object_members(F.col("_doc")))
+    staged = with_computed(lines, _doc=json_document(value))
+    staged = with_computed(staged, _members=object_members(F.col("_doc")))
     is_object = F.col("_members").isNotNull()
-    staged = staged.withColumn("_typed", F.when(is_object, F.from_json(value, base_schema)))
+    staged = with_computed(staged, _typed=F.when(is_object, F.from_json(value, base_schema)))
     rescued = F.map_from_entries(rescue_entries(F.col("_members"), F.col("_typed"), base_schema))
-    staged = staged.withColumn("_rescue_map", F.when(is_object, rescued))
+    staged = with_computed(staged, _rescue_map=F.when(is_object, rescued))
     has_rescue = F.size(F.col("_rescue_map")) > 0
     carry = [c for c in lines.columns if keep_value or c != value_col]
     return staged.select(
@@ -87,9 +88,9 @@ def parse_with_rescue(lines: DataFrame, base_schema: StructType, value_col: str
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_doc`` (variant or NULL), ``_members`` (object map or NULL) and
     ``kind`` (object / not_object / malformed)."""
-    staged = lines.withColumn("_doc", json_document(F.col(value_col)))
-    staged = staged.withColumn("_members", object_members(F.col("_doc")))
-    return staged.withColumn("kind", line_kind(F.col("_doc"), F.col("_members")))
+    staged = with_computed(lines, _doc=json_document(F.col(value_col)))
+    staged = with_computed(staged, _members=object_members(F.col("_doc")))
+    return with_computed(staged, kind=line_kind(F.col("_doc"), F.col("_members")))
 
 
 def scalar_text(members: Column, name: str) -> Column:

@@ -48,7 +48,8 @@ def customer_rejects_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
         "file_path", "line_no", "feed", "reason", "value")
     path = run_folder(spark, "customer_rejects")
     rejected.write.mode("overwrite").partitionBy("feed").parquet(path)
-    return spark.read.parquet(path).select("file_path", "line_no", "feed", "reason", "value")
+    return spark.read.schema(rejected.schema).parquet(path).select(
+        "file_path", "line_no", "feed", "reason", "value")
 
 
 def redelivered_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
