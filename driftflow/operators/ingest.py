@@ -17,7 +17,23 @@ def _entry(name: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("key"), value.alias("value"))
 
 
-def rescue_entries(members: Column, typed: Column, schema: StructType) -> Column:
+def _struct_paths(schema: StructType, prefix: tuple = ()) -> list[tuple[tuple, StructType]]:
+    """Every struct-typed path of ``schema`` (root first), with its type."""
+    out = [(prefix, schema)]
+    for field in schema.fields:
+        if isinstance(field.dataType, StructType):
+            out.extend(_struct_paths(field.dataType, prefix + (field.name,)))
+    return out
+
+
+def _typed_at(typed: Column, path: tuple) -> Column:
+    for name in path:
+        typed = typed.getField(name)
+    return typed
+
+
+def rescue_entries(members: Column, typed: Column, schema: StructType,
+                   nested: dict[str, tuple[Column, Column]] | None = None) -> Column:
     """``array<struct<key,value>>`` of the members of one JSON object that the
     typed struct did not take.
 
@@ -26,7 +42,10 @@ def rescue_entries(members: Column, typed: Column, schema: StructType) -> Column
     is NULL. Unknown members of a known struct are rescued under their
     parent's name; a struct member that is not an object, or an array with a
     misfit element, is rescued whole. A STRING field takes any value.
+    ``nested`` maps a struct field name to its (members map, rescued map)
+    columns, computed beforehand.
     """
+    nested = nested or {}
     names = [f.name for f in schema.fields]
     known = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
     unknown = F.map_entries(F.map_filter(members, lambda k, _v: ~F.array_contains(known, k)))
@@ -37,10 +56,9 @@ def rescue_entries(members: Column, typed: Column, schema: StructType) -> Column
         taken = typed.getField(field.name)
         dtype = field.dataType
         if isinstance(dtype, StructType):
-            inner = object_members(raw)
-            nested = F.map_from_entries(rescue_entries(inner, taken, dtype))
-            value = F.when(inner.isNull(), raw).otherwise(F.to_variant_object(nested))
-            keep = present & (inner.isNull() | (F.size(nested) > 0))
+            inner, rescued = nested[field.name]
+            value = F.when(inner.isNull(), raw).otherwise(F.to_variant_object(rescued))
+            keep = present & (inner.isNull() | (F.size(rescued) > 0))
         elif isinstance(dtype, ArrayType):
             elements = F.try_variant_get(raw, "$", "array<variant>")
             sent_nulls = F.size(F.filter(elements, lambda e: F.is_variant_null(e)))
@@ -57,6 +75,42 @@ def rescue_entries(members: Column, typed: Column, schema: StructType) -> Column
     return F.concat(unknown.cast(ENTRY_TYPE), kept.cast(ENTRY_TYPE))
 
 
+def with_rescue_map(df: DataFrame, members: str, typed: str, schema: StructType,
+                    out: str) -> DataFrame:
+    """Add ``out``: the rescued members (``map<string,variant>``) of each row.
+
+    Member maps of nested structs are computed top-down and rescued maps
+    bottom-up, each level once per row, so nesting does not repeat work.
+    """
+    paths = _struct_paths(schema)
+    index = {path: i for i, (path, _) in enumerate(paths)}
+    mcol = {(): members}
+    for depth in range(1, max(len(p) for p, _ in paths) + 1):
+        level = {}
+        for path, _ in paths:
+            if len(path) == depth:
+                parent = F.col(mcol[path[:-1]])
+                mcol[path] = f"_members_{index[path]}"
+                level[mcol[path]] = object_members(F.try_element_at(parent, F.lit(path[-1])))
+        if level:
+            df = with_computed(df, **level)
+    rcol = {}
+    for depth in range(max(len(p) for p, _ in paths), -1, -1):
+        level = {}
+        for path, stype in paths:
+            if len(path) != depth:
+                continue
+            children = {f.name: (F.col(mcol[path + (f.name,)]), F.col(rcol[path + (f.name,)]))
+                        for f in stype.fields if isinstance(f.dataType, StructType)}
+            entries = rescue_entries(F.col(mcol[path]), _typed_at(F.col(typed), path), stype,
+                                     children)
+            rcol[path] = out if depth == 0 else f"_rescued_{index[path]}"
+            level[rcol[path]] = F.map_from_entries(entries)
+        df = with_computed(df, **level)
+    helper = [c for c in list(mcol.values()) + list(rcol.values()) if c not in (members, out)]
+    return df.drop(*helper)
+
+
 def parse_with_rescue(lines: DataFrame, base_schema: StructType, value_col: str = "value",
                       keep_value: bool = False) -> DataFrame:
     """Parse JSON lines against a frozen base schema.
@@ -72,8 +126,7 @@ def parse_with_rescue(lines: DataFrame, base_schema: StructType, value_col: str
     staged = with_computed(staged, _members=object_members(F.col("_doc")))
     is_object = F.col("_members").isNotNull()
     staged = with_computed(staged, _typed=F.when(is_object, F.from_json(value, base_schema)))
-    rescued = F.map_from_entries(rescue_entries(F.col("_members"), F.col("_typed"), base_schema))
-    staged = with_computed(staged, _rescue_map=F.when(is_object, rescued))
+    staged = with_rescue_map(staged, "_members", "_typed", base_schema, "_rescue_map")
     has_rescue = F.size(F.col("_rescue_map")) > 0
     carry = [c for c in lines.columns if keep_value or c != value_col]
     return staged.select(

@@ -38,6 +38,8 @@ from pyspark.sql.types import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SENTINEL = "STRING"
+# Most distinct document shapes merged on the driver without a partial merge.
+DRIVER_MERGE_LIMIT = 2000
 _SIMPLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -197,7 +199,11 @@ def raw_merged_shapes(df: DataFrame, doc_col: str, group_cols: list[str]
               .select(*[F.col(c).cast("string") for c in group_cols],
                       document_shape(F.col(doc_col)).alias("_shape"))
               .distinct())
-    partials = shapes.mapInPandas(_merge_partition(group_cols), shapes.schema).collect()
+    # Usually few distinct shapes exist: merge them on the driver. Beyond the
+    # bound, each partition first merges its own shapes into one per group.
+    partials = shapes.limit(DRIVER_MERGE_LIMIT + 1).collect()
+    if len(partials) > DRIVER_MERGE_LIMIT:
+        partials = shapes.mapInPandas(_merge_partition(group_cols), shapes.schema).collect()
     merged: dict[tuple, DataType | None] = {}
     for row in partials:
         key = tuple(row[c] for c in group_cols)

@@ -138,7 +138,8 @@ def json_blob_static_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     from driftflow.operators.ingest import classify_lines
     from driftflow.plans.spec import base_struct
     schema = base_struct(specs(spark, sf_dir)["tbl_1"].base_schema)
-    lines = classify_lines(spark.read.parquet(f"{sf_dir}/customer_feed.parquet"))
+    from driftflow.sources.landing import spread
+    lines = classify_lines(spread(spark.read.parquet(f"{sf_dir}/customer_feed.parquet")))
     parsed = F.when(F.col("kind") == "object", F.from_json("value", schema))
     return lines.withColumn("_s", parsed).select(
         "file_path", "line_no",

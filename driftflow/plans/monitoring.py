@@ -18,10 +18,11 @@ from driftflow.operators.changes import (
 )
 from driftflow.operators.ingest import classify_lines, scalar_text
 from driftflow.session import run_folder
+from driftflow.sources.landing import spread
 
 
 def customer_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/customer_feed.parquet")
+    return spread(spark.read.parquet(f"{sf_dir}/customer_feed.parquet"))
 
 
 def corrupt_kind_rows(lines: DataFrame) -> DataFrame:

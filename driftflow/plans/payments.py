@@ -18,6 +18,7 @@ from driftflow.plans.refresh import resolve_base_schema
 from driftflow.plans.schemas import kind_conflicts
 from driftflow.plans.spec import FeedTables
 from driftflow.session import run_folder
+from driftflow.sources.landing import spread
 
 ARRIVAL = ["landed_at", "file_path", "line_no"]
 INTENT_FIELDS = ("status string, updated bigint, total_amount bigint, captured_amount bigint, "
@@ -25,7 +26,7 @@ INTENT_FIELDS = ("status string, updated bigint, total_amount bigint, captured_a
 
 
 def payment_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/payment_feed.parquet")
+    return spread(spark.read.parquet(f"{sf_dir}/payment_feed.parquet"))
 
 
 def payment_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,6 +26,19 @@ def _split_table_path(path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a read with fewer splits than the session's parallelism.
+
+    A small landing (one file, one row group) arrives as a single split and
+    would be parsed by one task. Large inputs already arrive as many splits
+    and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def lines_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
@@ -33,7 +46,7 @@ def lines_schema(spark: SparkSession, path: str) -> StructType:
 def read_landed_lines(spark: SparkSession, path: str, source_path: str | None = None,
                       feed: str | None = None) -> DataFrame:
     """Batch read of a landed-lines table, optionally only one feed's lines."""
-    df = spark.read.parquet(path)
+    df = spread(spark.read.parquet(path))
     return _for_feed(df, source_path, feed)
 
 
@@ -47,7 +60,11 @@ def stream_landed_lines(spark: SparkSession, path: str, source_path: str | None
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _for_feed(reader.parquet(folder), source_path, feed)
+    stream = reader.parquet(folder)
+    target = spark.sparkContext.defaultParallelism
+    if spark.read.parquet(path).rdd.getNumPartitions() < target:
+        stream = stream.repartition(target)
+    return _for_feed(stream, source_path, feed)
 
 
 def _for_feed(df: DataFrame, source_path: str | None, feed: str | None) -> DataFrame:

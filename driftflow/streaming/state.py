@@ -42,8 +42,10 @@ def as_changes(df: DataFrame, keys: list[str], seq: Column, buckets: int,
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    """Replace the buckets present in ``df``; rows are first routed so that
+    each bucket is written by one task (one file per bucket, not per task)."""
+    (df.repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
 def _order() -> list[Column]:
