@@ -97,10 +97,14 @@ def tbl2_promoted_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run.bronze().select("file_path", "line_no", "segment", "notes", "zip_override")
 
 
-def refresh_all(spark: SparkSession, feeds: list[tuple[FeedSpec, str]], base: str
-                ) -> list[FeedRun]:
-    """Refresh every feed alone under its own storage root and checkpoints."""
-    return [refresh_feed(spark, spec, lines, base) for spec, lines in feeds]
+def refresh_all(spark: SparkSession, feeds: list[tuple[FeedSpec, str]], base: str,
+                concurrency: int = 4) -> list[FeedRun]:
+    """Refresh every feed alone under its own storage root and checkpoints.
+    Feeds share nothing, so they run concurrently as separate Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(feeds)))) as pool:
+        futures = [pool.submit(refresh_feed, spark, spec, lines, base) for spec, lines in feeds]
+        return [f.result() for f in futures]
 
 
 def feed_counts(run: FeedRun) -> tuple:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from driftflow.functions.fixpoint import unwrap_fixpoint
-from driftflow.functions.json import object_members, unwrap_members, variant_kind
+from driftflow.functions.json import unwrap_members, variant_kind
 from driftflow.operators.cdc import latest_by_key, next_in_key
 from driftflow.operators.ingest import classify_lines
 from driftflow.operators.schema import (

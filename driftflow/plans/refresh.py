@@ -24,19 +24,19 @@ from pyspark.sql.types import StructType
 
 from driftflow import fs
 from driftflow.functions.json import json_document, object_members
-from driftflow.operators.cdc import START, END, is_delete
+from driftflow.operators.cdc import START, END
 from driftflow.operators.promote import promote_rescued, STRUCT_COLUMN
 from driftflow.operators.schema import (
-    SENTINEL, ddl_columns, leaf_paths, merged_document_schema, merged_schemas,
-    schema_from_text,
+    SENTINEL, ddl_columns, leaf_paths, merged_document_schema, schema_from_text,
 )
 from driftflow.plans.spec import FeedSpec, FeedTables, base_struct
 from driftflow.sources.landing import read_landed_lines, stream_landed_lines
+from driftflow.streaming.schema_stream import running_schema_stream
 from driftflow.streaming.stages import (
     corrupt_rows, raw_stream, run_available, run_for_each_batch, stream_table,
 )
 from driftflow.streaming.state import (
-    ARRIVAL, BUCKET, HIDDEN, SEQ, Scd1Table, Scd2Table, as_changes,
+    HIDDEN, Scd1Table, Scd2Table, as_changes,
 )
 
 LINE_META = ["file_path", "line_no", "feed", "landed_at"]
@@ -145,6 +145,13 @@ def _type_changed(old: str, new: str) -> bool:
                for f in old_t.fields)
 
 
+def _published_schema(spark: SparkSession, tables: FeedTables, feed: str) -> str:
+    if not fs.exists(spark, tables.schema):
+        return SENTINEL
+    row = spark.read.parquet(tables.schema).where(F.col("feed") == feed).first()
+    return row["rescue_schema"] if row else SENTINEL
+
+
 def _read_pointer(spark: SparkSession, tables: FeedTables) -> tuple[int, str | None]:
     text = fs.read_text(spark, tables.bronze_pointer)
     if not text:
@@ -172,10 +179,11 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str
     run_available(corrupt_rows(stream_table(spark, tables.raw, raw_schema)),
                   tables.corrupt, tables.checkpoint("corrupt"))
 
-    found = merged_schemas(spark.read.parquet(tables.raw), "parsed_rescue", ["feed"])
-    rescue = found[0][-1] if found else SENTINEL
-    spark.createDataFrame([(spec.feed, rescue)], "feed string, rescue_schema string") \
-        .write.mode("overwrite").parquet(tables.schema)
+    # The schema table is a running merge over the raw stream: each refresh
+    # reads only raw rows added since the last one.
+    running_schema_stream(spark, {spec.feed: tables.raw}, tables.schema,
+                          tables.checkpoint("schema"), max_files_per_trigger)
+    rescue = _published_schema(spark, tables, spec.feed)
     rescue_type = schema_from_text(rescue)
     if isinstance(rescue_type, StructType) and leaf_paths(rescue_type) > cap:
         raise SchemaCapExceeded(

@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from driftflow.operators.ingest import parse_with_rescue
 from driftflow.operators.promote import promote_rescued
