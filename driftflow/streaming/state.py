@@ -41,13 +41,23 @@ def as_changes(df: DataFrame, keys: list[str], seq: Column, buckets: int,
                      bucket_of(keys, buckets).alias(BUCKET))
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``df``; rows are first routed so that
-    each bucket is written by one task (one file per bucket, not per task)."""
-    (df.repartition(BUCKET).write.mode("overwrite")
+def _write_buckets(df: DataFrame, path: str, spread_by: Column | None = None) -> None:
+    """Replace the buckets present in ``df``.
+
+    Rows are routed so each bucket is written by one task (one file per
+    bucket rather than per task). ``spread_by`` splits a bucket further - for
+    histories, where one hot key may hold a large share of all rows - so that
+    such a bucket is written by several tasks, one file each.
+    """
+    routed = df.repartition(BUCKET) if spread_by is None else df.repartition(BUCKET, spread_by)
+    (routed.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
+def _by_day(col: str) -> Column:
+    return F.date_trunc("day", F.col(col).cast("timestamp_ntz"))
+
+
 def _order() -> list[Column]:
     return [F.col(SEQ), *[F.col(c) for c in ARRIVAL]]
 
@@ -99,10 +109,17 @@ class Scd2Table:
             return
         rows = changes if prior is None else prior.unionByName(changes, allowMissingColumns=True)
         _write_buckets(latest_by_key(rows, [*self.keys, SEQ], [F.col(c) for c in ARRIVAL]),
-                       self.log.path)
+                       self.log.path, self._spread(rows, SEQ))
         log = self.log.read().where(F.col(BUCKET).isin(touched))
         hist = history_by_key(log, self.keys, SEQ, [F.col(c) for c in ARRIVAL], self.delete_when)
-        _write_buckets(hist, self.history.path)
+        _write_buckets(hist, self.history.path, self._spread(log, "__start_at"))
+
+    @staticmethod
+    def _spread(df: DataFrame, col: str) -> Column:
+        dtype = df.schema[SEQ].dataType.typeName()
+        if dtype.startswith("timestamp") or dtype == "date":
+            return _by_day(col)
+        return F.floor(F.col(col) / F.lit(1024))
 
     def read(self) -> DataFrame:
         return self.history.read()

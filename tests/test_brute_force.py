@@ -2,10 +2,17 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from driftflow.plans import customer
 from tests import model
+from tests.conftest import data
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sf_small(request):
+    return data(request.param)
 
 
 def _lines(spark, sf_small, feed):
