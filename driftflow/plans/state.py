@@ -170,3 +170,53 @@ SAMPLE_CUSTOMER_KEYS_SQL = """
 SELECT customer_id FROM customer_state
 WHERE CAST(('0x' || substr(md5('42:sample:' || customer_id), 1, 8)) AS BIGINT) / 4294967296.0 < 0.05
 """
+
+
+def stream_table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the rows of the silver table into a Parquet sink on a checkpoint
+    and read them back: the way later stages consume earlier tables."""
+    from driftflow.streaming.stages import run_available, stream_table
+    base = run_folder(spark, "stream_table_scan")
+    source = stream_table(spark, f"{sf_dir}/customer_state.parquet")
+    run_available(source, base + "/out", base + "/checkpoint")
+    return spark.read.parquet(base + "/out")
+
+
+def format_customer_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer numbers rendered as feed keys (``7`` -> ``S7``)."""
+    from driftflow.functions.keys import format_key
+    return spark.read.parquet(f"{sf_dir}/customer.parquet").select(
+        "c_custkey", format_key(F.col("c_custkey")).alias("customer_id"))
+
+
+def synth_profile_columns(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Invented names, street, city, zip, country and login address per silver key."""
+    from driftflow.operators.generate import ipv4, profile_struct
+    k = F.col("customer_id")
+    prof = profile_struct(seed, k)
+    return state_table(spark, sf_dir).select(
+        k, prof["firstname"].alias("firstname"), prof["lastname"].alias("lastname"),
+        prof["address"]["street_address"].alias("street_address"),
+        prof["address"]["city"].alias("city"), prof["address"]["zip"].alias("zip"),
+        prof["address"]["country"].alias("country"), ipv4(seed, "ip", k).alias("last_loggin_IP"))
+
+
+def synth_time_columns(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED,
+                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Invented month-first times per silver key: one in the old window
+    (two years to two months back) and one in the recent window (a month to a
+    day back)."""
+    from dateutil.relativedelta import relativedelta
+    from driftflow.operators.generate import invented_time
+    k = F.col("customer_id")
+    old = (as_of - relativedelta(years=2), as_of - relativedelta(months=2))
+    recent = (as_of - relativedelta(months=1), as_of - relativedelta(days=1))
+    return state_table(spark, sf_dir).select(
+        k, invented_time(seed, "opdate", k, *old).alias("operation_date"),
+        invented_time(seed, "login", k, *recent).alias("latest_login"))
+
+
+# DuckDB statements of what the jobs above return.
+STREAM_TABLE_SCAN_SQL = "SELECT * FROM customer_state"
+
+FORMAT_CUSTOMER_KEYS_SQL = "SELECT c_custkey, 'S' || c_custkey AS customer_id FROM customer"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
-def _split_table_path(path: str) -> tuple[str, str | None]:
+def split_table_path(path: str) -> tuple[str, str | None]:
     """A single-file table is streamed from its folder with a name filter."""
     base = os.path.basename(path.rstrip("/"))
     if base.endswith(".parquet") and "." in base:
@@ -54,7 +54,7 @@ def stream_landed_lines(spark: SparkSession, path: str, source_path: str | None
                         feed: str | None = None, max_files_per_trigger: int | None = None
                         ) -> DataFrame:
     """Streaming read of a landed-lines table (a Parquet file or folder)."""
-    folder, name = _split_table_path(path)
+    folder, name = split_table_path(path)
     reader = spark.readStream.schema(lines_schema(spark, path))
     if name:
         reader = reader.option("pathGlobFilter", name)

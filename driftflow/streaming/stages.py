@@ -40,11 +40,15 @@ def raw_stream(lines: DataFrame, base_schema: StructType) -> DataFrame:
 def stream_table(spark: SparkSession, path: str, schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows appended to a Parquet table written by a file sink."""
+    from driftflow.sources.landing import split_table_path
     schema = schema or spark.read.parquet(path).schema
+    folder, name = split_table_path(path)
     reader = spark.readStream.schema(schema)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def corrupt_rows(raw: DataFrame) -> DataFrame:
