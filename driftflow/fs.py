@@ -53,3 +53,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, jsrc = _fs_path(spark, src)
     _, jdst = _fs_path(spark, dst)
     return bool(fs.rename(jsrc, jdst))
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under ``path`` (0 when absent)."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    return int(fs.getContentSummary(jpath).getLength())

@@ -36,13 +36,13 @@ from driftflow.streaming.stages import (
     corrupt_rows, raw_stream, run_available, run_for_each_batch, stream_table,
 )
 from driftflow.streaming.state import (
-    HIDDEN, Scd1Table, Scd2Table, as_changes,
+    HIDDEN, Scd1Table, Scd2Table, as_changes, fixed_buckets,
 )
 
 LINE_META = ["file_path", "line_no", "feed", "landed_at"]
 RAW_EXTRA = ["_rescued_data", "parsed_rescue", "_corrupt_record"]
 DEFAULT_CAP = 500
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
 
 
 class SchemaCapExceeded(RuntimeError):
@@ -162,12 +162,14 @@ def _read_pointer(spark: SparkSession, tables: FeedTables) -> tuple[int, str | N
 
 def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str,
                  prior: DataFrame | None = None, prior_history: DataFrame | None = None,
-                 cap: int = DEFAULT_CAP, buckets: int = DEFAULT_BUCKETS,
+                 cap: int = DEFAULT_CAP, buckets: int | None = DEFAULT_BUCKETS,
                  max_files_per_trigger: int | None = None) -> FeedRun:
     """Run raw, schema, bronze and silver for one feed.
 
     ``prior`` is an SCD1 target left by an earlier system (its rows count as
     changes older than every landed line); ``prior_history`` likewise for SCD2.
+    ``buckets`` fixes the keyed target's hash buckets; by default it is chosen
+    from the size of the raw table and the prior target at the first run.
     """
     tables = FeedTables(base, spec)
     schema = resolve_base_schema(spark, spec, tables, lines_path)
@@ -202,9 +204,16 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str
     return run
 
 
+def _input_paths(df: DataFrame | None) -> list[str]:
+    return list(df.inputFiles()) if df is not None else []
+
+
 def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame | None,
-                buckets: int, max_files_per_trigger: int | None) -> None:
+                buckets: int | None, max_files_per_trigger: int | None) -> None:
     spark, spec, tables, version = run.spark, run.spec, run.tables, run.bronze_version
+    buckets = fixed_buckets(spark, tables.checkpoint("buckets", version),
+                            [tables.raw, *_input_paths(prior), *_input_paths(prior_history)],
+                            buckets)
     keys = list(spec.keys)
     target = tables.silver(version)
     if spec.scd_type == 2:

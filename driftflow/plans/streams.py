@@ -13,7 +13,7 @@ from driftflow.plans.spec import FeedSpec, FeedTables, base_struct
 from driftflow.session import run_folder
 from driftflow.sources.landing import stream_landed_lines
 from driftflow.streaming.schema_stream import running_schema_stream
-from driftflow.streaming.state import Scd1Table, Scd2Table, as_changes
+from driftflow.streaming.state import Scd1Table, Scd2Table, as_changes, fixed_buckets
 
 STATE_COLUMNS = ["customer_id", "personal_info", "operation", "operation_date", "activity",
                  "batch_id"]
@@ -27,11 +27,14 @@ def _base_stream(spark: SparkSession, spec: FeedSpec, lines_path: str,
 
 
 def upsert_stream(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str,
-                  prior: DataFrame | None, buckets: int = DEFAULT_BUCKETS,
+                  prior: DataFrame | None, buckets: int | None = DEFAULT_BUCKETS,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge a feed's landed lines into an SCD1 snapshot seeded with ``prior``,
     one micro-batch at a time; returns the snapshot (base columns)."""
     tables = FeedTables(base, spec)
+    buckets = fixed_buckets(spark, tables.checkpoint("buckets"),
+                            [lines_path, *(prior.inputFiles() if prior is not None else [])],
+                            buckets)
     table = Scd1Table(spark, tables.silver(0), list(spec.keys))
     seeded = tables.checkpoint("seed") + "/_SUCCESS"
     if prior is not None and not fs.exists(spark, seeded):
@@ -53,12 +56,15 @@ def silver_scd1_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def history_stream(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str,
                    prior_history: DataFrame | None, delete_when: str | None,
-                   buckets: int = DEFAULT_BUCKETS,
+                   buckets: int | None = DEFAULT_BUCKETS,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Extend an SCD2 history with landed changes; each micro-batch recomputes
     only the key buckets it touches, from the change log."""
     tables = FeedTables(base, spec)
     keys = list(spec.keys)
+    buckets = fixed_buckets(spark, tables.checkpoint("buckets"),
+                            [lines_path, *(prior_history.inputFiles()
+                                           if prior_history is not None else [])], buckets)
     table = Scd2Table(spark, tables.changes(0), tables.silver(0), keys, delete_when)
     seeded = tables.checkpoint("seed") + "/_SUCCESS"
     if prior_history is not None and not fs.exists(spark, seeded):

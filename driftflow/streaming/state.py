@@ -19,6 +19,32 @@ ARRIVAL = ["_landed_at", "_file_path", "_line_no"]
 HIDDEN = [SEQ, *ARRIVAL, BUCKET]
 
 
+BUCKET_BYTES = 128 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 8, 8192
+
+
+def choose_buckets(input_bytes: int) -> int:
+    """Bucket count for a keyed target: about ``BUCKET_BYTES`` of input per
+    bucket, a power of two between ``MIN_BUCKETS`` and ``MAX_BUCKETS``."""
+    wanted = max(1, -(-input_bytes // BUCKET_BYTES))
+    count = MIN_BUCKETS
+    while count < wanted and count < MAX_BUCKETS:
+        count *= 2
+    return count
+
+
+def fixed_buckets(spark: SparkSession, marker: str, input_paths: list[str],
+                  requested: int | None = None) -> int:
+    """The target's bucket count, chosen once (from input size unless
+    ``requested``) and stored at ``marker`` so its layout never changes."""
+    stored = fs.read_text(spark, marker)
+    if stored:
+        return int(stored)
+    count = requested or choose_buckets(sum(fs.size_bytes(spark, p) for p in input_paths))
+    fs.write_text(spark, marker, str(count))
+    return count
+
+
 def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
