@@ -51,7 +51,8 @@ def invented_time(seed, salt: str, key: Column, start: datetime, end: datetime)
     """A second-precision time in [start, end], rendered month first."""
     span = int((end - start).total_seconds())
     offset = F.pmod(seeded_hash(seed, salt, key), F.lit(span + 1))
-    return format_timestamp(F.timestamp_add("SECOND", offset, F.lit(start).cast("timestamp_ntz")))
+    origin = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return format_timestamp(F.timestamp_add("SECOND", offset, origin))
 
 
 def batch_id_for(seed) -> int:
