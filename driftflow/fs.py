@@ -17,11 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def is_complete_table(spark: SparkSession, path: str) -> bool:
-    """A batch-written table counts only once its ``_SUCCESS`` marker exists."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs_path(spark, path)
     out = fs.create(jpath, True)
@@ -49,12 +44,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, jsrc = _fs_path(spark, src)
-    _, jdst = _fs_path(spark, dst)
-    return bool(fs.rename(jsrc, jdst))
-
-
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes stored under ``path`` (0 when absent)."""
     fs, jpath = _fs_path(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from driftflow.functions.times import parse_sequence
@@ -71,7 +71,3 @@ class FeedTables:
     def checkpoint(self, stage: str, version: int | None = None) -> str:
         suffix = "" if version is None else f"_v{version}"
         return f"{self.checkpoints}/{stage}_{self.feed}{suffix}"
-
-
-def with_sequence(df: DataFrame, spec: FeedSpec, out: str = "_seq") -> DataFrame:
-    return df.withColumn(out, spec.sequence(F.col(spec.sequence_by)))

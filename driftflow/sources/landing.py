@@ -90,8 +90,8 @@ def read_json_lines_dir(spark: SparkSession, path: str, stream: bool = False) ->
     size) and split into numbered lines; ``landed_at`` is the file's
     modification time.
     """
-    reader = (spark.readStream if stream else spark.read).option("wholetext", "true")
-    files = reader.text(path).select(
+    reader = spark.readStream if stream else spark.read
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("value"),
