@@ -97,7 +97,7 @@ def hot_customer_keys(spark: SparkSession, sf_dir: str, top: int = 10) -> DataFr
     counts = c.groupBy("feed", "customer_id").agg(F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy("feed").orderBy(F.desc("lines"), F.asc("customer_id"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    totals = c.groupBy("feed").agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy("feed").agg(F.sum("lines").alias("_total"))
     return ranked.join(F.broadcast(totals), "feed").select(
         "feed", F.col("rank").cast("int"), "customer_id", "lines",
         (F.col("lines") / F.col("_total")).alias("share"))
