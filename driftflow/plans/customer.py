@@ -25,10 +25,12 @@ def specs(spark: SparkSession, sf_dir: str) -> dict[str, FeedSpec]:
 
 
 def customer_feeds(spark: SparkSession, sf_dir: str) -> list[FeedSpec]:
-    """Configured feeds that land in the customer landed-lines table."""
-    present = {r[0] for r in spark.read.parquet(f"{sf_dir}/customer_feed.parquet")
-               .select("feed").distinct().collect()}
-    return [s for name, s in sorted(specs(spark, sf_dir).items()) if name in present]
+    """Configured feeds with lines in the customer landed-lines table. Each
+    check is a prefix filter on ``file_path`` that Parquet statistics can
+    answer from row-group metadata, stopping at the first matching line."""
+    lines = spark.read.parquet(f"{sf_dir}/customer_feed.parquet")
+    return [s for _, s in sorted(specs(spark, sf_dir).items())
+            if not lines.where(F.startswith(F.col("file_path"), F.lit(s.source_path))).isEmpty()]
 
 
 def ingest_raw(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str) -> DataFrame:
