@@ -44,8 +44,10 @@ _SIMPLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def document_shape(doc_text: Column) -> Column:
-    """Spark's variant schema text of one JSON document (names kept exactly)."""
-    return F.schema_of_variant(F.parse_json(doc_text))
+    """Spark's variant schema text of one JSON object (names kept exactly);
+    NULL for text that is not a JSON object, which takes no part in merges."""
+    shape = F.schema_of_variant(F.try_parse_json(doc_text))
+    return F.when(shape.startswith("OBJECT<"), shape)
 
 
 _WORDS = {
@@ -198,6 +200,7 @@ def raw_merged_shapes(df: DataFrame, doc_col: str, group_cols: list[str]
     shapes = (df.where(F.col(doc_col).isNotNull())
               .select(*[F.col(c).cast("string") for c in group_cols],
                       document_shape(F.col(doc_col)).alias("_shape"))
+              .where(F.col("_shape").isNotNull())
               .distinct())
     # Usually few distinct shapes exist: merge them on the driver. Beyond the
     # bound, each partition first merges its own shapes into one per group.

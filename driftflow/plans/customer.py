@@ -141,13 +141,12 @@ def json_blob_static_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer line read with the declared tbl_1 base schema, a fixed
     schema that works on streams too; lines that are not one JSON object give
     NULL columns."""
+    from driftflow.operators.blob import expand_blob
     from driftflow.operators.ingest import classify_lines
     from driftflow.plans.spec import base_struct
-    schema = base_struct(specs(spark, sf_dir)["tbl_1"].base_schema)
     from driftflow.sources.landing import spread
+    schema = base_struct(specs(spark, sf_dir)["tbl_1"].base_schema)
     lines = classify_lines(spread(spark.read.parquet(f"{sf_dir}/customer_feed.parquet")))
-    parsed = F.when(F.col("kind") == "object", F.from_json("value", schema))
-    return lines.withColumn("_s", parsed).select(
-        "file_path", "line_no",
-        *[F.col("_s").getField(c).alias(c) for c in
-          ("customer_id", "operation", "operation_date", "batch_id")])
+    valid = lines.withColumn("value", F.when(F.col("kind") == "object", F.col("value")))
+    return expand_blob(valid, "value", schema, keep=["file_path", "line_no"]).select(
+        "file_path", "line_no", "customer_id", "operation", "operation_date", "batch_id")

@@ -11,8 +11,9 @@ from driftflow.functions.json import unwrap_members, variant_kind
 from driftflow.operators.cdc import latest_by_key, next_in_key
 from driftflow.operators.ingest import classify_lines
 from driftflow.operators.schema import (
-    merged_document_schema, merged_schemas, type_text,
+    merged_schemas, type_text,
 )
+from driftflow.operators.blob import blob_schema, expand_blob
 from driftflow.plans.customer import customer_feeds, ingest_raw, specs
 from driftflow.plans.refresh import resolve_base_schema
 from driftflow.plans.schemas import kind_conflicts
@@ -115,9 +116,7 @@ def payment_blob_parquet_expand(spark: SparkSession, sf_dir: str) -> DataFrame:
     expanded with one schema inferred over all stored documents."""
     path = run_folder(spark, "payment_blobs")
     payment_documents(spark, sf_dir).select("value").write.mode("overwrite").parquet(path)
-    blobs = spark.read.parquet(path)
-    schema = merged_document_schema(blobs, "value")
-    expanded = blobs.withColumn("_s", F.from_json("value", schema)).select("_s.*")
+    expanded = expand_blob(spark.read.parquet(path), "value")
     return expanded.select("payment_intent_id", "version", "created", "total_amount",
                            "live_mode", "status", "order_data", "phone", "customer_id",
                            "new_attribute2_true_json")
@@ -127,14 +126,14 @@ def json_blob_example_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every payment line read with the schema of one example document (the
     first valid one in arrival order) instead of a schema inferred from all."""
     docs = payment_documents(spark, sf_dir)
-    example = docs.orderBy(*ARRIVAL).limit(1).select("value")
-    schema = merged_document_schema(example, "value")
+    first = docs.orderBy(*ARRIVAL).select("value").first()
+    schema = blob_schema(docs, "value", example=first["value"] if first else "{}")
     lines = classify_lines(payment_lines(spark, sf_dir))
-    parsed = F.when(F.col("kind") == "object", F.from_json("value", schema))
-    out = lines.withColumn("_s", parsed)
+    valid = lines.withColumn("value", F.when(F.col("kind") == "object", F.col("value")))
+    out = expand_blob(valid, "value", schema, keep=["file_path", "line_no"])
+    fields = ("payment_intent_id", "version", "status", "live_mode", "order_data")
     return out.select("file_path", "line_no",
-                      *[F.col("_s").getField(c).alias(c) for c in
-                        ("payment_intent_id", "version", "status", "live_mode", "order_data")])
+                      *[F.col(c) if c in out.columns else F.lit(None).alias(c) for c in fields])
 
 
 def intent_versions(spark: SparkSession, sf_dir: str) -> DataFrame:

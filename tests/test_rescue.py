@@ -71,3 +71,15 @@ def test_promoted_names_order_and_case():
     assert promoted_names(["Loyalty_Tier", "activity", "loyalty_tier", "origin"],
                           ["activity", "customer_id"]) == [
         "Loyalty_Tier", "activity_rescued", "loyalty_tier_rescued", "origin"]
+
+
+def test_expand_blob_schema_sources(spark):
+    from pyspark.sql.types import StructType as ST
+    from driftflow.operators.blob import blob_schema, expand_blob
+    df = spark.createDataFrame([('{"a":1,"b":"x"}',), ('{"a":2,"c":true}',), ("oops",)], "v string")
+    inferred = expand_blob(df, "v")
+    assert inferred.columns == ["a", "b", "c"] and inferred.where("a = 2").first().c is True
+    from_example = expand_blob(df, "v", example='{"a":0}')
+    assert from_example.columns == ["a"]
+    declared = expand_blob(df, "v", ST.fromJson(blob_schema(df, "v").jsonValue()))
+    assert sorted(r.a for r in declared.collect() if r.a is not None) == [1, 2]
