@@ -7,8 +7,9 @@ Stages run in order, each on its own checkpoint under the feed's storage root:
 2. **schema** - merge the shapes of all rescued data (batch, replaced);
 3. **bronze** - stream raw with the rescued fields promoted to columns. When
    the schema only widens, bronze restarts on its checkpoint; when a promoted
-   type changes, bronze (and silver) are rebuilt from raw into new locations
-   and readers switch only after the rebuild completed;
+   type changes or a promoted column must be renamed, bronze (and silver) are
+   rebuilt from raw into new locations and readers switch only after the
+   rebuild completed;
 4. **silver** - stream bronze into the keyed target: SCD1 latest row per key
    or SCD2 history, rows without key or sequence sent to a rejects table.
 
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from driftflow import fs
 from driftflow.functions.json import json_document, object_members
 from driftflow.operators.cdc import START, END
-from driftflow.operators.promote import promote_rescued, STRUCT_COLUMN
+from driftflow.operators.promote import STRUCT_COLUMN, promote_rescued, promotion_plan
 from driftflow.operators.schema import (
     SENTINEL, ddl_columns, leaf_paths, merged_document_schema, schema_from_text,
 )
@@ -127,6 +128,21 @@ def target_columns(run: FeedRun) -> list[str]:
     return [f.name for f in bronze_schema(run).fields if f.name not in skip] + [START, END]
 
 
+def _needs_rebuild(old: str, new: str, raw_columns: list[str]) -> bool:
+    """Bronze written with ``old`` cannot simply be extended to ``new`` when a
+    promoted field changed type or its column was renamed (a new field that
+    differs only by case can take an existing field's name)."""
+    if _type_changed(old, new):
+        return True
+    before, after = promotion_plan(old, raw_columns), promotion_plan(new, raw_columns)
+    if before is None or after is None:
+        return False
+    old_names = dict(zip(before[0].fieldNames(), before[1].fieldNames()))
+    new_names = dict(zip(after[0].fieldNames(), after[1].fieldNames()))
+    return any(field in new_names and new_names[field] != name
+               for field, name in old_names.items())
+
+
 def _type_changed(old: str, new: str) -> bool:
     """True when a promoted field present in both schemas changed type in a way
     other than gaining struct fields (which old files can be read with)."""
@@ -192,7 +208,7 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str
             f"feed {spec.feed} would promote {leaf_paths(rescue_type)} leaf fields (cap {cap})")
 
     version, previous = _read_pointer(spark, tables)
-    if previous is not None and _type_changed(previous, rescue):
+    if previous is not None and _needs_rebuild(previous, rescue, raw_schema.fieldNames()):
         version += 1
     run = FeedRun(spark, spec, tables, schema, rescue, version)
     bronze = promote_rescued(stream_table(spark, tables.raw, raw_schema, max_files_per_trigger),

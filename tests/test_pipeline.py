@@ -120,3 +120,15 @@ def test_feeds_evolve_independently(spark, scratch):
     u = refresh_feed(spark, other, landing, scratch)
     assert "tier" in t.silver().columns and "tier" not in u.silver().columns
     assert [r.customer_id for r in u.silver().collect()] == ["S9"]
+
+
+def test_case_variant_field_renames_rebuild_bronze(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land_lines(_lines(spark, [_doc("S1", "06-01-2026 10:00:00", tier="gold")], 1), landing)
+    first = refresh_feed(spark, SPEC, landing, scratch)
+    assert "tier" in first.bronze().columns
+    land_lines(_lines(spark, [_doc("S2", "06-02-2026 10:00:00", Tier="new")], 2), landing)
+    run = refresh_feed(spark, SPEC, landing, scratch)
+    assert run.bronze_version == first.bronze_version + 1
+    rows = {r.customer_id: (r.Tier, r.tier_rescued) for r in run.bronze().collect()}
+    assert rows == {"S1": (None, "gold"), "S2": ("new", None)}
