@@ -43,6 +43,12 @@ def id_remainder(column: str, divisor: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % divisor
 
 
+def bounded_sample(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer, chosen by a hash of ``column``: the same each time."""
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(column), F.lit(1 << 20)) < share * (1 << 20))
+
+
 def slices(texts: Sequence[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows with about ``limit`` characters each, one row at least."""
     start = size = 0
