@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftflow.llm.common import join_skewed, normalise, slices, stored, table
@@ -24,6 +24,8 @@ from driftflow.llm.common import join_skewed, normalise, slices, stored, table
 SHINGLE = 5
 BANDS, ROWS = 20, 6
 COORDINATES = BANDS * ROWS
+#: Documents of a bucket that all others in it are compared with; smaller buckets are compared in full.
+CENTRAL = 8
 
 
 def _mix(x: np.ndarray, seed: int) -> np.ndarray:
@@ -172,14 +174,18 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     links = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                       signed, least)
     roots = components(links)
-    # A bucket of more than three documents may hide links between the parts found so far.
-    parts = (rows.where("n > 3").join(roots, "doc", "left")
-             .select("bucket", "doc", F.coalesce("root", "doc").alias("root")))
-    mixed = parts.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-    parts = stored(parts.join(mixed, "bucket", "left_semi"), "parts")
-    other = parts.select("bucket", F.col("doc").alias("b"), F.col("root").alias("other"))
-    more = (parts.withColumnRenamed("doc", "a").join(other, "bucket").where("root < other")
-            .select("a", "b").distinct())
+    # A bucket of more than three documents may hide links between the parts found so far. Its other
+    # documents are compared with its most central ones: those that share the most buckets.
+    weight = rows.groupBy("doc").agg(F.sum("n").alias("weight"))
+    parts = stored(rows.where("n > 3").select("bucket", "doc").join(weight, "doc").join(roots, "doc", "left")
+                   .select("bucket", "doc", "weight", F.coalesce("root", "doc").alias("root")), "parts")
+    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc")
+    central = (parts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= CENTRAL)
+               .groupBy("bucket").agg(F.collect_list(F.struct("doc", "root")).alias("central"), F.count("*").alias("n")))
+    more = (join_skewed(parts, central, "bucket", "n", "doc")
+            .select(F.col("doc").alias("a"), "root", F.explode("central").alias("other"))
+            .where("root != other.root")
+            .select(F.least("a", "other.doc").alias("a"), F.greatest("a", "other.doc").alias("b")).distinct())
     joined = components(_verified(more, signed, least).unionByName(
         roots.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
     # Back from the documents that stood for equal ones to all.
