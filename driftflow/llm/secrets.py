@@ -83,18 +83,20 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratios of character pairs, from rows ``token``, ``random``.
 
-    Pairs are counted by Spark; at most 2 x 80 x 80 counts reach the driver. Each
-    model is smoothed with one unseen occurrence per pair. Null tokens or labels are ignored;
+    Pairs are counted by Spark; at most 2 x 80 x 80 counts reach the driver. Rare
+    pairs lean on how common their second character is. Null tokens or labels are ignored;
     without any sample all ratios are 0, and nothing is judged random.
     """
     chars = F.split("token", "")
     pairs = (samples.where("token is not null and random is not null")
              .select("random", F.explode(F.zip_with(chars, F.slice(chars, 2, 1 << 30), lambda a, b: F.concat(a, b))).alias("pair"))
              .where(F.col("pair").rlike(r"^[+-z][+-z]\z")).groupBy("random", "pair").count().collect())
-    counts = np.ones((2, WIDTH, WIDTH))
+    counts = np.zeros((2, WIDTH, WIDTH))
     for row in pairs:
         counts[int(row["random"]), ord(row["pair"][0]) - FIRST, ord(row["pair"][1]) - FIRST] += row["count"]
-    model = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1, keepdims=True) + 0.1
+    single /= single.sum(axis=2, keepdims=True)
+    model = np.log((counts + 5 * single) / (counts.sum(axis=2, keepdims=True) + 5))
     return (model[1] - model[0]).ravel()
 
 
