@@ -8,7 +8,9 @@ it - selecting valid lines, extracting paths - stays in Spark SQL.
 from __future__ import annotations
 
 import json
+import math
 import sys
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,8 +37,25 @@ def _reject_constant(name):
     raise ValueError(f"invalid constant {name}")
 
 
+def _fraction(text: str):
+    """A number with a fraction or exponent; one too large for a double stays exact as an integer."""
+    value = float(text)
+    return value if math.isfinite(value) else int(Decimal(text))
+
+
 def _loads(text: str):
-    return json.loads(text, object_pairs_hook=_reject_duplicates, parse_constant=_reject_constant)
+    return json.loads(text, object_pairs_hook=_reject_duplicates, parse_constant=_reject_constant,
+                      parse_float=_fraction)
+
+
+def _dumps(node) -> str:
+    """JSON text of ``node``; characters are escaped only where half of a pair cannot be written."""
+    text = json.dumps(node, separators=(",", ":"), ensure_ascii=False)
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        text = json.dumps(node, separators=(",", ":"))
+    return text
 
 
 def _quoted_container(text: str):
@@ -88,7 +107,7 @@ def unwrap_to_fixpoint(text: str | None) -> tuple[int | None, str | None]:
         if not changed:
             break
         rounds += 1
-    return rounds, json.dumps(node, separators=(",", ":"), ensure_ascii=False)
+    return rounds, _dumps(node)
 
 
 @F.pandas_udf(FIXPOINT_TYPE)

@@ -15,4 +15,4 @@ def parse_key(key: Column, prefix: str = "S") -> Column:
     more than 64 bits). ``try_cast`` keeps a bad key from failing a job under
     ANSI mode."""
     digits = F.substring(key, len(prefix) + 1, 1 << 30)
-    return F.when(key.rlike("^" + prefix + "[0-9]+$"), digits.try_cast("bigint"))
+    return F.when(key.rlike("^" + prefix + r"[0-9]+\z"), digits.try_cast("bigint"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, functions as F
 # Text format of operation dates written by the customer producers.
 SEQUENCE_FORMAT = "MM-dd-yyyy HH:mm:ss"
 
-_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from driftflow.operators.compute import with_computed
 from driftflow.functions.json import (
@@ -64,6 +64,8 @@ def rescue_entries(members: Column, typed: Column, schema: StructType,
             sent_nulls = F.size(F.filter(elements, lambda e: F.is_variant_null(e)))
             typed_nulls = F.size(F.filter(taken, lambda e: e.isNull()))
             keep = present & (taken.isNull() | (sent_nulls != typed_nulls))
+            if isinstance(dtype.elementType, (ArrayType, StructType)):
+                keep = keep | _misfit(raw, dtype)
             value = raw
         else:
             keep = present & taken.isNull()
@@ -75,6 +77,23 @@ def rescue_entries(members: Column, typed: Column, schema: StructType,
     return F.concat(unknown.cast(ENTRY_TYPE), kept.cast(ENTRY_TYPE))
 
 
+def _misfit(value: Column, dtype: DataType) -> Column:
+    """Whether a value, at any depth, has a member that ``dtype`` does not know or cannot take."""
+    given = value.isNotNull() & ~F.is_variant_null(value)
+    if isinstance(dtype, StructType):
+        members = F.try_variant_get(value, "$", "map<string,variant>")
+        names = F.array(*[F.lit(f.name) for f in dtype.fields]).cast("array<string>")
+        bad = members.isNull() | (F.size(F.map_filter(members, lambda k, _: ~F.array_contains(names, k))) > 0)
+        for f in dtype.fields:
+            bad = bad | _misfit(F.try_element_at(members, F.lit(f.name)), f.dataType)
+    elif isinstance(dtype, ArrayType):
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        bad = elements.isNull() | F.exists(elements, lambda e: _misfit(e, dtype.elementType))
+    else:
+        bad = F.try_variant_get(value, "$", dtype.simpleString()).isNull()
+    return F.coalesce(given & bad, F.lit(False))
+
+
 def with_rescue_map(df: DataFrame, members: str, typed: str, schema: StructType,
                     out: str) -> DataFrame:
     """Add ``out``: the rescued members (``map<string,variant>``) of each row.

@@ -37,7 +37,7 @@ from driftflow.streaming.stages import (
     corrupt_rows, raw_stream, run_available, run_for_each_batch, stream_table,
 )
 from driftflow.streaming.state import (
-    HIDDEN, Scd1Table, Scd2Table, as_changes, fixed_buckets,
+    HIDDEN, Scd1Table, Scd2Table, as_changes, fixed_buckets, read_target,
 )
 
 LINE_META = ["file_path", "line_no", "feed", "landed_at"]
@@ -76,17 +76,17 @@ class FeedRun:
 
     def silver(self) -> DataFrame:
         """The target table without bookkeeping columns."""
-        path = self.tables.silver(self.bronze_version)
-        df = self.spark.read.option("mergeSchema", "true").parquet(path)
+        df = read_target(self.spark, self.tables.silver(self.bronze_version))
         cols = [c for c in target_columns(self) if c in df.columns]
         if self.spec.scd_type == 2:
             cols = [c for c in cols if c not in (START, END)] + [START, END]
         return df.select(*cols)
 
     def rejects(self) -> DataFrame | None:
-        if not fs.exists(self.spark, self.tables.rejects):
+        path = f"{self.tables.rejects}/v{self.bronze_version}"
+        if not fs.exists(self.spark, path):
             return None
-        return self.spark.read.option("mergeSchema", "true").parquet(self.tables.rejects)
+        return self.spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def infer_base_schema(spark: SparkSession, lines: DataFrame) -> StructType:
@@ -168,8 +168,8 @@ def _published_schema(spark: SparkSession, tables: FeedTables, feed: str) -> str
     return row["rescue_schema"] if row else SENTINEL
 
 
-def _read_pointer(spark: SparkSession, tables: FeedTables) -> tuple[int, str | None]:
-    text = fs.read_text(spark, tables.bronze_pointer)
+def _read_pointer(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    text = fs.read_text(spark, path)
     if not text:
         return 0, None
     version, _, schema = text.partition("\n")
@@ -207,16 +207,20 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str
         raise SchemaCapExceeded(
             f"feed {spec.feed} would promote {leaf_paths(rescue_type)} leaf fields (cap {cap})")
 
-    version, previous = _read_pointer(spark, tables)
+    version, previous = _read_pointer(spark, tables.bronze_pointer)
     if previous is not None and _needs_rebuild(previous, rescue, raw_schema.fieldNames()):
         version += 1
+    # A version begun earlier but not finished is resumed, unless the schema has moved on.
+    begun, planned = _read_pointer(spark, tables.next_pointer)
+    if planned is not None and begun >= version and _needs_rebuild(planned, rescue, raw_schema.fieldNames()):
+        version = begun + 1
+    fs.write_text(spark, tables.next_pointer, f"{version}\n{rescue}")
     run = FeedRun(spark, spec, tables, schema, rescue, version)
     bronze = promote_rescued(stream_table(spark, tables.raw, raw_schema, max_files_per_trigger),
                              rescue, raw_columns=raw_schema.fieldNames())
     run_available(bronze, tables.bronze(version), tables.checkpoint("bronze", version))
-    fs.write_text(spark, tables.bronze_pointer, f"{version}\n{rescue}")
-
     _run_silver(run, prior, prior_history, buckets, max_files_per_trigger)
+    fs.write_text(spark, tables.bronze_pointer, f"{version}\n{rescue}")
     return run
 
 
@@ -224,6 +228,15 @@ def _input_paths(df: DataFrame | None) -> list[str]:
     return list(df.inputFiles()) if df is not None else []
 
 
+def _kept(spark: SparkSession, prior: DataFrame | None, path: str) -> DataFrame | None:
+    """The earlier system's rows, stored when first given: later versions start from them as well."""
+    if not fs.exists(spark, f"{path}/_SUCCESS"):
+        if prior is None:
+            return None
+        prior.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame | None,
                 buckets: int | None, max_files_per_trigger: int | None) -> None:
     spark, spec, tables, version = run.spark, run.spec, run.tables, run.bronze_version
@@ -238,14 +251,15 @@ def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame
         table = Scd1Table(spark, target, keys)
     seeded = tables.checkpoint("seed", version) + "/_SUCCESS"
     if not fs.exists(spark, seeded):
-        seed = _seed_changes(spec, prior, prior_history, buckets)
+        seed = _seed_changes(spec, _kept(spark, prior, f"{tables.seed}/latest"),
+                             _kept(spark, prior_history, f"{tables.seed}/history"), buckets)
         if seed is not None:
             table.merge(seed)
         fs.write_text(spark, seeded, "")
 
     source = stream_table(spark, tables.bronze(version), bronze_schema(run),
                           max_files_per_trigger)
-    merge_stream(source, spec, table, tables.rejects, buckets,
+    merge_stream(source, spec, table, f"{tables.rejects}/v{version}", buckets,
                  tables.checkpoint("silver", version))
 
 

@@ -57,6 +57,8 @@ class FeedTables:
         self.base_schema = f"{root}/_base_schema_{spec.feed}.ddl"
         self.bronze_pointer = f"{root}/_bronze_current_{spec.feed}.txt"
         self.rejects = f"{root}/_rejects_{spec.feed}"
+        self.next_pointer = f"{root}/_bronze_next_{spec.feed}.txt"
+        self.seed = f"{root}/_seed_{spec.feed}"
         self.checkpoints = f"{root}/_checkpoints"
 
     def bronze(self, version: int) -> str:

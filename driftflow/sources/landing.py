@@ -2,7 +2,8 @@
 
 A *landed-lines table* holds one row per line of every landed file:
 ``file_path, line_no, landed_at, value`` (plus ``feed`` for shared landings).
-A feed's lines are those whose ``file_path`` starts with its source path.
+A feed's lines are those marked with its name or, in a table without that column,
+those whose ``file_path`` starts with its source path.
 The table can be read in batch or as a stream; new files added to its folder
 are picked up by the stream on the next trigger.
 
@@ -68,13 +69,11 @@ def stream_landed_lines(spark: SparkSession, path: str, source_path: str | None
 
 
 def _for_feed(df: DataFrame, source_path: str | None, feed: str | None) -> DataFrame:
+    if "feed" in df.columns and feed is not None:
+        return df.where(F.col("feed") == F.lit(feed))
     if source_path:
         df = df.where(F.startswith(F.col("file_path"), F.lit(source_path)))
-    if "feed" not in df.columns:
-        df = df.withColumn("feed", F.lit(feed))
-    elif feed is not None:
-        df = df.where(F.col("feed") == F.lit(feed))
-    return df
+    return df if "feed" in df.columns else df.withColumn("feed", F.lit(feed))
 
 
 def land_lines(lines: DataFrame, landing: str) -> None:

@@ -1,34 +1,41 @@
 """Keyed target tables maintained by micro-batches on plain Parquet.
 
 Rows are hash-bucketed by key into ``_bucket`` partitions. A micro-batch
-reads only the buckets its keys fall into, merges, and replaces just those
-partitions (dynamic partition overwrite). Merges are idempotent, so a
-replayed micro-batch changes nothing and a run stopped part-way can resume.
+reads only the buckets its keys fall into, merges, and writes them to a new
+folder. A small list of each bucket's current folder is switched last, so a run
+stopped at any point leaves the earlier state whole. Merges are idempotent: a
+replayed micro-batch changes nothing. Folders that no bucket uses any more stay
+until the table's owner removes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from driftflow import fs
 from driftflow.operators.cdc import history_by_key, latest_by_key
 
 BUCKET = "_bucket"
+BATCH = "_batch"
 SEQ = "_seq"
 ARRIVAL = ["_landed_at", "_file_path", "_line_no"]
 HIDDEN = [SEQ, *ARRIVAL, BUCKET]
 
 
 BUCKET_BYTES = 128 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 8, 8192
+MIN_BUCKETS = 8
 
 
 def choose_buckets(input_bytes: int) -> int:
     """Bucket count for a keyed target: about ``BUCKET_BYTES`` of input per
-    bucket, a power of two between ``MIN_BUCKETS`` and ``MAX_BUCKETS``."""
+    bucket, a power of two and ``MIN_BUCKETS`` at least."""
     wanted = max(1, -(-input_bytes // BUCKET_BYTES))
     count = MIN_BUCKETS
-    while count < wanted and count < MAX_BUCKETS:
+    while count < wanted:
         count *= 2
     return count
 
@@ -68,7 +75,7 @@ def as_changes(df: DataFrame, keys: list[str], seq: Column, buckets: int,
 
 
 def _write_buckets(df: DataFrame, path: str, spread_by: Column | None = None) -> None:
-    """Replace the buckets present in ``df``.
+    """Write ``df`` by bucket to a new folder.
 
     Rows are routed so each bucket is written by one task (one file per
     bucket rather than per task). ``spread_by`` splits a bucket further - for
@@ -76,8 +83,7 @@ def _write_buckets(df: DataFrame, path: str, spread_by: Column | None = None) ->
     such a bucket is written by several tasks, one file each.
     """
     routed = df.repartition(BUCKET) if spread_by is None else df.repartition(BUCKET, spread_by)
-    (routed.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    routed.write.partitionBy(BUCKET).parquet(path)
 
 
 def _by_day(col: str) -> Column:
@@ -92,13 +98,37 @@ class _BucketedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark, self.path, self.keys = spark, path, keys
 
+        self.current = f"{path}/_current"
+
+    def _buckets(self) -> tuple[dict[int, str], str]:
+        """Folder of each bucket that has rows, and the schema last written."""
+        schema, *rows = (fs.read_text(self.spark, self.current) or "").split("\n")
+        return {int(b): folder for b, folder in (row.split(" ") for row in rows)}, schema
+
     def exists(self) -> bool:
-        # Dynamic partition overwrite moves committed partitions into place;
-        # the folder appears only after the first successful commit.
-        return fs.exists(self.spark, self.path)
+        return fs.exists(self.spark, self.current)
 
     def read(self) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path)
+        buckets, schema = self._buckets()
+        if not buckets:
+            return self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))
+        rows = (self.spark.read.option("mergeSchema", "true").option("basePath", self.path)
+                .parquet(*sorted({f"{self.path}/{BATCH}={folder}" for folder in buckets.values()})))
+        current = [f"{folder}/{bucket}" for bucket, folder in buckets.items()]
+        return rows.where(F.concat_ws("/", BATCH, BUCKET).isin(current)).drop(BATCH)
+
+    def replace(self, touched: list[int], rows: DataFrame, spread_by: Column | None = None) -> None:
+        """Make ``rows`` the whole content of the touched buckets; those without rows become empty."""
+        folder = f"b{uuid.uuid4().hex}"
+        written = f"{self.path}/{BATCH}={folder}"
+        _write_buckets(rows, written, spread_by)
+        buckets = self._buckets()[0] if self.exists() else {}
+        buckets = {b: f for b, f in buckets.items() if b not in set(touched)}
+        for name in fs.children(self.spark, written):
+            if name.startswith(f"{BUCKET}="):
+                buckets[int(name.split("=")[1])] = folder
+        fs.write_text(self.spark, self.current, "\n".join(
+            [rows.schema.json(), *(f"{b} {f}" for b, f in sorted(buckets.items()))]))
 
     def _touched(self, changes: DataFrame) -> tuple[list[int], DataFrame | None]:
         touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
@@ -112,10 +142,10 @@ class Scd1Table(_BucketedTable):
 
     def merge(self, changes: DataFrame) -> None:
         touched, prior = self._touched(changes)
-        if not touched:
+        if not touched and self.exists():
             return
         rows = changes if prior is None else prior.unionByName(changes, allowMissingColumns=True)
-        _write_buckets(latest_by_key(rows, self.keys, _order()), self.path)
+        self.replace(touched, latest_by_key(rows, self.keys, _order()))
 
 
 class Scd2Table:
@@ -131,14 +161,14 @@ class Scd2Table:
 
     def merge(self, changes: DataFrame) -> None:
         touched, prior = self.log._touched(changes)
-        if not touched:
+        if not touched and self.log.exists():
             return
         rows = changes if prior is None else prior.unionByName(changes, allowMissingColumns=True)
-        _write_buckets(latest_by_key(rows, [*self.keys, SEQ], [F.col(c) for c in ARRIVAL]),
-                       self.log.path, self._spread(rows, SEQ))
+        self.log.replace(touched, latest_by_key(rows, [*self.keys, SEQ], [F.col(c) for c in ARRIVAL]),
+                         self._spread(rows, SEQ))
         log = self.log.read().where(F.col(BUCKET).isin(touched))
         hist = history_by_key(log, self.keys, SEQ, [F.col(c) for c in ARRIVAL], self.delete_when)
-        _write_buckets(hist, self.history.path, self._spread(log, "__start_at"))
+        self.history.replace(touched, hist, self._spread(log, "__start_at"))
 
     @staticmethod
     def _spread(df: DataFrame, col: str) -> Column:
@@ -149,3 +179,8 @@ class Scd2Table:
 
     def read(self) -> DataFrame:
         return self.history.read()
+
+
+def read_target(spark: SparkSession, path: str) -> DataFrame:
+    """Current rows of the keyed target at ``path``."""
+    return _BucketedTable(spark, path, []).read()
