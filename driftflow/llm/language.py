@@ -36,7 +36,7 @@ def default_vocabulary() -> str:
 
 
 #: Characters worked on at a time: the more, the fewer words are scored again.
-SLICE = 8_000_000
+SLICE = 4_000_000
 #: Longer words are cut, so that products of piece probabilities stay within the range of a double.
 LONGEST = 24
 LEAST_LOG = -28.0

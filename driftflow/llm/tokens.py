@@ -116,9 +116,10 @@ def encode(docs: DataFrame, text: str = "text", into: str = "tokens", vocabulary
         tokenizer = tokenizer_at(path)
         for batch in batches:
             texts = batch.fillna("").tolist()
-            ids = [own for low, high in slices(texts, 4_000_000) for own in tokenizer.encode(texts[low:high])]
-            exact = [tokenizer.decode(own) == text for own, text in zip(ids, texts)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+            for low, high in slices(texts, 2_000_000):  # answers may come in smaller parts than texts
+                ids = tokenizer.encode(texts[low:high])
+                exact = [tokenizer.decode(own) == text for own, text in zip(ids, texts[low:high])]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
 
     return docs.withColumn(into, run.asNondeterministic()(F.col(text)))
 
