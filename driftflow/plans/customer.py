@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from driftflow.operators.cdc import START, END, live_rows
 from driftflow.operators.ingest import RESCUE_COLUMNS
+from driftflow.operators.promote import STRUCT_COLUMN
 from driftflow.plans.refresh import FeedRun, refresh_feed, resolve_base_schema
 from driftflow.plans.spec import FeedSpec, FeedTables, load_specs
 from driftflow.session import run_folder
@@ -80,6 +81,20 @@ def customer_feed_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
         .drop(START, END)
 
 
+def customer_feed_refresh_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Valid lines that a refresh of tbl_1 could not merge into silver, with the reason."""
+    prior = spark.read.parquet(f"{sf_dir}/customer_state.parquet")
+    rejects = _refresh(spark, sf_dir, "tbl_1", "customer_feed_refresh_rejects", prior).rejects()
+    if rejects is None:
+        return spark.createDataFrame([], "file_path string, line_no int, reason string")
+    return rejects.select("file_path", "line_no", "reason")
+
+
+def bronze_customer_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze of feed tbl_1: every raw row, with each rescued field as a typed column."""
+    return _refresh(spark, sf_dir, "tbl_1", "bronze_customer_promote").bronze().drop(STRUCT_COLUMN)
+
+
 def latest_live_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """tbl_1 latest state per key with deletes applied (tombstoned keys hidden)."""
     run = _refresh(spark, sf_dir, "tbl_1", "latest_live_customers")
