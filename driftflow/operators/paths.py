@@ -1,11 +1,9 @@
-"""Explode JSON documents into one row per node path, in one pass.
+"""List the node paths of JSON documents in one pass.
 
 A path is member names joined by ``.``, with ``[]`` appended for array
-elements. Each level is an ``posexplode_outer`` of the previous level's
-children, chained in a single narrow projection (no shuffle, one scan). A
-node is emitted once per document: from the row whose deeper positions are
-all 0 or absent. Documents nested deeper than ``max_depth`` fail the job with
-a clear error rather than being cut.
+elements. Each level's nodes are an array computed from those of the level above,
+and one ``explode`` turns all of them into rows: no shuffle, and no row carries
+the document it came from. As many levels are built as the deepest document has.
 """
 
 from __future__ import annotations
@@ -13,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from driftflow.functions.json import variant_kind
+from driftflow.operators.compute import with_computed
 
-NODE_TYPE = "struct<path:string,member:boolean,value:variant>"
+NODES_TYPE = "array<struct<path:string,member:boolean,value:variant>>"
+# JSON text without its brackets: strings, then any other character.
+_NO_BRACKET = r'"(?:[^"\\]|\\.)*+"|[^\[\]{}]'
 
 
 def _children(path: Column, value: Column) -> Column:
-    """array<struct<path, member, value>> of an object's members or an array's elements."""
+    """The members of an object or the elements of an array, as nodes."""
     members = F.try_variant_get(value, "$", "map<string,variant>")
     elements = F.try_variant_get(value, "$", "array<variant>")
     prefix = F.when(path.isNull(), F.lit("")).otherwise(F.concat(path, F.lit(".")))
@@ -28,50 +29,35 @@ def _children(path: Column, value: Column) -> Column:
     from_elements = F.transform(elements, lambda x: F.struct(
         F.concat(F.coalesce(path, F.lit("")), F.lit("[]")).alias("path"),
         F.lit(False).alias("member"), x.alias("value")))
-    return F.concat(F.coalesce(from_members, F.array().cast(f"array<{NODE_TYPE}>")),
-                    F.coalesce(from_elements, F.array().cast(f"array<{NODE_TYPE}>")))
+    return F.coalesce(from_members.cast(NODES_TYPE), from_elements.cast(NODES_TYPE),
+                      F.array().cast(NODES_TYPE))
 
 
-def json_nodes(df: DataFrame, doc_col: str, carry: list[str], max_depth: int = 8) -> DataFrame:
-    """Rows ``(*carry, path, depth, member, kind, value)`` for every node of the
-    variant documents in ``doc_col`` (objects' members and arrays' elements).
+def nesting_depth(doc: Column) -> Column:
+    """How many objects and arrays lie inside each other in a variant; 0 for a scalar."""
+    brackets = F.split(F.regexp_replace(F.to_json(doc), _NO_BRACKET, ""), "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def step(seen: Column, bracket: Column) -> Column:
+        now = seen["now"] + F.when(bracket.isin("{", "["), 1).when(bracket.isin("}", "]"), -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(seen["most"], now).alias("most"))
+
+    return F.aggregate(brackets, start, step, lambda seen: seen["most"])
+
+
+def json_nodes(df: DataFrame, doc_col: str, carry: list[str]) -> DataFrame:
+    """Rows ``(*carry, path, member, kind)`` for every node of the variant
+    documents in ``doc_col`` (objects' members and arrays' elements).
 
     ``kind`` is string, integer, fraction, boolean, object, array or null.
     ``member`` is false for array elements.
     """
-    cur = df.select(*carry, F.lit(None).cast("string").alias("_p0"),
-                    F.col(doc_col).alias("_v0"))
-    for level in range(1, max_depth + 1):
-        prev_p, prev_v = F.col(f"_p{level - 1}"), F.col(f"_v{level - 1}")
-        cur = cur.select("*", F.posexplode_outer(_children(prev_p, prev_v)).alias(
-            f"_i{level}", f"_n{level}"))
-        cur = cur.select(
-            *[c for c in cur.columns if c != f"_n{level}"],
-            F.col(f"_n{level}.path").alias(f"_p{level}"),
-            F.col(f"_n{level}.member").alias(f"_m{level}"),
-            F.col(f"_n{level}.value").alias(f"_v{level}"),
-        )
-    # Kinds are computed while values are still at hand; deeper containers fail loudly.
-    deepest = F.col(f"_v{max_depth}")
-    too_deep = (F.size(F.coalesce(F.try_variant_get(deepest, "$", "map<string,variant>"),
-                                  F.create_map().cast("map<string,variant>"))) > 0) | (
-        F.size(F.coalesce(F.try_variant_get(deepest, "$", "array<variant>"),
-                          F.array().cast("array<variant>"))) > 0)
-    nodes = []
-    for level in range(1, max_depth + 1):
-        deeper_first = [F.coalesce(F.col(f"_i{d}"), F.lit(0)) == 0
-                        for d in range(level + 1, max_depth + 1)]
-        first = F.lit(True)
-        for cond in deeper_first:
-            first = first & cond
-        nodes.append(F.when(F.col(f"_p{level}").isNotNull() & first, F.struct(
-            F.col(f"_p{level}").alias("path"), F.lit(level).alias("depth"),
-            F.col(f"_m{level}").alias("member"), F.col(f"_v{level}").alias("value"))))
-    guarded = cur.withColumn("_guard", F.when(too_deep, F.raise_error(F.lit(
-        f"JSON nesting deeper than {max_depth} levels; raise max_depth"))))
-    out = guarded.where(F.col("_guard").isNull()).select(
-        *carry, F.explode(F.filter(F.array(*nodes), lambda n: n.isNotNull())).alias("_node"))
-    return out.select(*carry, F.col("_node.path").alias("path"), F.col("_node.depth").alias("depth"),
-                      F.col("_node.member").alias("member"),
-                      variant_kind(F.col("_node.value")).alias("kind"),
-                      F.col("_node.value").alias("value"))
+    depth = df.agg(F.max(nesting_depth(F.col(doc_col)))).first()[0] or 1
+    levels = [f"_level{i}" for i in range(depth)]
+    nodes = with_computed(df.select(*carry, F.col(doc_col).alias("_root")),
+                          **{levels[0]: _children(F.lit(None).cast("string"), F.col("_root"))})
+    for above, level in zip(levels, levels[1:]):
+        nodes = with_computed(nodes, **{level: F.flatten(F.transform(
+            above, lambda n: _children(n["path"], n["value"])))})
+    nodes = nodes.select(*carry, F.explode(F.concat(*levels)).alias("_node"))
+    return nodes.select(*carry, "_node.path", "_node.member", variant_kind(F.col("_node.value")).alias("kind"))

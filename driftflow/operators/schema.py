@@ -1,12 +1,15 @@
 """Merging the schemas of JSON documents (the schema table) and type text.
 
-Each document's shape is computed in the JVM with ``schema_of_variant``
-(which keeps member names exactly). Distinct shapes per group are found with
-a partially aggregated ``distinct``; each partition then merges its shapes
-case-sensitively (``mapInPandas``), and the driver merges the few partials.
-Only shapes - never rows - cross the shuffle, and the result does not depend
-on row order or partitioning. (Spark's ``schema_of_variant_agg`` is not used:
-it folds names that differ only by case, depending on partitioning.)
+Each document's shape is computed in the JVM with ``schema_of_variant``.
+Distinct shapes per group are found with a partially aggregated ``distinct``;
+each partition then merges its shapes case-sensitively (``mapInPandas``), and
+the driver merges one partial per partition and group. The result does not
+depend on row order or partitioning. (Spark's ``schema_of_variant_agg`` is not
+used: it folds names that differ only by case, depending on partitioning.)
+
+Spark also folds such names between the elements of one array. The few
+documents whose own names differ only by case therefore travel as text, and
+the merge takes their shape from it.
 
 The merged type is normalized:
 
@@ -21,8 +24,10 @@ A group without documents gets the sentinel ``STRING``.
 
 from __future__ import annotations
 
+import json
 import re
 import sys
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -38,16 +43,22 @@ from pyspark.sql.types import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SENTINEL = "STRING"
-# Most distinct document shapes merged on the driver without a partial merge.
-DRIVER_MERGE_LIMIT = 2000
 _SIMPLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+# Member names in JSON text.
+_MEMBER_NAMES = r'"((?:[^"\\]|\\.)*+)"\s*:'
+
+
 def document_shape(doc_text: Column) -> Column:
-    """Spark's variant schema text of one JSON object (names kept exactly);
-    NULL for text that is not a JSON object, which takes no part in merges."""
+    """Spark's variant schema text of one JSON object, or the object itself when
+    its names differ only by case; NULL for text that is not a JSON object,
+    which takes no part in merges."""
     shape = F.schema_of_variant(F.try_parse_json(doc_text))
-    return F.when(shape.startswith("OBJECT<"), shape)
+    names = F.regexp_extract_all(doc_text, F.lit(_MEMBER_NAMES), F.lit(1))
+    folds = F.size(F.array_distinct(names)) != F.size(F.array_distinct(
+        F.transform(names, lambda n: F.lower(n))))
+    return F.when(shape.startswith("OBJECT<"), F.when(folds, F.trim(doc_text)).otherwise(shape))
 
 
 _WORDS = {
@@ -114,8 +125,28 @@ class _ShapeReader:
         return _WORDS[self.text[start:self.pos].upper()]()
 
 
+def _fraction(text: str) -> DataType:
+    return DoubleType() if "e" in text.lower() or text.rstrip("0")[-1] != "." else LongType()
+
+
+def _shape_of(value: object) -> DataType:
+    """Type of a parsed JSON value; numbers were parsed to their types."""
+    if isinstance(value, dict):
+        return StructType([StructField(k, _shape_of(value[k]), True) for k in sorted(value)])
+    if isinstance(value, list):
+        merged: DataType | None = NullType()
+        for element in value:
+            merged = merge_variant_types(merged, _shape_of(element))
+        return ArrayType(merged, True)
+    if isinstance(value, DataType):
+        return value
+    return NullType() if value is None else BooleanType() if isinstance(value, bool) else StringType()
+
+
 def read_shape(text: str | None) -> DataType | None:
-    """Type text -> Spark type (None stays None)."""
+    """Type text, or a JSON object -> Spark type (None stays None)."""
+    if text is not None and text.lstrip().startswith("{"):
+        return _shape_of(json.loads(text, strict=False, parse_float=_fraction, parse_int=lambda _: LongType()))
     return None if text is None else _ShapeReader(text).read()
 
 
@@ -178,12 +209,8 @@ def schema_from_text(text: str) -> DataType:
     return DataType.fromDDL(text)
 
 
-def merged_schema_text(variant_schema_text: str | None) -> str:
-    return type_text(parse_variant_schema(variant_schema_text))
-
-
-def _merge_partition(group_cols: list[str]):
-    def merge(batches):
+def _merge_partition(group_cols: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged: dict[tuple, DataType | None] = {}
         for pdf in batches:
             for row in pdf.itertuples(index=False):
@@ -202,11 +229,7 @@ def raw_merged_shapes(df: DataFrame, doc_col: str, group_cols: list[str]
                       document_shape(F.col(doc_col)).alias("_shape"))
               .where(F.col("_shape").isNotNull())
               .distinct())
-    # Usually few distinct shapes exist: merge them on the driver. Beyond the
-    # bound, each partition first merges its own shapes into one per group.
-    partials = shapes.limit(DRIVER_MERGE_LIMIT + 1).collect()
-    if len(partials) > DRIVER_MERGE_LIMIT:
-        partials = shapes.mapInPandas(_merge_partition(group_cols), shapes.schema).collect()
+    partials = shapes.mapInPandas(_merge_partition(group_cols), shapes.schema).collect()
     merged: dict[tuple, DataType | None] = {}
     for row in partials:
         key = tuple(row[c] for c in group_cols)
@@ -230,15 +253,6 @@ def merged_document_schema(df: DataFrame, doc_col: str) -> DataType:
     return normalize_type(shapes[("all",)]) if shapes else StringType()
 
 
-def schema_table(spark: SparkSession, df: DataFrame, doc_col: str, group_col: str,
-                 groups: list[str], out_col: str = "rescue_schema") -> DataFrame:
-    """One row per group with its merged schema text; groups with no
-    documents get the sentinel ``STRING``."""
-    found = {r[0]: r[1] for r in merged_schemas(df, doc_col, [group_col])}
-    data = [(g, found.get(g, SENTINEL)) for g in groups]
-    return spark.createDataFrame(data, f"{group_col} string, {out_col} string")
-
-
 def leaf_paths(dtype: DataType) -> int:
     """Paths ending in a non-struct type; an array counts as one leaf."""
     if isinstance(dtype, StructType):

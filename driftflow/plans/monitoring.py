@@ -142,7 +142,7 @@ def late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Changes that arrived after a newer change of the same key had arrived."""
     c = drop_copies(applicable_changes(customer_lines(spark, sf_dir)))
     scanned = prefix_max_before(c, ["feed", "customer_id"], ARRIVAL, "seq", "newest_seen",
-                                F.to_date("landed_at"))
+                                F.date_trunc("hour", "landed_at"))
     return scanned.where(F.col("newest_seen") > F.col("seq")).select(
         "feed", "file_path", "line_no", "customer_id", "seq", "newest_seen",
         F.timestamp_diff("SECOND", F.col("seq"), F.col("landed_at")).alias("lag_seconds"))

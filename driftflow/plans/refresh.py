@@ -37,7 +37,7 @@ from driftflow.streaming.stages import (
     corrupt_rows, raw_stream, run_available, run_for_each_batch, stream_table,
 )
 from driftflow.streaming.state import (
-    HIDDEN, Scd1Table, Scd2Table, as_changes, fixed_buckets, read_target,
+    HIDDEN, Scd1Table, Scd2Table, as_changes, buckets_for, read_target,
 )
 
 LINE_META = ["file_path", "line_no", "feed", "landed_at"]
@@ -184,8 +184,9 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str
 
     ``prior`` is an SCD1 target left by an earlier system (its rows count as
     changes older than every landed line); ``prior_history`` likewise for SCD2.
-    ``buckets`` fixes the keyed target's hash buckets; by default it is chosen
-    from the size of the raw table and the prior target at the first run.
+    ``buckets`` is the number of hash buckets that the keyed target starts with; by
+    default it follows from the size of the raw table and the prior target. A target
+    that outgrows its buckets is dealt into more.
     """
     tables = FeedTables(base, spec)
     schema = resolve_base_schema(spark, spec, tables, lines_path)
@@ -240,30 +241,30 @@ def _kept(spark: SparkSession, prior: DataFrame | None, path: str) -> DataFrame
 def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame | None,
                 buckets: int | None, max_files_per_trigger: int | None) -> None:
     spark, spec, tables, version = run.spark, run.spec, run.tables, run.bronze_version
-    buckets = fixed_buckets(spark, tables.checkpoint("buckets", version),
-                            [tables.raw, *_input_paths(prior), *_input_paths(prior_history)],
-                            buckets)
+    buckets = buckets or buckets_for(
+        spark, [tables.raw, *_input_paths(prior), *_input_paths(prior_history)])
     keys = list(spec.keys)
     target = tables.silver(version)
     if spec.scd_type == 2:
-        table = Scd2Table(spark, tables.changes(version), target, keys, spec.delete_when)
+        table = Scd2Table(spark, tables.changes(version), target, keys, spec.delete_when, buckets)
     else:
-        table = Scd1Table(spark, target, keys)
+        table = Scd1Table(spark, target, keys, buckets)
+    table.fit()
     seeded = tables.checkpoint("seed", version) + "/_SUCCESS"
     if not fs.exists(spark, seeded):
         seed = _seed_changes(spec, _kept(spark, prior, f"{tables.seed}/latest"),
-                             _kept(spark, prior_history, f"{tables.seed}/history"), buckets)
+                             _kept(spark, prior_history, f"{tables.seed}/history"))
         if seed is not None:
             table.merge(seed)
         fs.write_text(spark, seeded, "")
 
     source = stream_table(spark, tables.bronze(version), bronze_schema(run),
                           max_files_per_trigger)
-    merge_stream(source, spec, table, f"{tables.rejects}/v{version}", buckets,
+    merge_stream(source, spec, table, f"{tables.rejects}/v{version}",
                  tables.checkpoint("silver", version))
 
 
-def merge_stream(source: DataFrame, spec: FeedSpec, table, rejects_path: str, buckets: int,
+def merge_stream(source: DataFrame, spec: FeedSpec, table: Scd1Table | Scd2Table, rejects_path: str,
                  checkpoint: str) -> int:
     """Merge a stream of parsed change rows into a keyed target, micro-batch by
     micro-batch. Corrupt rows are skipped (they have their own side table);
@@ -290,7 +291,7 @@ def merge_stream(source: DataFrame, spec: FeedSpec, table, rejects_path: str, bu
                  .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
                  .parquet(rejects_path))
             accepted = staged.where(F.col("_ok_key") & F.col("_seq_value").isNotNull())
-            changes = as_changes(accepted.drop("_ok_key"), keys, F.col("_seq_value"), buckets,
+            changes = as_changes(accepted.drop("_ok_key"), F.col("_seq_value"),
                                  drop=[c for c in meta if c in rows.columns] + ["_seq_value"])
             table.merge(changes)
         finally:
@@ -299,18 +300,16 @@ def merge_stream(source: DataFrame, spec: FeedSpec, table, rejects_path: str, bu
     return run_for_each_batch(source, apply, checkpoint)
 
 
-def _seed_changes(spec: FeedSpec, prior: DataFrame | None, prior_history: DataFrame | None,
-                  buckets: int) -> DataFrame | None:
-    keys = list(spec.keys)
+def _seed_changes(spec: FeedSpec, prior: DataFrame | None,
+                  prior_history: DataFrame | None) -> DataFrame | None:
     if prior is not None:
-        return as_changes(prior, keys, spec.sequence(F.col(spec.sequence_by)), buckets,
-                          arrival=None)
+        return as_changes(prior, spec.sequence(F.col(spec.sequence_by)), arrival=None)
     if prior_history is not None:
-        return history_as_changes(prior_history, keys, buckets)
+        return history_as_changes(prior_history, list(spec.keys))
     return None
 
 
-def history_as_changes(history: DataFrame, keys: list[str], buckets: int,
+def history_as_changes(history: DataFrame, keys: list[str],
                        delete_op: str = "DELETE", op_col: str = "operation") -> DataFrame:
     """An SCD2 table as a change log: each version is a change at its start,
     plus a delete at each end where no version of the key starts."""
@@ -321,4 +320,4 @@ def history_as_changes(history: DataFrame, keys: list[str], buckets: int,
     versions = history.select(*body, F.col(START).alias("_at"))
     deletes = gaps.select(*keys, "_at", F.lit(delete_op).alias(op_col))
     rows = versions.unionByName(deletes, allowMissingColumns=True)
-    return as_changes(rows, keys, F.col("_at"), buckets, arrival=None, drop=["_at"])
+    return as_changes(rows, F.col("_at"), arrival=None, drop=["_at"])

@@ -13,7 +13,7 @@ from driftflow.plans.spec import FeedSpec, FeedTables, base_struct
 from driftflow.session import run_folder
 from driftflow.sources.landing import stream_landed_lines
 from driftflow.streaming.schema_stream import running_schema_stream
-from driftflow.streaming.state import Scd1Table, Scd2Table, as_changes, fixed_buckets
+from driftflow.streaming.state import Scd1Table, Scd2Table, as_changes, buckets_for
 
 STATE_COLUMNS = ["customer_id", "personal_info", "operation", "operation_date", "activity",
                  "batch_id"]
@@ -32,17 +32,16 @@ def upsert_stream(spark: SparkSession, spec: FeedSpec, lines_path: str, base: st
     """Merge a feed's landed lines into an SCD1 snapshot seeded with ``prior``,
     one micro-batch at a time; returns the snapshot (base columns)."""
     tables = FeedTables(base, spec)
-    buckets = fixed_buckets(spark, tables.checkpoint("buckets"),
-                            [lines_path, *(prior.inputFiles() if prior is not None else [])],
-                            buckets)
-    table = Scd1Table(spark, tables.silver(0), list(spec.keys))
+    buckets = buckets or buckets_for(
+        spark, [lines_path, *(prior.inputFiles() if prior is not None else [])])
+    table = Scd1Table(spark, tables.silver(0), list(spec.keys), buckets)
+    table.fit()
     seeded = tables.checkpoint("seed") + "/_SUCCESS"
     if prior is not None and not fs.exists(spark, seeded):
-        table.merge(as_changes(prior, list(spec.keys), spec.sequence(F.col(spec.sequence_by)),
-                               buckets, arrival=None))
+        table.merge(as_changes(prior, spec.sequence(F.col(spec.sequence_by)), arrival=None))
         fs.write_text(spark, seeded, "")
     source = _base_stream(spark, spec, lines_path, max_files_per_trigger)
-    merge_stream(source, spec, table, tables.rejects, buckets, tables.checkpoint("upsert"))
+    merge_stream(source, spec, table, tables.rejects, tables.checkpoint("upsert"))
     return table.read().select(*base_struct(spec.base_schema).fieldNames())
 
 
@@ -62,16 +61,16 @@ def history_stream(spark: SparkSession, spec: FeedSpec, lines_path: str, base: s
     only the key buckets it touches, from the change log."""
     tables = FeedTables(base, spec)
     keys = list(spec.keys)
-    buckets = fixed_buckets(spark, tables.checkpoint("buckets"),
-                            [lines_path, *(prior_history.inputFiles()
-                                           if prior_history is not None else [])], buckets)
-    table = Scd2Table(spark, tables.changes(0), tables.silver(0), keys, delete_when)
+    buckets = buckets or buckets_for(
+        spark, [lines_path, *(prior_history.inputFiles() if prior_history is not None else [])])
+    table = Scd2Table(spark, tables.changes(0), tables.silver(0), keys, delete_when, buckets)
+    table.fit()
     seeded = tables.checkpoint("seed") + "/_SUCCESS"
     if prior_history is not None and not fs.exists(spark, seeded):
-        table.merge(history_as_changes(prior_history, keys, buckets))
+        table.merge(history_as_changes(prior_history, keys))
         fs.write_text(spark, seeded, "")
     source = _base_stream(spark, spec, lines_path, max_files_per_trigger)
-    merge_stream(source, spec, table, tables.rejects, buckets, tables.checkpoint("history"))
+    merge_stream(source, spec, table, tables.rejects, tables.checkpoint("history"))
     return table.read().select(*base_struct(spec.base_schema).fieldNames(), START, END)
 
 

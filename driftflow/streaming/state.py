@@ -30,36 +30,29 @@ BUCKET_BYTES = 128 * 1024 * 1024
 MIN_BUCKETS = 8
 
 
-def choose_buckets(input_bytes: int) -> int:
-    """Bucket count for a keyed target: about ``BUCKET_BYTES`` of input per
-    bucket, a power of two and ``MIN_BUCKETS`` at least."""
-    wanted = max(1, -(-input_bytes // BUCKET_BYTES))
+def choose_buckets(size: int) -> int:
+    """Bucket count for a keyed target: about ``BUCKET_BYTES`` per bucket, a
+    power of two and ``MIN_BUCKETS`` at least."""
+    wanted = max(1, -(-size // BUCKET_BYTES))
     count = MIN_BUCKETS
     while count < wanted:
         count *= 2
     return count
 
 
-def fixed_buckets(spark: SparkSession, marker: str, input_paths: list[str],
-                  requested: int | None = None) -> int:
-    """The target's bucket count, chosen once (from input size unless
-    ``requested``) and stored at ``marker`` so its layout never changes."""
-    stored = fs.read_text(spark, marker)
-    if stored:
-        return int(stored)
-    count = requested or choose_buckets(sum(fs.size_bytes(spark, p) for p in input_paths))
-    fs.write_text(spark, marker, str(count))
-    return count
+def buckets_for(spark: SparkSession, input_paths: list[str]) -> int:
+    """Bucket count of a new target, from the size of what it is built from."""
+    return choose_buckets(sum(fs.size_bytes(spark, p) for p in input_paths))
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def as_changes(df: DataFrame, keys: list[str], seq: Column, buckets: int,
+def as_changes(df: DataFrame, seq: Column,
                arrival: tuple[str, str, str] | None = ("landed_at", "file_path", "line_no"),
                drop: list[str] | None = None) -> DataFrame:
-    """Shape rows as changes: payload columns plus sequence, arrival and bucket.
+    """Shape rows as changes: payload columns plus sequence and arrival.
     ``arrival=None`` marks prior rows, which lose every tie to landed lines."""
     drop = set(drop or [])
     payload = [c for c in df.columns if c not in drop]
@@ -70,8 +63,7 @@ def as_changes(df: DataFrame, keys: list[str], seq: Column, buckets: int,
         arr = [F.col(arrival[0]).cast("timestamp_ntz"), F.col(arrival[1]).cast("string"),
                F.col(arrival[2]).cast("int")]
     return df.select(*[F.col(c) for c in payload], seq.alias(SEQ),
-                     *[a.alias(n) for a, n in zip(arr, ARRIVAL)],
-                     bucket_of(keys, buckets).alias(BUCKET))
+                     *[a.alias(n) for a, n in zip(arr, ARRIVAL)])
 
 
 def _write_buckets(df: DataFrame, path: str, spread_by: Column | None = None) -> None:
@@ -95,16 +87,21 @@ def _order() -> list[Column]:
 
 
 class _BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path, keys
+    """``buckets`` is the layout of a new table; an existing one has its own."""
 
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = MIN_BUCKETS):
+        self.spark, self.path, self.keys, self.first_buckets = spark, path, keys, buckets
         self.current = f"{path}/_current"
 
     def _buckets(self) -> tuple[dict[int, str], str]:
         """Folder of each bucket that has rows, and the schema last written."""
-        schema, *rows = (fs.read_text(self.spark, self.current) or "").split("\n")
+        _, schema, *rows = (fs.read_text(self.spark, self.current) or "").split("\n")
         return {int(b): folder for b, folder in (row.split(" ") for row in rows)}, schema
 
+    def bucket_count(self) -> int:
+        text = fs.read_text(self.spark, self.current)
+        return int(text.split("\n", 1)[0]) if text else self.first_buckets
+
     def exists(self) -> bool:
         return fs.exists(self.spark, self.current)
 
@@ -119,16 +116,39 @@ class _BucketedTable:
 
     def replace(self, touched: list[int], rows: DataFrame, spread_by: Column | None = None) -> None:
         """Make ``rows`` the whole content of the touched buckets; those without rows become empty."""
+        buckets = self._buckets()[0] if self.exists() else {}
+        self._switch({b: f for b, f in buckets.items() if b not in set(touched)}, rows, self.bucket_count(), spread_by)
+
+    def rewrite(self, rows: DataFrame, count: int, spread_by: Column | None = None) -> None:
+        """Make ``rows`` the whole table, in ``count`` buckets."""
+        self._switch({}, self.placed(rows, count), count, spread_by)
+
+    def _switch(self, kept: dict[int, str], rows: DataFrame, count: int, spread_by: Column | None) -> None:
         folder = f"b{uuid.uuid4().hex}"
         written = f"{self.path}/{BATCH}={folder}"
         _write_buckets(rows, written, spread_by)
-        buckets = self._buckets()[0] if self.exists() else {}
-        buckets = {b: f for b, f in buckets.items() if b not in set(touched)}
         for name in fs.children(self.spark, written):
             if name.startswith(f"{BUCKET}="):
-                buckets[int(name.split("=")[1])] = folder
+                kept[int(name.split("=")[1])] = folder
         fs.write_text(self.spark, self.current, "\n".join(
-            [rows.schema.json(), *(f"{b} {f}" for b, f in sorted(buckets.items()))]))
+            [str(count), rows.schema.json(), *(f"{b} {f}" for b, f in sorted(kept.items()))]))
+
+    def placed(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        return rows.withColumn(BUCKET, bucket_of(self.keys, count or self.bucket_count()))
+
+    def outgrown(self, bucket_bytes: int = BUCKET_BYTES) -> int | None:
+        """The bucket count that the table needs by now, if its buckets have become
+        more than twice as large as they should be."""
+        if not self.exists():
+            return None
+        size = sum(fs.size_bytes(self.spark, f"{self.path}/{BATCH}={folder}/{BUCKET}={bucket}")
+                   for bucket, folder in self._buckets()[0].items())
+        count = self.bucket_count()
+        if size <= 2 * count * bucket_bytes:
+            return None
+        while size > count * bucket_bytes:
+            count *= 2
+        return count
 
     def _touched(self, changes: DataFrame) -> tuple[list[int], DataFrame | None]:
         touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
@@ -140,7 +160,14 @@ class _BucketedTable:
 class Scd1Table(_BucketedTable):
     """Latest row per key; tombstones are ordinary rows."""
 
+    def fit(self, bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Deal the rows into more buckets when the table has outgrown those it has."""
+        count = self.outgrown(bucket_bytes)
+        if count:
+            self.rewrite(self.read(), count)
+
     def merge(self, changes: DataFrame) -> None:
+        changes = self.placed(changes)
         touched, prior = self._touched(changes)
         if not touched and self.exists():
             return
@@ -154,12 +181,26 @@ class Scd2Table:
     in the right interval."""
 
     def __init__(self, spark: SparkSession, log_path: str, history_path: str,
-                 keys: list[str], delete_when: str | None):
-        self.log = _BucketedTable(spark, log_path, keys)
-        self.history = _BucketedTable(spark, history_path, keys)
+                 keys: list[str], delete_when: str | None, buckets: int = MIN_BUCKETS):
+        self.log = _BucketedTable(spark, log_path, keys, buckets)
+        self.history = _BucketedTable(spark, history_path, keys, buckets)
         self.keys, self.delete_when = keys, delete_when
 
+    def fit(self, bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Deal the rows into more buckets when the log has outgrown those it has. A
+        history left behind by a stop in between is brought in line as well."""
+        count = self.log.outgrown(bucket_bytes)
+        if count:
+            self.log.rewrite(self.log.read(), count, self._spread(self.log.read(), SEQ))
+        if self.log.exists() and self.history.bucket_count() != self.log.bucket_count():
+            log = self.log.read()
+            self.history.rewrite(self._versions(log), self.log.bucket_count(), self._spread(log, "__start_at"))
+
+    def _versions(self, log: DataFrame) -> DataFrame:
+        return history_by_key(log, self.keys, SEQ, [F.col(c) for c in ARRIVAL], self.delete_when)
+
     def merge(self, changes: DataFrame) -> None:
+        changes = self.log.placed(changes)
         touched, prior = self.log._touched(changes)
         if not touched and self.log.exists():
             return
@@ -167,8 +208,7 @@ class Scd2Table:
         self.log.replace(touched, latest_by_key(rows, [*self.keys, SEQ], [F.col(c) for c in ARRIVAL]),
                          self._spread(rows, SEQ))
         log = self.log.read().where(F.col(BUCKET).isin(touched))
-        hist = history_by_key(log, self.keys, SEQ, [F.col(c) for c in ARRIVAL], self.delete_when)
-        self.history.replace(touched, hist, self._spread(log, "__start_at"))
+        self.history.replace(touched, self._versions(log), self._spread(log, "__start_at"))
 
     @staticmethod
     def _spread(df: DataFrame, col: str) -> Column:

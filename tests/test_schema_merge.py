@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from driftflow.operators.paths import json_nodes
 from driftflow.operators.schema import (
     SENTINEL, document_shape, leaf_paths, merge_variant_types, merged_document_schema,
     merged_schemas, normalize_type, raw_merged_shapes, read_shape, schema_from_text, type_text,
@@ -14,6 +15,8 @@ CASES = [
     (['{"a":null,"b":[],"c":{}}'], "STRUCT<a: STRING, b: ARRAY<STRING>, c: STRING>"),
     (['{"a-b":1,"c.d":2,"OBJECT<":3}'], "STRUCT<`OBJECT<`: BIGINT, `a-b`: BIGINT, `c.d`: BIGINT>"),
     (['{"Tier":"x"}', '{"tier":"y"}'], "STRUCT<Tier: STRING, tier: STRING>"),
+    (['{"x":[{"Tier":1},{"tier":2.5}]}', '{"x":[{"a\\"b":true}]}'],
+     'STRUCT<x: ARRAY<STRUCT<Tier: BIGINT, `a"b`: BOOLEAN, tier: DOUBLE>>>'),
 ]
 
 
@@ -70,3 +73,13 @@ def test_running_merge_equals_one_aggregate(spark):
 
 def test_leaf_paths():
     assert leaf_paths(DataType.fromDDL("STRUCT<a: STRUCT<b: INT, c: ARRAY<STRUCT<d: INT>>>, e: INT>")) == 3
+
+
+def test_paths_of_deeply_nested_documents(spark):
+    deep = '{"a":' * 12 + '[1,{"b":"x{["}]' + "}" * 12
+    docs = spark.createDataFrame([(deep,), ("{}",), (None,)], "d string").select(F.try_parse_json("d").alias("doc"))
+    found = {(r.path, r.member, r.kind) for r in json_nodes(docs, "doc", []).collect()}
+    top = ".".join("a" * 12)
+    assert {(top, True, "array"), (f"{top}[]", False, "integer"), (f"{top}[].b", True, "string")} <= found
+    assert len(found) == 15
+    assert json_nodes(docs.where("doc is null"), "doc", []).count() == 0

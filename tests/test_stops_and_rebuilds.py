@@ -43,7 +43,7 @@ def test_a_later_delete_of_the_same_date_removes_the_version(spark, scratch):
 def test_a_merge_stopped_before_the_switch_leaves_the_old_state(spark, scratch, monkeypatch):
     rows = lambda n: spark.createDataFrame([("k", n)], "k string, n int")
     table = state.Scd1Table(spark, f"{scratch}/target", ["k"])
-    changes = lambda n: state.as_changes(rows(n), ["k"], F.col("n"), 8, arrival=None)
+    changes = lambda n: state.as_changes(rows(n), F.col("n"), arrival=None)
     table.merge(changes(1))
 
     def stop(*_):
@@ -58,6 +58,22 @@ def test_a_merge_stopped_before_the_switch_leaves_the_old_state(spark, scratch,
     assert [r.n for r in table.read().collect()] == [2]
 
 
+def test_a_grown_target_is_dealt_into_more_buckets(spark, scratch):
+    rows = lambda n: state.as_changes(spark.range(200).select(F.col("id").alias("k"), F.lit(n).alias("n")),
+                                      F.col("n"), arrival=None)
+    latest = state.Scd1Table(spark, f"{scratch}/latest", ["k"])
+    history = state.Scd2Table(spark, f"{scratch}/log", f"{scratch}/history", ["k"], None)
+    for table, count, versions in ((latest, latest.bucket_count, 1), (history, history.history.bucket_count, 2)):
+        table.merge(rows(1))
+        table.fit()
+        assert count() == 8
+        table.fit(bucket_bytes=500)
+        assert count() > 8
+        table.merge(rows(2))
+        assert table.read().count() == 200 * versions
+        assert table.read().where("n = 2").count() == 200
+
+
 def test_misfits_inside_arrays_are_rescued_whole(spark):
     texts = ['{"p":[{"a":1,"new":2}]}', '{"p":[{"a":"x"}]}', '{"p":[{"a":1},null]}', '{"q":{"p":[{"a":1,"b":2}]}}']
     lines = spark.createDataFrame([(f"f{i}", i, t) for i, t in enumerate(texts)], "file_path string, line_no int, value string")
