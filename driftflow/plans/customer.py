@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from driftflow.operators.cdc import START, END, live_rows
+from driftflow.operators.changes import prefix_max_before
 from driftflow.operators.ingest import RESCUE_COLUMNS
 from driftflow.operators.promote import STRUCT_COLUMN
+from driftflow.plans.monitoring import dedup_change_log
 from driftflow.plans.refresh import FeedRun, refresh_feed, resolve_base_schema
 from driftflow.plans.spec import FeedSpec, FeedTables, load_specs
 from driftflow.session import run_folder
@@ -108,6 +110,28 @@ def customer_scd2_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run.silver().select(*run.base_schema.fieldNames(), START, END)
 
 
+def changes_with_profile_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct tbl_1 change with the tbl_2 profile version valid at its time.
+
+    Versions and changes are scanned together in time order, each key split by day, so a
+    key with many changes and many versions is neither one task nor a product of both.
+    """
+    changes = dedup_change_log(spark, sf_dir).where("feed = 'tbl_1'").select(
+        "customer_id", F.col("seq").alias("at"), F.lit(1).alias("kind"), "file_path", "line_no", "operation")
+    address = F.col("personal_info.address")
+    versions = customer_scd2_history(spark, sf_dir).select(
+        "customer_id", F.col(START).alias("at"), F.lit(0).alias("kind"),
+        F.struct(F.col(START).alias("since"), F.col(END).alias("until"), address["city"].alias("city"),
+                 address["country"].alias("country")).alias("version"))
+    events = changes.unionByName(versions, allowMissingColumns=True)
+    found = prefix_max_before(events, ["customer_id"], ["at", "kind", "file_path", "line_no"], "version",
+                              "found", F.date_trunc("day", "at")).where("kind = 1")
+    valid = F.when(F.col("found.until").isNull() | (F.col("at") < F.col("found.until")), F.col("found"))
+    return found.withColumn("valid", valid).select(
+        "file_path", "line_no", "customer_id", "operation", F.col("at").alias("seq"),
+        F.col("valid.since").alias("version_start"), "valid.city", "valid.country")
+
+
 def tbl2_promoted_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze of feed tbl_2: the promoted rescued columns per raw row."""
     run = _refresh(spark, sf_dir, "tbl_2", "tbl2_promoted_columns")
@@ -139,15 +163,20 @@ def feed_counts(run: FeedRun) -> tuple:
     return (run.spec.feed, raw["raw_rows"], raw["corrupt_rows"], n_rejects, silver.count(), live)
 
 
-def refresh_all_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Refresh every configured feed and report its row counts."""
-    base = run_folder(spark, "refresh_all_feeds")
+def refresh_every_feed(spark: SparkSession, sf_dir: str, base: str) -> list[FeedRun]:
+    """Refresh every configured feed from the landed lines of its producers."""
     customer_lines = f"{sf_dir}/customer_feed.parquet"
     payment_lines = f"{sf_dir}/payment_feed.parquet"
     present = {s.feed for s in customer_feeds(spark, sf_dir)}
     feeds = [(s, customer_lines if s.feed in present else payment_lines)
              for _, s in sorted(specs(spark, sf_dir).items())]
-    rows = [feed_counts(run) for run in refresh_all(spark, feeds, base)]
+    return refresh_all(spark, feeds, base)
+
+
+def refresh_all_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh every configured feed and report its row counts."""
+    runs = refresh_every_feed(spark, sf_dir, run_folder(spark, "refresh_all_feeds"))
+    rows = [feed_counts(run) for run in runs]
     return spark.createDataFrame(rows, "feed string, raw_rows bigint, corrupt_rows bigint, "
                                        "rejected_rows bigint, target_rows bigint, live_keys bigint")
 

@@ -3,21 +3,19 @@ inference, raw ingest, blob and native JSON layouts, and the intent tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from driftflow.functions.fixpoint import unwrap_fixpoint
 from driftflow.functions.json import unwrap_members, variant_kind
 from driftflow.operators.cdc import latest_by_key, next_in_key
 from driftflow.operators.ingest import classify_lines
-from driftflow.operators.schema import (
-    merged_schemas, type_text,
-)
+from driftflow.operators.schema import merged_document_schema, merged_schemas, type_text
 from driftflow.operators.blob import blob_schema, expand_blob
 from driftflow.plans.customer import customer_feeds, ingest_raw, specs
-from driftflow.plans.refresh import resolve_base_schema
+from driftflow.plans.refresh import FeedRun, refresh_feed, resolve_base_schema
 from driftflow.plans.schemas import kind_conflicts
-from driftflow.plans.spec import FeedTables
+from driftflow.plans.spec import FeedSpec, FeedTables
 from driftflow.session import run_folder
 from driftflow.sources.landing import spread
 
@@ -84,13 +82,13 @@ def payment_corrupt_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def payment_native_json_infer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write documents as JSON-lines files (replacing earlier output), read them
-    back with inferred types and report the top-level schema."""
+    """Write documents as JSON-lines files (replacing earlier output), infer the
+    types of what the files hold and report the top-level schema. Spark's own inference
+    would lose objects that are always empty and names that differ only by case."""
     path = run_folder(spark, "payment_json")
     payment_documents(spark, sf_dir).select("value").write.mode("overwrite").text(path)
-    inferred = spark.read.json(path).schema
-    from driftflow.operators.schema import normalize_type
-    return field_rows(spark, normalize_type(inferred))
+    inferred = merged_document_schema(spark.read.text(path), "value")
+    return field_rows(spark, inferred if isinstance(inferred, StructType) else StructType([]))
 
 
 def payment_json_append(spark: SparkSession, sf_dir: str,
@@ -221,6 +219,38 @@ def type_conflict_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kind_conflicts(docs)
 
 
+def refresh_payment_folder(spark: SparkSession, spec: FeedSpec, landing: str, base: str) -> FeedRun:
+    """Refresh the payments feed from a folder of JSON-lines files.
+
+    The greatest version of an intent wins, then the latest update, then the greater line. Lines
+    without a string key and an integer version are rejected.
+    """
+    member = lambda name: F.try_variant_get(F.try_parse_json("_line"), f"$.{name}", "variant")
+    known = ((variant_kind(member("payment_intent_id")) == "string")
+             & (variant_kind(member("version")) == "integer"))
+    updated = F.when(variant_kind(member("updated")) == "integer",
+                     F.try_variant_get(member("updated"), "$", "bigint"))
+    order = F.struct(F.try_variant_get(member("version"), "$", "bigint").alias("version"),
+                     updated.alias("updated"), F.col("_line").alias("line"))
+    return refresh_feed(spark, spec, landing, base, json_folder=True, sequence=F.when(known, order))
+
+
+def latest_payments(run: FeedRun) -> DataFrame:
+    """Latest state of each payment intent, with two fields that producers added later."""
+    silver = run.silver()
+
+    def later(column: str, path: str) -> Column:
+        if column not in silver.columns:
+            return F.lit(None).cast("string")
+        whole = F.to_json(F.struct(column))
+        return F.get_json_object(whole, f"$.{column}.{path}")
+
+    return silver.select("payment_intent_id", F.col("version").cast("bigint"), "status",
+                         F.col("updated").cast("bigint"), F.col("total_amount").cast("bigint"),
+                         later("new_attribute1_string_json", "referrerData.type").alias("referrer_type"),
+                         later("new_attribute2_true_json", "k1.x1").alias("x1"))
+
+
 # DuckDB statements of what the jobs above return (views named after tables).
 _INTENT_LINES_SQL = """
 WITH docs AS (

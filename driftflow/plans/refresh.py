@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from driftflow import fs
@@ -31,7 +31,7 @@ from driftflow.operators.schema import (
     SENTINEL, ddl_columns, leaf_paths, merged_document_schema, schema_from_text,
 )
 from driftflow.plans.spec import FeedSpec, FeedTables, base_struct
-from driftflow.sources.landing import read_landed_lines, stream_landed_lines
+from driftflow.sources.landing import json_folder_lines, read_landed_lines, stream_landed_lines
 from driftflow.streaming.schema_stream import running_schema_stream
 from driftflow.streaming.stages import (
     corrupt_rows, raw_stream, run_available, run_for_each_batch, stream_table,
@@ -40,7 +40,7 @@ from driftflow.streaming.state import (
     HIDDEN, Scd1Table, Scd2Table, as_changes, buckets_for, read_target,
 )
 
-LINE_META = ["file_path", "line_no", "feed", "landed_at"]
+LINE_META = ["file_path", "line_no", "feed", "landed_at", "_line"]
 RAW_EXTRA = ["_rescued_data", "parsed_rescue", "_corrupt_record"]
 DEFAULT_CAP = 500
 DEFAULT_BUCKETS = None
@@ -103,7 +103,7 @@ def infer_base_schema(spark: SparkSession, lines: DataFrame) -> StructType:
 
 
 def resolve_base_schema(spark: SparkSession, spec: FeedSpec, tables: FeedTables,
-                        lines_path: str) -> StructType:
+                        lines_path: str, json_folder: bool = False) -> StructType:
     """The declared base schema, else the one stored by the first run, else
     inferred now from the earliest landing day and stored for later runs."""
     if spec.base_schema:
@@ -111,8 +111,9 @@ def resolve_base_schema(spark: SparkSession, spec: FeedSpec, tables: FeedTables,
     stored = fs.read_text(spark, tables.base_schema)
     if stored:
         return base_struct(stored)
-    schema = infer_base_schema(spark, read_landed_lines(spark, lines_path, spec.source_path,
-                                                        spec.feed))
+    lines = (json_folder_lines(spark, lines_path, spec.feed) if json_folder
+             else read_landed_lines(spark, lines_path, spec.source_path, spec.feed))
+    schema = infer_base_schema(spark, lines)
     fs.write_text(spark, tables.base_schema, ddl_columns(schema))
     return schema
 
@@ -179,9 +180,14 @@ def _read_pointer(spark: SparkSession, path: str) -> tuple[int, str | None]:
 def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str,
                  prior: DataFrame | None = None, prior_history: DataFrame | None = None,
                  cap: int = DEFAULT_CAP, buckets: int | None = DEFAULT_BUCKETS,
-                 max_files_per_trigger: int | None = None) -> FeedRun:
+                 max_files_per_trigger: int | None = None, json_folder: bool = False,
+                 sequence: Column | None = None) -> FeedRun:
     """Run raw, schema, bronze and silver for one feed.
 
+    ``lines_path`` is a landed-lines table or, with ``json_folder``, a folder of
+    JSON-lines files. ``sequence`` replaces the configured order of changes; rows
+    where it is NULL are rejected.
+
     ``prior`` is an SCD1 target left by an earlier system (its rows count as
     changes older than every landed line); ``prior_history`` likewise for SCD2.
     ``buckets`` is the number of hash buckets that the keyed target starts with; by
@@ -189,10 +195,13 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str
     that outgrows its buckets is dealt into more.
     """
     tables = FeedTables(base, spec)
-    schema = resolve_base_schema(spark, spec, tables, lines_path)
+    schema = resolve_base_schema(spark, spec, tables, lines_path, json_folder)
 
-    lines = stream_landed_lines(spark, lines_path, spec.source_path, spec.feed,
-                                max_files_per_trigger)
+    if json_folder:
+        lines = json_folder_lines(spark, lines_path, spec.feed, True, max_files_per_trigger)
+    else:
+        lines = stream_landed_lines(spark, lines_path, spec.source_path, spec.feed,
+                                    max_files_per_trigger)
     run_available(raw_stream(lines, schema), tables.raw, tables.checkpoint("raw"))
     raw_schema = spark.read.parquet(tables.raw).schema
     run_available(corrupt_rows(stream_table(spark, tables.raw, raw_schema)),
@@ -220,7 +229,7 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str
     bronze = promote_rescued(stream_table(spark, tables.raw, raw_schema, max_files_per_trigger),
                              rescue, raw_columns=raw_schema.fieldNames())
     run_available(bronze, tables.bronze(version), tables.checkpoint("bronze", version))
-    _run_silver(run, prior, prior_history, buckets, max_files_per_trigger)
+    _run_silver(run, prior, prior_history, buckets, max_files_per_trigger, sequence)
     fs.write_text(spark, tables.bronze_pointer, f"{version}\n{rescue}")
     return run
 
@@ -239,7 +248,8 @@ def _kept(spark: SparkSession, prior: DataFrame | None, path: str) -> DataFrame
 
 
 def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame | None,
-                buckets: int | None, max_files_per_trigger: int | None) -> None:
+                buckets: int | None, max_files_per_trigger: int | None,
+                sequence: Column | None = None) -> None:
     spark, spec, tables, version = run.spark, run.spec, run.tables, run.bronze_version
     buckets = buckets or buckets_for(
         spark, [tables.raw, *_input_paths(prior), *_input_paths(prior_history)])
@@ -261,17 +271,18 @@ def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame
     source = stream_table(spark, tables.bronze(version), bronze_schema(run),
                           max_files_per_trigger)
     merge_stream(source, spec, table, f"{tables.rejects}/v{version}",
-                 tables.checkpoint("silver", version))
+                 tables.checkpoint("silver", version), sequence)
 
 
 def merge_stream(source: DataFrame, spec: FeedSpec, table: Scd1Table | Scd2Table, rejects_path: str,
-                 checkpoint: str) -> int:
+                 checkpoint: str, sequence: Column | None = None) -> int:
     """Merge a stream of parsed change rows into a keyed target, micro-batch by
     micro-batch. Corrupt rows are skipped (they have their own side table);
     rows without key or parseable sequence go to ``rejects_path``, partitioned
     by batch id so a replayed batch overwrites its own rejects."""
     keys = list(spec.keys)
     meta = LINE_META + RAW_EXTRA + [STRUCT_COLUMN]
+    order = spec.sequence(F.col(spec.sequence_by)) if sequence is None else sequence
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("_corrupt_record").isNull()) \
@@ -280,7 +291,7 @@ def merge_stream(source: DataFrame, spec: FeedSpec, table: Scd1Table | Scd2Table
         for k in keys:
             key_ok = key_ok & F.col(k).isNotNull()
         staged = rows.withColumn("_ok_key", key_ok) \
-            .withColumn("_seq_value", spec.sequence(F.col(spec.sequence_by))).persist()
+            .withColumn("_seq_value", order).persist()
         try:
             rejected = staged.where(~F.col("_ok_key") | F.col("_seq_value").isNull()).select(
                 *[c for c in LINE_META if c in rows.columns],

@@ -127,6 +127,22 @@ def next_change_batch(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED
     return batch
 
 
+def generate_land_refresh_loop(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED,
+                               as_of: datetime = DEFAULT_AS_OF, rounds: int = 2) -> DataFrame:
+    """Silver after ``rounds`` of making a change batch from it, landing the batch as JSON
+    files and refreshing from their folder."""
+    from driftflow.plans.customer import specs
+    from driftflow.plans.refresh import refresh_feed
+    spec = specs(spark, sf_dir)["tbl_1"]
+    base = run_folder(spark, "generator_loop")
+    landing = f"{base}/{spec.source_path.strip('/')}"
+    prior = silver = state_table(spark, sf_dir)
+    for number in range(rounds):
+        append_batch(next_batch(spark, silver, f"{seed}-{number}", as_of), landing)
+        silver = refresh_feed(spark, spec, landing, base, prior=prior, json_folder=True).silver()
+    return silver.select(*STATE_COLUMNS)
+
+
 def synth_optional_profile_columns(spark: SparkSession, sf_dir: str,
                                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Invented optional profile columns for every silver row."""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from driftflow import fs
-from driftflow.operators.cdc import START, END
+from driftflow.operators.cdc import START, END, latest_by_key
 from driftflow.operators.ingest import parse_with_rescue
 from driftflow.plans.customer import customer_feeds, ingest_raw, specs
 from driftflow.plans.refresh import DEFAULT_BUCKETS, history_as_changes, merge_stream
@@ -53,6 +54,37 @@ def silver_scd1_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
                          run_folder(spark, "scd1_stream"), prior)
 
 
+def leaf_columns(schema: StructType, prefix: str = "") -> list[str]:
+    """Paths of all fields that are not structs."""
+    return [path for f in schema.fields for path in (
+        leaf_columns(f.dataType, f"{prefix}{f.name}.") if isinstance(f.dataType, StructType)
+        else [f"{prefix}{f.name}"])]
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows of ``after`` that are new or differ from ``before``, both with one row per ``key``:
+    the key, both rows (``old``, ``new``) and the sorted paths of differing fields (NULL if new)."""
+    paths = [p for p in leaf_columns(after.schema) if p != key]
+    old = before.select(key, F.struct(*before.columns).alias("old"))
+    both = after.select(key, F.struct(*after.columns).alias("new")).join(old, key, "left")
+    differing = F.array_sort(F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{p}").eqNullSafe(F.col(f"new.{p}")), F.lit(p)) for p in paths])))
+    return (both.withColumn("changed_fields", F.when(F.col("old").isNotNull(), differing))
+            .where("old is null or size(changed_fields) > 0"))
+
+
+def customer_refresh_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What one refresh of tbl_1 changed in silver, so that later tables need not reread it."""
+    spec = specs(spark, sf_dir)["tbl_1"]
+    before = spark.read.parquet(f"{sf_dir}/customer_state.parquet").select(*STATE_COLUMNS)
+    before = latest_by_key(before, ["customer_id"], [spec.sequence(F.col(spec.sequence_by))])
+    changed = changed_rows(before, silver_scd1_stream_upsert(spark, sf_dir), "customer_id")
+    return changed.select(
+        "customer_id", F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        "new.operation", "new.operation_date", F.col("old.operation_date").alias("previous_operation_date"),
+        "changed_fields")
+
+
 def history_stream(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str,
                    prior_history: DataFrame | None, delete_when: str | None,
                    buckets: int | None = DEFAULT_BUCKETS,

@@ -7,7 +7,7 @@ those whose ``file_path`` starts with its source path.
 The table can be read in batch or as a stream; new files added to its folder
 are picked up by the stream on the next trigger.
 
-:func:`read_json_lines_dir` produces the same shape straight from a folder of
+:func:`json_folder_lines` produces the same shape straight from a folder of
 JSON-lines files, for producers that land raw files.
 """
 
@@ -82,19 +82,19 @@ def land_lines(lines: DataFrame, landing: str) -> None:
     lines.write.mode("append").parquet(landing)
 
 
-def read_json_lines_dir(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Landed-lines rows from a folder of JSON-lines files.
+def json_folder_lines(spark: SparkSession, path: str, feed: str | None = None, stream: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed-lines rows of a folder of JSON-lines files, each line also kept as ``_line``.
 
-    Each file is read whole (landing files are producer batches of bounded
-    size) and split into numbered lines; ``landed_at`` is the file's
-    modification time.
+    Large files are split over many tasks, so lines have no numbers: ``line_no`` is a hash
+    of the line, which settles ties the same way however lines are spread over files.
+    ``landed_at`` is the file's modification time.
     """
     reader = spark.readStream if stream else spark.read
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.hash("value").alias("line_no"),
+        F.lit(feed).cast("string").alias("feed"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value"),
-    )
-    lines = files.select("file_path", "landed_at", F.posexplode(
-        F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n")).alias("line_no", "value"))
-    return lines.select("file_path", F.col("line_no").cast("int"), "landed_at", "value")
+        F.col("value").alias("_line"), "value")

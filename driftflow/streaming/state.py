@@ -224,3 +224,9 @@ class Scd2Table:
 def read_target(spark: SparkSession, path: str) -> DataFrame:
     """Current rows of the keyed target at ``path``."""
     return _BucketedTable(spark, path, []).read()
+
+
+def current_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """Rows of the keyed target at ``path``, and ``folder/bucket`` of each bucket that has rows."""
+    table = _BucketedTable(spark, path, [])
+    return table.read(), [f"{folder}/{bucket}" for bucket, folder in sorted(table._buckets()[0].items())]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftflow.operators.ingest import parse_with_rescue
 from driftflow.plans.spec import base_struct
-from driftflow.sources.landing import read_json_lines_dir, read_landed_lines
+from driftflow.sources.landing import json_folder_lines, read_landed_lines
 
 
 def test_json_lines_folder_becomes_landed_lines(spark, scratch):
@@ -16,9 +16,9 @@ def test_json_lines_folder_becomes_landed_lines(spark, scratch):
         out.write(json.dumps({"k": "S1", "n": 1}) + "\n" + "{broken\n")
     with open(os.path.join(folder, "b.json"), "w") as out:
         out.write(json.dumps({"k": "S2", "extra": "x"}) + "\n")
-    lines = read_json_lines_dir(spark, folder)
-    rows = sorted((os.path.basename(r.file_path), r.line_no, r.value) for r in lines.collect())
-    assert [(f, n) for f, n, _ in rows] == [("a.json", 0), ("a.json", 1), ("b.json", 0)]
+    lines = json_folder_lines(spark, folder)
+    rows = sorted((os.path.basename(r.file_path), r.value) for r in lines.collect())
+    assert rows == [("a.json", '{"k": "S1", "n": 1}'), ("a.json", "{broken"), ("b.json", '{"k": "S2", "extra": "x"}')]
     raw = parse_with_rescue(lines, base_struct("k STRING, n BIGINT")).collect()
     assert sum(r._corrupt_record is not None for r in raw) == 1
     assert {r.k: r._rescued_data for r in raw if r.k} == {"S1": None, "S2": '{"extra":"x"}'}
