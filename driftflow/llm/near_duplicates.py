@@ -24,8 +24,11 @@ from driftflow.llm.common import join_skewed, normalise, slices, stored, table
 SHINGLE = 5
 BANDS, ROWS = 20, 6
 COORDINATES = BANDS * ROWS
-#: Documents of a bucket that all others in it are compared with; smaller buckets are compared in full.
-CENTRAL = 8
+#: Documents of a bucket that all others in it are compared with first. Each further pass takes GROWTH
+#: times as many of those still apart, so that few passes compare the whole bucket.
+CENTRAL, GROWTH = 8, 16
+#: Central documents that travel in one row.
+SLOT = 64
 
 
 def _mix(x: np.ndarray, seed: int) -> np.ndarray:
@@ -152,6 +155,46 @@ def components(links: DataFrame) -> DataFrame:
         links = after
 
 
+def _complete(rows: DataFrame, signed: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """``roots`` after every two documents of a bucket were compared, unless they are connected anyway.
+
+    ``rows`` are the ``bucket, doc, n`` of all buckets. A pass compares a bucket's most central documents,
+    those that share the most buckets, with all others there that they are not connected to. They then
+    leave the bucket, and it is done once the rest of it is connected. Most of a group of copies
+    connects in the first pass, which spares its pairs the comparison.
+    """
+    weight = rows.groupBy("doc").agg(F.sum("n").alias("weight"))
+    left = (rows.where("n > 3").select("bucket", "doc").join(weight, "doc")
+            .join(signed.select("doc", (F.length("units") / 4).alias("size")), "doc"))
+    wanted = CENTRAL
+    while True:
+        parts = stored(left.join(roots, "doc", "left").select(
+            "bucket", "doc", "weight", "size", F.coalesce("root", "doc").alias("root")), "parts")
+        mixed = (parts.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
+                 .where("x < y").select("bucket", "n"))
+        parts = stored(join_skewed(parts, mixed, "bucket", "n", "doc").where("n is not null"), "parts")
+        if parts.isEmpty():
+            return roots
+        order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc")
+        central = stored(parts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= wanted), "central")
+        slot = lambda number: F.xxhash64("bucket", number.cast("long")).alias("slot")
+        others = (central.groupBy(slot(F.floor((F.col("nth") - 1) / SLOT)))
+                  .agg(F.collect_list(F.struct("doc", "root", "size")).alias("central"), F.max("n").alias("most")))
+        last = F.floor((F.least("n", F.lit(wanted)) - 1) / SLOT)
+        met = join_skewed(parts.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+                          .select("doc", "root", "size", slot(F.col("number"))), others, "slot", "most", "doc")
+        # No two texts are more similar than the shorter is long in proportion to the longer.
+        apart = F.filter("central", lambda c: (c["root"] != F.col("root")) & (
+            F.least(c["size"], "size") >= least * F.greatest(c["size"], "size")))
+        more = (met.select(F.col("doc").alias("a"), F.explode(apart["doc"]).alias("b"))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = stored(_verified(more, signed, least), "links")
+        if not links.isEmpty():
+            roots = components(links.unionByName(roots.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
+        left = parts.join(central, ["bucket", "doc"], "left_anti").select("bucket", "doc", "weight", "size")
+        wanted *= GROWTH
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            least: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` of every document; a class is named by its smallest document id.
@@ -174,20 +217,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     links = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                       signed, least)
     roots = components(links)
-    # A bucket of more than three documents may hide links between the parts found so far. Its other
-    # documents are compared with its most central ones: those that share the most buckets.
-    weight = rows.groupBy("doc").agg(F.sum("n").alias("weight"))
-    parts = stored(rows.where("n > 3").select("bucket", "doc").join(weight, "doc").join(roots, "doc", "left")
-                   .select("bucket", "doc", "weight", F.coalesce("root", "doc").alias("root")), "parts")
-    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc")
-    central = (parts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= CENTRAL)
-               .groupBy("bucket").agg(F.collect_list(F.struct("doc", "root")).alias("central"), F.count("*").alias("n")))
-    more = (join_skewed(parts, central, "bucket", "n", "doc")
-            .select(F.col("doc").alias("a"), "root", F.explode("central").alias("other"))
-            .where("root != other.root")
-            .select(F.least("a", "other.doc").alias("a"), F.greatest("a", "other.doc").alias("b")).distinct())
-    joined = components(_verified(more, signed, least).unionByName(
-        roots.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
+    joined = _complete(rows, signed, roots, least)
     # Back from the documents that stood for equal ones to all.
     equal = signed.groupBy("same").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
     named = equal.join(joined, F.col("first") == F.col("doc"), "left").select(

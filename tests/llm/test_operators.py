@@ -102,6 +102,20 @@ def test_classes_equal_exact_similarity(spark):
     assert found == want
 
 
+def test_copies_meet_in_a_bucket_of_many_other_texts(spark, monkeypatch):
+    sign = near_duplicates._sign
+
+    def one_bucket(batches):
+        for part in sign(batches):
+            yield part.assign(bands=[[1]] * len(part))
+
+    monkeypatch.setattr(near_duplicates, "_sign", one_bucket)
+    texts = [sentence(i) for i in range(200)]
+    texts[21], texts[150] = texts[20] + " more", texts[140] + " more"
+    found = near_duplicates.near_duplicate_classes(frame(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found if r["doc_id"] != r["class_id"]} == {21: 20, 150: 140}
+
+
 def test_no_documents_no_classes(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, [])).count() == 0
 
