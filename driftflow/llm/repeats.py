@@ -1,10 +1,14 @@
-"""Substring dedup by hashing lines.
+"""Substring dedup by hashing lines and stretches of words.
 
-Lines are cut after sentences, so that a passage pasted into the middle of a
-line is still made of whole units. Units are normalised and hashed; of each
-digest, the occurrence in the document with the smallest id stays. Later
-occurrences go when they follow each other over enough words to be a copied
-passage; a short phrase that many texts happen to share is left alone.
+Lines are cut after sentences. Units are normalised and hashed; of each digest, the
+occurrence in the document with the smallest id stays. Later occurrences go when they
+follow each other over enough words to be a copied passage; a short phrase that many
+texts happen to share is left alone.
+
+A passage pasted into running text need not hold whole units. Therefore every stretch of
+as many words as a passage needs is hashed too, wherever it begins. To spare most
+texts that, short anchors are compared first: they are chosen by the words around them
+alone, at least one in every such stretch, so a stretch without a repeated anchor is not repeated.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftflow.llm.common import join_skewed, slices, table
+from driftflow.llm.common import join_skewed, slices, stored, table
 
 
 def units_of(text: str, least: int = 4) -> list[tuple[int, int, int, int]]:
@@ -46,6 +50,43 @@ def units_of(text: str, least: int = 4) -> list[tuple[int, int, int, int]]:
     return out
 
 
+#: Words of an anchor.
+ANCHOR = 8
+
+
+def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, place in its text, words from there to the text's end) of every word of all texts."""
+    words = [text.lower().split() for text in texts]
+    counts = np.array([len(own) for own in words], dtype=np.int64)
+    codes, names = pd.factorize(np.array([w for own in words for w in own], dtype=object))
+    hashes = np.array([xxhash.xxh64_intdigest(name) for name in names], dtype=np.uint64)[codes]
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return hashes, place, np.repeat(counts, counts) - place
+
+
+def _stretches(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on; those that pass a text's end mean nothing."""
+    padded = np.concatenate([hashes, np.zeros(size, dtype=np.uint64)])
+    out = np.zeros(len(hashes), dtype=np.uint64)
+    for i in range(size):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + padded[i:i + len(hashes)]
+    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return out ^ (out >> np.uint64(29))
+
+
+def anchors(texts: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, place, digest) of the anchors: in every ``least`` words, the one with the smallest hash."""
+    hashes, place, left = _word_hashes(texts)
+    size = min(ANCHOR, least)
+    digest = _stretches(hashes, size)
+    best, at = digest.copy(), np.arange(len(digest))
+    for i in range(1, least - size + 1):
+        smaller = np.flatnonzero(digest[i:] < best[:len(best) - i])
+        best[smaller], at[smaller] = digest[smaller + i], smaller + i
+    at = np.unique(at[left >= least])
+    return (np.cumsum(place == 0) - 1)[at], place[at], digest[at].view(np.int64)
+
+
 def _unit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for low, high in slices(batch["text"]):
@@ -56,30 +97,79 @@ def _unit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({
                 "doc": np.repeat(part["doc"].to_numpy(), counts),
                 "place": np.concatenate([np.arange(n) for n in counts]).astype(np.int32),
-                "digest": flat[:, 0], "start": flat[:, 1], "end": flat[:, 2], "words": flat[:, 3]})
+                "digest": flat[:, 0], "start": flat[:, 1], "end": flat[:, 2], "words": flat[:, 3],
+                "word": np.concatenate([np.cumsum([0] + [u[3] for u in own])[:-1] for own in units])})
+
+
+def _repeated_stretches(whole: DataFrame, kind: str, least: int) -> DataFrame:
+    """``doc, word, start, end, first`` of every ``least`` words that occur earlier, overlapping ones included."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for low, high in slices(batch["text"]):
+                part = batch.iloc[low:high]
+                part = part[[not text.isspace() for text in part["text"]]]
+                if len(part):
+                    row, place, digest = anchors(part["text"].tolist(), least)
+                    yield pd.DataFrame({"doc": part["doc"].to_numpy()[row], "place": place, "digest": digest})
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reach = np.arange(min(ANCHOR, least) - least, 1)
+        for batch in batches:
+            for low, high in slices(batch["text"]):
+                for doc, text, places in batch.iloc[low:high][["doc", "text", "places"]].itertuples(index=False):
+                    spans = np.array([word.span() for word in re.finditer(r"\S+", text)])
+                    begin = np.unique(np.asarray(places)[:, None] + reach)
+                    begin = begin[(begin >= 0) & (begin <= len(spans) - least)]
+                    digest = _stretches(_word_hashes([text])[0], least)[begin].view(np.int64)
+                    yield pd.DataFrame({"doc": doc, "word": begin, "digest": digest,
+                                        "start": spans[begin, 0], "end": spans[begin + least - 1, 1]})
+
+    found = stored(whole.mapInPandas(find, f"doc {kind}, place int, digest long"), "anchors")
+    often = found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
+    places = (join_skewed(found, often, "digest", "n", "doc").where("n is not null")
+              .groupBy("doc").agg(F.collect_list("place").alias("places")))
+    rows = stored(whole.join(places, "doc").mapInPandas(
+        spell, f"doc {kind}, word int, digest long, start int, end int"), "stretches")
+    first = (rows.groupBy("digest").agg(F.min(F.struct("doc", "word")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
+    # Within one text, a stretch that overlaps its first occurrence does not repeat it.
+    return (join_skewed(rows, first, "digest", "n", "doc")
+            .where(f"first is not null and (doc > first.doc or word >= first.word + {least})"))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       least: int = 20) -> DataFrame:
     """Passages to remove: ``doc_id, start, end, words, kept_in``, one row per passage.
 
-    A passage is a run of consecutive units of ``least`` words or more in all, each of which
-    occurs earlier: in a document with a smaller id, or further up in the same one. ``kept_in`` is
-    the document that keeps the first of them. Offsets count characters of the original
-    text, ``end`` is exclusive. Null and empty texts have no passages.
+    A passage is a run of ``least`` words or more that occurs earlier: in a document with a smaller
+    id, or further up in the same one. So is a run of consecutive units of as many words in all, each
+    of which occurs earlier. Passages that touch are one. ``kept_in`` is the document that keeps
+    the first part. Offsets count characters of the original text, ``end`` is exclusive. Null
+    and empty texts have no passages.
     """
     whole = docs.where(F.col(text) != "").select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     kind = docs.schema[doc_id].dataType.simpleString()
-    rows = whole.mapInPandas(_unit_rows, f"doc {kind}, place int, digest long, start int, end int, words int")
+    rows = whole.mapInPandas(_unit_rows, f"doc {kind}, place int, digest long, start int, end int, words int, word int")
     first = (rows.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
              .where("n > 1"))
     later = (join_skewed(rows, first, "digest", "n", "doc")
              .where("first is not null and (doc > first.doc or start > first.start)"))
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place"))
-    return (later.select("*", run.alias("run")).groupBy("doc", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min(F.struct("place", "first.doc"))["doc"].alias("kept_in"))
-            .where(F.col("words") >= least)
+    units = (later.select("*", run.alias("run")).groupBy("doc", "run")
+             .agg(F.min("word").alias("word"), F.sum("words").alias("words"), F.min("start").alias("start"),
+                  F.max("end").alias("end"), F.min(F.struct("place", "first.doc"))["doc"].alias("kept_in"))
+             .where(F.col("words") >= least).select("doc", "word", (F.col("word") + F.col("words")).alias("until"),
+                                                    "start", "end", "kept_in"))
+    stretches = _repeated_stretches(whole, kind, least).select(
+        "doc", "word", (F.col("word") + least).cast("long").alias("until"), "start", "end",
+        F.col("first.doc").alias("kept_in"))
+    order = Window.partitionBy("doc").orderBy("word", "until", "kept_in")
+    before = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("word") <= F.col("before"), 0).otherwise(1)
+    return (units.unionByName(stretches).withColumn("before", before).withColumn("run", F.sum(opens).over(order))
+            .groupBy("doc", "run")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max("until") - F.min("word")).alias("words"), F.min(F.struct("word", "kept_in"))["kept_in"].alias("kept_in"))
             .select(F.col("doc").alias(doc_id), "start", "end", "words", "kept_in"))
 
 

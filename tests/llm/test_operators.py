@@ -134,6 +134,15 @@ def test_a_passage_inside_a_line_goes_from_the_later_text(spark):
     assert all(clean[i] == texts[i] for i in (0, 2, 3, 4))
 
 
+def test_words_pasted_into_a_sentence_go_exactly(spark):
+    long, short = sentence(50, 60), sentence(51, 20)
+    texts = [f"{sentence(4, 9)} {long} {sentence(5, 9)}. {short} {sentence(6, 5)}", f"{sentence(7, 7)} {long.upper()} {sentence(8, 3)}",
+             f"{sentence(9, 30)}\n{short} {sentence(10, 4)}", " ".join(short.split()[:19]), " \n "]
+    found = repeats.repeated_passages(frame(spark, list(enumerate(texts)))).collect()
+    assert {(r["doc_id"], texts[r["doc_id"]][r["start"]:r["end"]], r["words"], r["kept_in"]) for r in found} == {
+        (1, long.upper(), 60, 0), (2, short, 20, 0)}
+
+
 # --- secrets ------------------------------------------------------------------------------------
 
 def test_fixed_patterns_follow_the_rules_and_random_strings_are_added(spark):
