@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding as a weighted finite-state transducer.
 
-The transducer is the composition of the model's normaliser, its pieces with a
-cost each, and the fallback from a character to its UTF-8 bytes. A text's token
+The sentencepiece library normalises texts by the model's rules first. The transducer
+is the composition of the model's pieces with a cost each, and the fallback
+from a character to its UTF-8 bytes. A text's token
 ids are the output of the cheapest path through it (tropical semiring: costs
 add along a path, and the smallest sum wins). No piece spans two words, so the
 paths of distinct words are found once and joined.
