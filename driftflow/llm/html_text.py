@@ -2,9 +2,11 @@
 
 A page is a sequence of text blocks, each with the path of tags from the root
 to it. Blocks of one path are laid out alike, so text length and punctuation
-are summed per path: article paragraphs gather long, punctuated text, while
-menus and captions do not. The two ratios are smoothed over neighbouring
-blocks, multiplied, and compared with a threshold relative to the page's best.
+are averaged per path: article paragraphs hold long, punctuated text, while
+menus and captions do not. The paths with the best ratios show which element
+holds the article, and all of its blocks are kept, be they lists, tables, code or
+links. Outside it, the ratios are smoothed over neighbouring blocks, multiplied, and
+compared with a threshold relative to the page's best, which keeps a headline next to the text.
 """
 
 from __future__ import annotations
@@ -45,25 +47,29 @@ SPACE = re.compile(r"\s+")
 
 
 class _Blocks(HTMLParser):
-    """Text blocks of a page in order: (path, text, characters inside links)."""
+    """Text blocks of a page in order: (path, text, characters inside links, elements around it)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []
+        self.numbers: list[int] = []
+        self.elements = 0
         self.skipped = self.links = self.linked = 0
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, str, int]] = []
+        self.blocks: list[tuple[str, str, int, list[tuple[int, str]]]] = []
 
     def flush(self) -> None:
         if self.parts:
             text = SPACE.sub(" ", "".join(self.parts)).strip()
             if text:
                 path = "/".join(t for t, _ in self.open if t not in INLINE)
-                self.blocks.append((path, text, self.linked))
+                around = [(n, t) for n, (t, _) in zip(self.numbers, self.open) if t not in INLINE]
+                self.blocks.append((path, text, self.linked, around))
             self.parts, self.linked = [], 0
 
     def pop(self) -> None:
         tag, skipped = self.open.pop()
+        self.numbers.pop()
         self.skipped -= skipped
         self.links -= tag == "a"
 
@@ -88,6 +94,8 @@ class _Blocks(HTMLParser):
         skip = tag in SKIP or tag == "header" and not inside or tag != "body" and tag != "html" and bool(
             marks and FURNITURE.search(marks))
         self.open.append((tag, skip))
+        self.elements += 1
+        self.numbers.append(self.elements)
         self.skipped += skip
         self.links += tag == "a"
 
@@ -112,24 +120,46 @@ class _Blocks(HTMLParser):
             self.linked += len(data) * bool(self.links)
 
 
-def main_blocks(html: str, threshold: float = 0.02, reach: int = 2) -> list[str]:
+def _article(around: list[list[tuple[int, str]]]) -> tuple[int, str] | None:
+    """Number and tag of the innermost element around all given blocks, or of the article or main element it is in."""
+    shared = [same[0] for same in zip(*around) if len(set(same)) == 1]
+    for wanted in ("article", "main"):
+        for number, tag in shared:
+            if tag == wanted:
+                return number, tag
+    return shared[-1] if shared else None
+
+
+def main_blocks(html: str, threshold: float = 0.02, reach: int = 2, core: float = 0.1) -> list[str]:
     """Content blocks of one page, in page order.
 
-    ``reach``: neighbours on each side that a block is smoothed with; ``threshold``: share
-    of the page's best fused ratio that a block needs. Blocks made of links only never count.
+    ``core``: share of the best path's ratio that marks article text; the element around all
+    such text is kept whole. ``reach``: neighbours on each side that a block outside it is smoothed
+    with; ``threshold``: share of the page's best fused ratio that it needs. Outside, blocks made of
+    links only never count, nor where the text has no element of its own but the page's body, as
+    menus cannot be told apart there.
     """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    length: dict[str, int] = defaultdict(int)
-    marks: dict[str, int] = defaultdict(int)
-    for path, text, linked in blocks:
+    number: dict[str, int] = defaultdict(int)
+    length: dict[str, float] = defaultdict(float)
+    marks: dict[str, float] = defaultdict(float)
+    for path, text, linked, _ in blocks:
+        number[path] += 1
         length[path] += max(0, len(text) - linked)
         marks[path] += 1 + len(PUNCTUATION.findall(text))
-
-    def smooth(by: dict[str, int]) -> list[float]:
+    for path, n in number.items():
+        length[path] /= n
+        marks[path] /= n
+    best = max((length[path] * marks[path] for path in number), default=0)
+    if not best:
+        return []
+    article = _article([around for path, _, _, around in blocks if length[path] * marks[path] >= core * best])
+
+    def smooth(by: dict[str, float]) -> list[float]:
         out = []
         for i in range(len(blocks)):
             near = range(max(0, i - reach), min(len(blocks), i + reach + 1))
@@ -138,8 +168,10 @@ def main_blocks(html: str, threshold: float = 0.02, reach: int = 2) -> list[str]
         return out
 
     fused = [a * b for a, b in zip(smooth(length), smooth(marks))]
-    least = threshold * max(fused, default=0)
-    return [text for (_, text, linked), score in zip(blocks, fused) if score >= least and linked < len(text)]
+    least = threshold * max(fused)
+    return [text for (_, text, linked, around), score in zip(blocks, fused)
+            if article in around and (linked < len(text) or article[1] not in ("html", "body"))
+            or score >= least and linked < len(text)]
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -177,6 +177,15 @@ def test_main_text_leaves_furniture_out(spark):
     assert found[2] == "" and found[3] == "" and found[4] == "plain text, no tags"
 
 
+@pytest.mark.parametrize("paragraphs", [1, 10, 40])
+def test_lists_and_links_of_an_article_stay_however_long_it_is(paragraphs):
+    items = [sentence(i, 9) for i in range(12)]
+    text = [f"{sentence(i, 30)}, {sentence(i + 99, 30)}." for i in range(paragraphs)]
+    page = ("<body><nav>Home</nav><article>" + "".join(f"<p>{t}</p>" for t in text) + "<ul>"
+            + "".join(f"<li>{t}</li>" for t in items) + "</ul><p><a href='x'>Source of it</a></p></article></body>")
+    assert html_text.main_blocks(page) == [*text, *items, "Source of it"]
+
+
 # --- neighbours ---------------------------------------------------------------------------------
 
 def test_neighbours_reach_the_recall_of_brute_force(spark):
