@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file so that readers see the old text or the new one, never a part."""
     fs, _ = _fs_path(spark, path)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from driftflow.operators.compute import with_computed
 from driftflow.functions.json import (
-    ENTRY_TYPE, json_document, line_kind, object_members, unwrap_members,
+    ENTRY_TYPE, from_json_as_sent, json_document, line_kind, mark_numbers, numbers_differ, object_members,
+    unmark_numbers, unwrap_members,
 )
 
 RESCUE_COLUMNS = ["_rescued_data", "parsed_rescue", "_corrupt_record"]
@@ -59,14 +60,8 @@ def rescue_entries(members: Column, typed: Column, schema: StructType,
             inner, rescued = nested[field.name]
             value = F.when(inner.isNull(), raw).otherwise(F.to_variant_object(rescued))
             keep = present & (inner.isNull() | (F.size(rescued) > 0))
-        elif isinstance(dtype, ArrayType):
-            elements = F.try_variant_get(raw, "$", "array<variant>")
-            sent_nulls = F.size(F.filter(elements, lambda e: F.is_variant_null(e)))
-            typed_nulls = F.size(F.filter(taken, lambda e: e.isNull()))
-            keep = present & (taken.isNull() | (sent_nulls != typed_nulls))
-            if isinstance(dtype.elementType, (ArrayType, StructType)):
-                keep = keep | _misfit(raw, dtype)
-            value = raw
+        elif isinstance(dtype, (ArrayType, MapType)):
+            keep, value = lost(raw, taken, dtype), raw
         else:
             keep = present & taken.isNull()
             value = raw
@@ -77,21 +72,34 @@ def rescue_entries(members: Column, typed: Column, schema: StructType,
     return F.concat(unknown.cast(ENTRY_TYPE), kept.cast(ENTRY_TYPE))
 
 
-def _misfit(value: Column, dtype: DataType) -> Column:
-    """Whether a value, at any depth, has a member that ``dtype`` does not know or cannot take."""
-    given = value.isNotNull() & ~F.is_variant_null(value)
+def lost(sent: Column, typed: Column, dtype: DataType) -> Column:
+    """Whether the JSON value ``sent`` holds anything, at any depth, that ``typed`` does not have.
+
+    Sent nulls hold nothing. Everything else must have arrived: a member under its own name, every
+    element in its place, and a scalar as a value that is not NULL.
+    """
+    given = sent.isNotNull() & ~F.is_variant_null(sent)
     if isinstance(dtype, StructType):
-        members = F.try_variant_get(value, "$", "map<string,variant>")
         names = F.array(*[F.lit(f.name) for f in dtype.fields]).cast("array<string>")
-        bad = members.isNull() | (F.size(F.map_filter(members, lambda k, _: ~F.array_contains(names, k))) > 0)
-        for f in dtype.fields:
-            bad = bad | _misfit(F.try_element_at(members, F.lit(f.name)), f.dataType)
+
+        def missing(members: Column) -> Column:
+            out = members.isNull() | F.exists(F.map_keys(members), lambda k: ~F.array_contains(names, k))
+            for f in dtype.fields:
+                out = out | lost(F.try_element_at(members, F.lit(f.name)), typed.getField(f.name), f.dataType)
+            return out
+        # A one-element array gives the members a name, so that they are read once and not per field.
+        gone = typed.isNull() | F.exists(F.array(object_members(sent)), missing)
     elif isinstance(dtype, ArrayType):
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        bad = elements.isNull() | F.exists(elements, lambda e: _misfit(e, dtype.elementType))
+        pairs = F.zip_with(F.try_variant_get(sent, "$", "array<variant>"), typed,
+                           lambda s, t: lost(s, t, dtype.elementType))
+        gone = pairs.isNull() | F.exists(pairs, lambda p: p)
+    elif isinstance(dtype, MapType):
+        members = F.map_entries(object_members(sent))
+        gone = typed.isNull() | members.isNull() | F.exists(
+            members, lambda e: lost(e["value"], F.try_element_at(typed, e["key"]), dtype.valueType))
     else:
-        bad = F.try_variant_get(value, "$", dtype.simpleString()).isNull()
-    return F.coalesce(given & bad, F.lit(False))
+        gone = typed.isNull()
+    return F.coalesce(given & gone, F.lit(False))
 
 
 def with_rescue_map(df: DataFrame, members: str, typed: str, schema: StructType,
@@ -138,21 +146,27 @@ def parse_with_rescue(lines: DataFrame, base_schema: StructType, value_col: str
     column per base field, ``_rescued_data`` (JSON text of what the schema did
     not take, NULL when nothing), ``parsed_rescue`` (the same with top-level
     quoted JSON unwrapped one level) and ``_corrupt_record`` (the line when it
-    is not exactly one JSON object; its parsed columns are then NULL).
+    is not exactly one JSON object; its parsed columns are then NULL). Numbers
+    in the rescued texts and in STRING fields are written as they were sent.
     """
     value = F.col(value_col)
-    staged = with_computed(lines, _doc=json_document(value))
+    staged = with_computed(lines, _marked=F.coalesce(numbers_differ(value), F.lit(False)))
+    marked = F.col("_marked")
+    staged = with_computed(staged, _doc=json_document(F.when(marked, mark_numbers(value)).otherwise(value)))
     staged = with_computed(staged, _members=object_members(F.col("_doc")))
     is_object = F.col("_members").isNotNull()
-    staged = with_computed(staged, _typed=F.when(is_object, F.from_json(value, base_schema)))
+    staged = with_computed(staged, _typed=F.when(is_object, from_json_as_sent(value, base_schema)))
     staged = with_rescue_map(staged, "_members", "_typed", base_schema, "_rescue_map")
     has_rescue = F.size(F.col("_rescue_map")) > 0
     carry = [c for c in lines.columns if keep_value or c != value_col]
+
+    def text(members: Column) -> Column:
+        return F.when(has_rescue, F.when(marked, unmark_numbers(F.to_json(members))).otherwise(F.to_json(members)))
     return staged.select(
         *carry,
         *[F.col("_typed").getField(f.name).alias(f.name) for f in base_schema.fields],
-        F.when(has_rescue, F.to_json(F.col("_rescue_map"))).alias("_rescued_data"),
-        F.when(has_rescue, F.to_json(unwrap_members(F.col("_rescue_map")))).alias("parsed_rescue"),
+        text(F.col("_rescue_map")).alias("_rescued_data"),
+        text(unwrap_members(F.col("_rescue_map"), marked=marked)).alias("parsed_rescue"),
         F.when(~is_object, value).alias("_corrupt_record"),
     )
 

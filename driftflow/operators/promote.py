@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
+from driftflow.functions.json import from_json_as_sent
 from driftflow.operators.schema import promoted_names, schema_from_text
 
 STRUCT_COLUMN = "struct_rescue"
@@ -28,11 +29,12 @@ def promote_rescued(df: DataFrame, rescue_schema: str, source_col: str = "parsed
 
     A field whose name is taken (ignoring case) by a raw column or an earlier
     field is promoted as ``<name>_rescued``. The rename is a positional struct
-    cast, so names differing only by case never meet in one resolution.
+    cast, so names differing only by case never meet in one resolution. A STRING
+    field holds numbers as they were sent (``1.50``, ``1e5``).
     """
     plan = promotion_plan(rescue_schema, raw_columns if raw_columns is not None else df.columns)
     if plan is None:
         return df
     schema, renamed = plan
-    parsed = F.from_json(F.col(source_col), schema).cast(renamed)
+    parsed = from_json_as_sent(F.col(source_col), schema).cast(renamed)
     return df.withColumn(STRUCT_COLUMN, parsed).select("*", f"{STRUCT_COLUMN}.*")

@@ -1,15 +1,15 @@
 """Merging the schemas of JSON documents (the schema table) and type text.
 
 Each document's shape is computed in the JVM with ``schema_of_variant``.
-Distinct shapes per group are found with a partially aggregated ``distinct``;
-each partition then merges its shapes case-sensitively (``mapInPandas``), and
-the driver merges one partial per partition and group. The result does not
-depend on row order or partitioning. (Spark's ``schema_of_variant_agg`` is not
+Every task merges the shapes of its own rows case-sensitively (``mapInPandas``),
+so that only one type per task and group is shuffled. Most tasks find the same
+types; distinct ones are merged once more, and the driver merges what is left.
+The result does not depend on row order or partitioning. (Spark's ``schema_of_variant_agg`` is not
 used: it folds names that differ only by case, depending on partitioning.)
 
 Spark also folds such names between the elements of one array. The few
-documents whose own names differ only by case therefore travel as text, and
-the merge takes their shape from it.
+documents whose own names differ only by case therefore reach the task's merge
+as text, which takes their shape from it; no text leaves the task.
 
 The merged type is normalized:
 
@@ -213,7 +213,7 @@ def _merge_partition(group_cols: list[str]) -> Callable[[Iterator[pd.DataFrame]]
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged: dict[tuple, DataType | None] = {}
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
+            for row in pdf.drop_duplicates().itertuples(index=False):
                 key = tuple(row[:-1])
                 merged[key] = merge_variant_types(merged.get(key), read_shape(row[-1]))
         rows = [(*key, type_text(dtype)) for key, dtype in merged.items() if dtype is not None]
@@ -227,9 +227,9 @@ def raw_merged_shapes(df: DataFrame, doc_col: str, group_cols: list[str]
     shapes = (df.where(F.col(doc_col).isNotNull())
               .select(*[F.col(c).cast("string") for c in group_cols],
                       document_shape(F.col(doc_col)).alias("_shape"))
-              .where(F.col("_shape").isNotNull())
-              .distinct())
-    partials = shapes.mapInPandas(_merge_partition(group_cols), shapes.schema).collect()
+              .where(F.col("_shape").isNotNull()))
+    merge = _merge_partition(group_cols)
+    partials = shapes.mapInPandas(merge, shapes.schema).distinct().mapInPandas(merge, shapes.schema).collect()
     merged: dict[tuple, DataType | None] = {}
     for row in partials:
         key = tuple(row[c] for c in group_cols)

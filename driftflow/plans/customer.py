@@ -8,14 +8,15 @@ checkpoints go to a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from driftflow.operators.cdc import START, END, live_rows
 from driftflow.operators.changes import prefix_max_before
-from driftflow.operators.ingest import RESCUE_COLUMNS
+from driftflow.operators.ingest import RESCUE_COLUMNS, parse_with_rescue
 from driftflow.operators.promote import STRUCT_COLUMN
 from driftflow.plans.monitoring import dedup_change_log
 from driftflow.plans.refresh import FeedRun, refresh_feed, resolve_base_schema
-from driftflow.plans.spec import FeedSpec, FeedTables, load_specs
+from driftflow.plans.spec import FeedSpec, FeedTables, base_struct, load_specs
 from driftflow.session import run_folder
 from driftflow.sources.landing import stream_landed_lines
 from driftflow.streaming.stages import corrupt_rows, raw_stream, run_available, stream_table
@@ -29,11 +30,11 @@ def specs(spark: SparkSession, sf_dir: str) -> dict[str, FeedSpec]:
 
 def customer_feeds(spark: SparkSession, sf_dir: str) -> list[FeedSpec]:
     """Configured feeds with lines in the customer landed-lines table. Each
-    check is a prefix filter on ``file_path`` that Parquet statistics can
-    answer from row-group metadata, stopping at the first matching line."""
+    check is a filter on ``feed`` that Parquet statistics can answer from
+    row-group metadata, stopping at the first matching line."""
     lines = spark.read.parquet(f"{sf_dir}/customer_feed.parquet")
     return [s for _, s in sorted(specs(spark, sf_dir).items())
-            if not lines.where(F.startswith(F.col("file_path"), F.lit(s.source_path))).isEmpty()]
+            if not lines.where(F.col("feed") == s.feed).isEmpty()]
 
 
 def ingest_raw(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str) -> DataFrame:
@@ -48,14 +49,22 @@ def ingest_raw(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str)
     return raw
 
 
+def no_raw_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A raw table without rows, with the base columns that the customer feeds declare."""
+    lines = spark.read.parquet(f"{sf_dir}/customer_feed.parquet").limit(0)
+    shared = [s for _, s in sorted(specs(spark, sf_dir).items()) if s.base_schema]
+    return parse_with_rescue(lines, base_struct(shared[0].base_schema) if shared else StructType([]))
+
+
 def raw_customer_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw tables of both customer feeds: typed base columns, rescued
-    leftovers, unwrapped rescue text and corrupt lines."""
+    leftovers, unwrapped rescue text and corrupt lines. Without landed lines
+    there are no rows."""
     base = run_folder(spark, "raw_customer_ingest")
     lines = f"{sf_dir}/customer_feed.parquet"
+    raws = [ingest_raw(spark, spec, lines, base) for spec in customer_feeds(spark, sf_dir)]
     out = None
-    for spec in customer_feeds(spark, sf_dir):
-        raw = ingest_raw(spark, spec, lines, base)
+    for raw in raws or [no_raw_rows(spark, sf_dir)]:
         fields = [c for c in raw.columns if c not in LINE_COLUMNS + RESCUE_COLUMNS]
         raw = raw.select(*LINE_COLUMNS, *fields, *RESCUE_COLUMNS)
         out = raw if out is None else out.unionByName(raw, allowMissingColumns=True)
@@ -187,7 +196,6 @@ def json_blob_static_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     NULL columns."""
     from driftflow.operators.blob import expand_blob
     from driftflow.operators.ingest import classify_lines
-    from driftflow.plans.spec import base_struct
     from driftflow.sources.landing import spread
     schema = base_struct(specs(spark, sf_dir)["tbl_1"].base_schema)
     lines = classify_lines(spread(spark.read.parquet(f"{sf_dir}/customer_feed.parquet")))

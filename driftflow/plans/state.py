@@ -151,12 +151,16 @@ def synth_optional_profile_columns(spark: SparkSession, sf_dir: str,
 
 def shared_customer_json_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write ``customer`` twice to JSON lines and to Parquet (the second write
-    replaces the first) and read both back; returns the JSON read-back."""
+    replaces the first) and read both back; returns the JSON read-back. Fails if
+    the Parquet read-back differs from the table in any row, repeats included."""
     customer = spark.read.parquet(f"{sf_dir}/customer.parquet")
     base = run_folder(spark, "customer_roundtrip")
     for _ in range(2):
         customer.write.mode("overwrite").option("ignoreNullFields", "false").json(base + "/json")
         customer.write.mode("overwrite").parquet(base + "/parquet")
+    stored = spark.read.parquet(base + "/parquet")
+    if not (stored.exceptAll(customer).isEmpty() and customer.exceptAll(stored).isEmpty()):
+        raise ValueError("customer changed on its way through Parquet")
     back = spark.read.json(base + "/json")
     cols = []
     for field in customer.schema.fields:

@@ -18,12 +18,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from driftflow import fs
 
-def split_table_path(path: str) -> tuple[str, str | None]:
-    """A single-file table is streamed from its folder with a name filter."""
-    base = os.path.basename(path.rstrip("/"))
-    if base.endswith(".parquet") and "." in base:
-        return os.path.dirname(path.rstrip("/")), base
+
+def split_table_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """What to stream: a table's folder or, for a single file, the folder around it with a name filter."""
+    path = path.rstrip("/")
+    if fs.is_file(spark, path):
+        return os.path.dirname(path), os.path.basename(path)
     return path, None
 
 
@@ -55,7 +57,7 @@ def stream_landed_lines(spark: SparkSession, path: str, source_path: str | None
                         feed: str | None = None, max_files_per_trigger: int | None = None
                         ) -> DataFrame:
     """Streaming read of a landed-lines table (a Parquet file or folder)."""
-    folder, name = split_table_path(path)
+    folder, name = split_table_path(spark, path)
     reader = spark.readStream.schema(lines_schema(spark, path))
     if name:
         reader = reader.option("pathGlobFilter", name)

@@ -42,7 +42,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType | None = Non
     """Stream the rows appended to a Parquet table written by a file sink."""
     from driftflow.sources.landing import split_table_path
     schema = schema or spark.read.parquet(path).schema
-    folder, name = split_table_path(path)
+    folder, name = split_table_path(spark, path)
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)

@@ -83,3 +83,49 @@ def test_expand_blob_schema_sources(spark):
     assert from_example.columns == ["a"]
     declared = expand_blob(df, "v", ST.fromJson(blob_schema(df, "v").jsonValue()))
     assert sorted(r.a for r in declared.collect() if r.a is not None) == [1, 2]
+
+
+DEEP = "p ARRAY<STRUCT<a: BIGINT, s: STRING>>, q ARRAY<ARRAY<BIGINT>>, m MAP<STRING, BIGINT>, d DOUBLE"
+
+
+def test_every_value_of_an_array_is_typed_or_rescued(spark):
+    cases = [
+        ('{"p":[{"a":7},{"a":null},null]}', None),
+        ('{"p":[{"a":7},{"a":"5"}]}', ["p"]),
+        ('{"p":[{"a":1.5}]}', ["p"]),
+        ('{"p":[{"a":true}]}', ["p"]),
+        ('{"p":[{"a":1,"b":2}]}', ["p"]),
+        ('{"p":[{"a":1,"s":{"k":[1]}}]}', None),
+        ('{"p":{"a":1}}', ["p"]),
+        ('{"q":[[1,2],[],null]}', None),
+        ('{"q":[[1,"2"],[3]]}', ["q"]),
+        ('{"q":[1]}', ["q"]),
+        ('{"m":{"x":1}}', None),
+        ('{"m":{"x":1,"y":"2"}}', ["m"]),
+        ('{"d":1,"p":[],"q":null}', None),
+    ]
+    schema = StructType.fromDDL(DEEP)
+    rows = parse_with_rescue(_lines(spark, [text for text, _ in cases]), schema).orderBy("line_no").collect()
+    for row, (text, names) in zip(rows, cases):
+        sent = json.loads(text)
+        got = json.loads(row._rescued_data) if row._rescued_data else None
+        assert got == (None if names is None else {n: sent[n] for n in names}), text
+
+
+def test_numbers_stay_as_sent(spark):
+    sent = ['1.50', '1e5', '-0', '0.10', '12345678901234567890123456789012345678901234567890', '1.0E+2', '7']
+    texts = [json.dumps({"a": 1, "quoted": n, "z": 'say "1.50", \\ 2.0'})[:-1]
+             + f', "plain": {n}, "deep": {{"k": [{n}, "x"]}}, "blob": ' + json.dumps(f'{{"k": {n}}}') + "}" for n in sent]
+    raw = parse_with_rescue(_lines(spark, texts), BASE)
+    schema = "STRUCT<blob: STRUCT<k: STRING>, deep: STRUCT<k: ARRAY<STRING>>, plain: STRING, quoted: STRING, z: STRING>"
+    rows = promote_rescued(raw, schema).orderBy("line_no").collect()
+    for row, n, text in zip(rows, sent, texts):
+        assert (row.blob.k, row.deep.k, row.plain, row.quoted) == (n, [n, "x"], n, n)
+        assert row.z == 'say "1.50", \\ 2.0' and json.loads(row._rescued_data) == {
+            k: v for k, v in json.loads(text).items() if k != "a"}
+
+
+def test_numbers_keep_their_type_where_the_schema_has_one(spark):
+    raw = parse_with_rescue(_lines(spark, ['{"x":1.50,"y":[{"n":2.50,"t":2.50}],"t":{"u":3.10}}']), BASE)
+    row = promote_rescued(raw, "STRUCT<t: STRING, x: DOUBLE, y: ARRAY<STRUCT<n: DOUBLE, t: STRING>>>").first()
+    assert (row.x, row.y[0].n, row.y[0].t, row.t) == (1.5, 2.5, "2.50", '{"u":3.10}')
