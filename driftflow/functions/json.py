@@ -142,22 +142,39 @@ def _quoted_document(value: Column, scalars: bool, marked: Column | None = None)
     return F.when(is_string, inner)
 
 
-def unwrap_members(members: Column, scalars: bool = True, marked: Column | None = None) -> Column:
+def unwrap_members(members: Column, scalars: bool = True, marked: Column | None = None, depth: int = 1) -> Column:
     """Replace each member whose value is a string holding one whole JSON
-    document by that document (one level, no recursion).
+    document by that document.
 
     With ``scalars`` a quoted ``"42"`` becomes ``42`` and ``"null"`` becomes
-    null; ``"00501"``, ``"12 Main St"``, ``""`` and ``"1,2"`` stay strings. Where
-    ``marked`` holds, numbers that a parser would rewrite come out as marked strings.
+    null; ``"00501"``, ``"12 Main St"``, ``""`` and ``"1,2"`` stay strings. ``depth`` says
+    how many levels of members and elements are treated so: with 1 only the given members,
+    with 2 also what lies directly in them. Where ``marked`` holds, numbers that a parser
+    would rewrite come out as marked strings.
     """
-    return F.transform_values(
-        members, lambda _k, v: F.coalesce(_quoted_document(v, scalars, marked), v))
+    return F.transform_values(members, lambda _k, v: _unwrapped(v, scalars, marked, depth))
 
 
-def unwrap_json_text(text: Column, scalars: bool = True) -> Column:
-    """Unwrap one level of a JSON object held as text; other text is returned as is."""
+def _unwrapped(value: Column, scalars: bool, marked: Column | None, depth: int) -> Column:
+    own = F.coalesce(_quoted_document(value, scalars, marked), value)
+    if depth <= 1:
+        return own
+
+    def inside(doc: Column) -> Column:
+        members, elements = object_members(doc), F.try_variant_get(doc, "$", "array<variant>")
+        return (F.when(members.isNotNull(), F.to_variant_object(unwrap_members(members, scalars, marked, depth - 1)))
+                .when(elements.isNotNull(), F.to_variant_object(
+                    F.transform(elements, lambda e: _unwrapped(e, scalars, marked, depth - 1))))
+                .otherwise(doc))
+    # A one-element array gives the document a name, so that it is parsed once.
+    return F.transform(F.array(own), inside)[0]
+
+
+def unwrap_json_text(text: Column, scalars: bool = True, depth: int = 1) -> Column:
+    """Unwrap ``depth`` levels of a JSON object held as text; other text is returned as is."""
     members = object_members(json_document(text))
-    return F.when(members.isNotNull(), F.to_json(unwrap_members(members, scalars))).otherwise(text)
+    unwrapped = F.to_json(unwrap_members(members, scalars, depth=depth))
+    return F.when(members.isNotNull(), unwrapped).otherwise(text)
 
 
 def to_json_blob(*cols: str | Column) -> Column:

@@ -7,6 +7,10 @@ checkpoints go to a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -147,14 +151,35 @@ def tbl2_promoted_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run.bronze().select("file_path", "line_no", "segment", "notes", "zip_override")
 
 
+@dataclass
+class FeedOutcome:
+    """How the refresh of one feed ended: with its tables, or with an error."""
+
+    feed: str
+    run: FeedRun | None = None
+    error: Exception | None = None
+
+
 def refresh_all(spark: SparkSession, feeds: list[tuple[FeedSpec, str]], base: str,
-                concurrency: int = 4) -> list[FeedRun]:
+                concurrency: int = 4, **options) -> list[FeedOutcome]:
     """Refresh every feed alone under its own storage root and checkpoints.
-    Feeds share nothing, so they run concurrently as separate Spark jobs."""
-    from concurrent.futures import ThreadPoolExecutor
+
+    Feeds share nothing, so they run concurrently, each in a scheduler pool of its own: a
+    small feed need not wait for a large one. One that fails does not stop the others.
+    ``options`` go to :func:`refresh_feed`.
+    """
+    def refresh(spec: FeedSpec, lines: str) -> FeedOutcome:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", spec.feed)
+        try:
+            return FeedOutcome(spec.feed, refresh_feed(spark, spec, lines, base, **options))
+        except Exception as error:
+            logging.getLogger(__name__).error("feed %s was not refreshed: %s", spec.feed, error)
+            return FeedOutcome(spec.feed, error=error)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
+
     with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(feeds)))) as pool:
-        futures = [pool.submit(refresh_feed, spark, spec, lines, base) for spec, lines in feeds]
-        return [f.result() for f in futures]
+        return list(pool.map(lambda feed: refresh(*feed), feeds))
 
 
 def feed_counts(run: FeedRun) -> tuple:
@@ -172,7 +197,7 @@ def feed_counts(run: FeedRun) -> tuple:
     return (run.spec.feed, raw["raw_rows"], raw["corrupt_rows"], n_rejects, silver.count(), live)
 
 
-def refresh_every_feed(spark: SparkSession, sf_dir: str, base: str) -> list[FeedRun]:
+def refresh_every_feed(spark: SparkSession, sf_dir: str, base: str) -> list[FeedOutcome]:
     """Refresh every configured feed from the landed lines of its producers."""
     customer_lines = f"{sf_dir}/customer_feed.parquet"
     payment_lines = f"{sf_dir}/payment_feed.parquet"
@@ -183,9 +208,15 @@ def refresh_every_feed(spark: SparkSession, sf_dir: str, base: str) -> list[Feed
 
 
 def refresh_all_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Refresh every configured feed and report its row counts."""
-    runs = refresh_every_feed(spark, sf_dir, run_folder(spark, "refresh_all_feeds"))
-    rows = [feed_counts(run) for run in runs]
+    """Refresh every configured feed and report its row counts; NULL for one that failed."""
+    return outcome_counts(spark, refresh_every_feed(spark, sf_dir, run_folder(spark, "refresh_all_feeds")))
+
+
+def outcome_counts(spark: SparkSession, outcomes: list[FeedOutcome]) -> DataFrame:
+    """One row of counts per feed. If no feed could be refreshed, the first error is raised."""
+    if outcomes and all(o.error for o in outcomes):
+        raise outcomes[0].error
+    rows = [feed_counts(o.run) if o.run else (o.feed, None, None, None, None, None) for o in outcomes]
     return spark.createDataFrame(rows, "feed string, raw_rows bigint, corrupt_rows bigint, "
                                        "rejected_rows bigint, target_rows bigint, live_keys bigint")
 

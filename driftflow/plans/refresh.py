@@ -14,6 +14,9 @@ Stages run in order, each on its own checkpoint under the feed's storage root:
    or SCD2 history, rows without key or sequence sent to a rejects table.
 
 A rerun with no new files processes nothing; an interrupted run resumes.
+
+The first two stages (:func:`ingest_feed`) and the last two (:func:`merge_feed`) can
+also run as separate jobs that share only the raw and the schema table, by name.
 """
 
 from __future__ import annotations
@@ -31,10 +34,12 @@ from driftflow.operators.schema import (
     SENTINEL, ddl_columns, leaf_paths, merged_document_schema, schema_from_text,
 )
 from driftflow.plans.spec import FeedSpec, FeedTables, base_struct
-from driftflow.sources.landing import json_folder_lines, read_landed_lines, stream_landed_lines
+from driftflow.sources.landing import (
+    DEFAULT_BATCH_BYTES, json_folder_lines, read_landed_lines, stream_landed_lines,
+)
 from driftflow.streaming.schema_stream import running_schema_stream
 from driftflow.streaming.stages import (
-    corrupt_rows, raw_stream, run_available, run_for_each_batch, stream_table,
+    corrupt_rows, raw_stream, run_available, run_for_each_batch, stream_named_table, stream_table,
 )
 from driftflow.streaming.state import (
     HIDDEN, Scd1Table, Scd2Table, as_changes, buckets_for, read_target,
@@ -60,9 +65,10 @@ class FeedRun:
     base_schema: StructType
     rescue_schema: str
     bronze_version: int
+    raw_name: str | None = None
 
     def raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.tables.raw)
+        return self.spark.table(self.raw_name) if self.raw_name else self.spark.read.parquet(self.tables.raw)
 
     def corrupt(self) -> DataFrame:
         return self.spark.read.parquet(self.tables.corrupt)
@@ -119,7 +125,7 @@ def resolve_base_schema(spark: SparkSession, spec: FeedSpec, tables: FeedTables,
 
 
 def bronze_schema(run: FeedRun) -> StructType:
-    raw_schema = run.spark.read.parquet(run.tables.raw).schema
+    raw_schema = run.raw().schema
     empty = run.spark.createDataFrame([], raw_schema)
     return promote_rescued(empty, run.rescue_schema, raw_columns=raw_schema.fieldNames()).schema
 
@@ -162,10 +168,11 @@ def _type_changed(old: str, new: str) -> bool:
                for f in old_t.fields)
 
 
-def _published_schema(spark: SparkSession, tables: FeedTables, feed: str) -> str:
-    if not fs.exists(spark, tables.schema):
+def _published_schema(spark: SparkSession, tables: FeedTables, feed: str, name: str | None = None) -> str:
+    if not name and not fs.exists(spark, tables.schema):
         return SENTINEL
-    row = spark.read.parquet(tables.schema).where(F.col("feed") == feed).first()
+    table = spark.table(name) if name else spark.read.parquet(tables.schema)
+    row = table.where(F.col("feed") == feed).first()
     return row["rescue_schema"] if row else SENTINEL
 
 
@@ -177,41 +184,48 @@ def _read_pointer(spark: SparkSession, path: str) -> tuple[int, str | None]:
     return int(version), schema
 
 
-def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str,
-                 prior: DataFrame | None = None, prior_history: DataFrame | None = None,
-                 cap: int = DEFAULT_CAP, buckets: int | None = DEFAULT_BUCKETS,
-                 max_files_per_trigger: int | None = None, json_folder: bool = False,
-                 sequence: Column | None = None) -> FeedRun:
-    """Run raw, schema, bronze and silver for one feed.
+def ingest_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str,
+                max_files_per_trigger: int | None = None, json_folder: bool = False,
+                max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES) -> StructType:
+    """Bring the raw, corrupt and schema tables of a feed up to date; returns its base schema.
 
     ``lines_path`` is a landed-lines table or, with ``json_folder``, a folder of
-    JSON-lines files. ``sequence`` replaces the configured order of changes; rows
-    where it is NULL are rejected.
-
-    ``prior`` is an SCD1 target left by an earlier system (its rows count as
-    changes older than every landed line); ``prior_history`` likewise for SCD2.
-    ``buckets`` is the number of hash buckets that the keyed target starts with; by
-    default it follows from the size of the raw table and the prior target. A target
-    that outgrows its buckets is dealt into more.
+    JSON-lines files. Bronze and silver are not touched. A backlog is taken in
+    micro-batches of at most ``max_bytes_per_trigger``, or one file if that is larger.
     """
     tables = FeedTables(base, spec)
     schema = resolve_base_schema(spark, spec, tables, lines_path, json_folder)
-
+    limits = {"max_files_per_trigger": max_files_per_trigger, "max_bytes_per_trigger": max_bytes_per_trigger}
     if json_folder:
-        lines = json_folder_lines(spark, lines_path, spec.feed, True, max_files_per_trigger)
+        lines = json_folder_lines(spark, lines_path, spec.feed, True, **limits)
     else:
-        lines = stream_landed_lines(spark, lines_path, spec.source_path, spec.feed,
-                                    max_files_per_trigger)
+        lines = stream_landed_lines(spark, lines_path, spec.source_path, spec.feed, **limits)
     run_available(raw_stream(lines, schema), tables.raw, tables.checkpoint("raw"))
     raw_schema = spark.read.parquet(tables.raw).schema
-    run_available(corrupt_rows(stream_table(spark, tables.raw, raw_schema)),
+    run_available(corrupt_rows(stream_table(spark, tables.raw, raw_schema, **limits)),
                   tables.corrupt, tables.checkpoint("corrupt"))
-
     # The schema table is a running merge over the raw stream: each refresh
     # reads only raw rows added since the last one.
-    running_schema_stream(spark, {spec.feed: tables.raw}, tables.schema,
-                          tables.checkpoint("schema"), max_files_per_trigger)
-    rescue = _published_schema(spark, tables, spec.feed)
+    running_schema_stream(spark, {spec.feed: tables.raw}, tables.schema, tables.checkpoint("schema"), **limits)
+    return schema
+
+
+def merge_feed(spark: SparkSession, spec: FeedSpec, base: str, schema: StructType,
+               prior: DataFrame | None = None, prior_history: DataFrame | None = None,
+               cap: int = DEFAULT_CAP, buckets: int | None = DEFAULT_BUCKETS,
+               max_files_per_trigger: int | None = None, sequence: Column | None = None,
+               raw_name: str | None = None, schema_name: str | None = None,
+               max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES) -> FeedRun:
+    """Bring bronze and silver up to date with the raw and schema tables of a feed.
+
+    Those are found under ``base`` or, with ``raw_name`` and ``schema_name``, read by
+    their qualified names; ``base`` then holds only what this job writes. Landing files
+    are never read. See :func:`refresh_feed` for the other parameters.
+    """
+    tables = FeedTables(base, spec)
+    raw_schema = (spark.table(raw_name) if raw_name else spark.read.parquet(tables.raw)).schema
+    limits = {"max_files_per_trigger": max_files_per_trigger, "max_bytes_per_trigger": max_bytes_per_trigger}
+    rescue = _published_schema(spark, tables, spec.feed, schema_name)
     rescue_type = schema_from_text(rescue)
     if isinstance(rescue_type, StructType) and leaf_paths(rescue_type) > cap:
         raise SchemaCapExceeded(
@@ -225,15 +239,37 @@ def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str
     if planned is not None and begun >= version and _needs_rebuild(planned, rescue, raw_schema.fieldNames()):
         version = begun + 1
     fs.write_text(spark, tables.next_pointer, f"{version}\n{rescue}")
-    run = FeedRun(spark, spec, tables, schema, rescue, version)
-    bronze = promote_rescued(stream_table(spark, tables.raw, raw_schema, max_files_per_trigger),
-                             rescue, raw_columns=raw_schema.fieldNames())
-    run_available(bronze, tables.bronze(version), tables.checkpoint("bronze", version))
-    _run_silver(run, prior, prior_history, buckets, max_files_per_trigger, sequence)
+    run = FeedRun(spark, spec, tables, schema, rescue, version, raw_name)
+    rows = stream_named_table(spark, raw_name, **limits) if raw_name else stream_table(spark, tables.raw, raw_schema, **limits)
+    run_available(promote_rescued(rows, rescue, raw_columns=raw_schema.fieldNames()),
+                  tables.bronze(version), tables.checkpoint("bronze", version))
+    _run_silver(run, prior, prior_history, buckets, limits, sequence)
     fs.write_text(spark, tables.bronze_pointer, f"{version}\n{rescue}")
     return run
 
 
+def refresh_feed(spark: SparkSession, spec: FeedSpec, lines_path: str, base: str,
+                 prior: DataFrame | None = None, prior_history: DataFrame | None = None,
+                 cap: int = DEFAULT_CAP, buckets: int | None = DEFAULT_BUCKETS,
+                 max_files_per_trigger: int | None = None, json_folder: bool = False,
+                 sequence: Column | None = None, max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES) -> FeedRun:
+    """Run raw, schema, bronze and silver for one feed.
+
+    ``lines_path`` is a landed-lines table or, with ``json_folder``, a folder of
+    JSON-lines files. ``sequence`` replaces the configured order of changes; rows
+    where it is NULL are rejected.
+
+    ``prior`` is an SCD1 target left by an earlier system (its rows count as
+    changes older than every landed line); ``prior_history`` likewise for SCD2.
+    ``buckets`` is the number of hash buckets that the keyed target starts with; by
+    default it follows from the size of the raw table and the prior target. A target
+    that outgrows its buckets is dealt into more.
+    """
+    schema = ingest_feed(spark, spec, lines_path, base, max_files_per_trigger, json_folder, max_bytes_per_trigger)
+    return merge_feed(spark, spec, base, schema, prior, prior_history, cap, buckets, max_files_per_trigger,
+                      sequence, max_bytes_per_trigger=max_bytes_per_trigger)
+
+
 def _input_paths(df: DataFrame | None) -> list[str]:
     return list(df.inputFiles()) if df is not None else []
 
@@ -248,11 +284,10 @@ def _kept(spark: SparkSession, prior: DataFrame | None, path: str) -> DataFrame
 
 
 def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame | None,
-                buckets: int | None, max_files_per_trigger: int | None,
-                sequence: Column | None = None) -> None:
+                buckets: int | None, limits: dict, sequence: Column | None = None) -> None:
     spark, spec, tables, version = run.spark, run.spec, run.tables, run.bronze_version
     buckets = buckets or buckets_for(
-        spark, [tables.raw, *_input_paths(prior), *_input_paths(prior_history)])
+        spark, [tables.bronze(version), *_input_paths(prior), *_input_paths(prior_history)])
     keys = list(spec.keys)
     target = tables.silver(version)
     if spec.scd_type == 2:
@@ -268,8 +303,7 @@ def _run_silver(run: FeedRun, prior: DataFrame | None, prior_history: DataFrame
             table.merge(seed)
         fs.write_text(spark, seeded, "")
 
-    source = stream_table(spark, tables.bronze(version), bronze_schema(run),
-                          max_files_per_trigger)
+    source = stream_table(spark, tables.bronze(version), bronze_schema(run), **limits)
     merge_stream(source, spec, table, f"{tables.rejects}/v{version}",
                  tables.checkpoint("silver", version), sequence)
 

@@ -16,11 +16,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from driftflow import fs
 
 
+#: How much of a backlog one micro-batch takes by default; a single larger file comes alone.
+DEFAULT_BATCH_BYTES = 100 * 1024 ** 3
+
+
+def limited(reader: DataStreamReader, max_files_per_trigger: int | None = None,
+            max_bytes_per_trigger: int | None = DEFAULT_BATCH_BYTES) -> DataStreamReader:
+    """``reader`` with micro-batches bounded by a number of files or, without one, by bytes."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger)) if max_bytes_per_trigger else reader
+
+
 def split_table_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """What to stream: a table's folder or, for a single file, the folder around it with a name filter."""
     path = path.rstrip("/")
@@ -54,16 +67,14 @@ def read_landed_lines(spark: SparkSession, path: str, source_path: str | None =
 
 
 def stream_landed_lines(spark: SparkSession, path: str, source_path: str | None = None,
-                        feed: str | None = None, max_files_per_trigger: int | None = None
-                        ) -> DataFrame:
+                        feed: str | None = None, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
     """Streaming read of a landed-lines table (a Parquet file or folder)."""
     folder, name = split_table_path(spark, path)
     reader = spark.readStream.schema(lines_schema(spark, path))
     if name:
         reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    stream = limited(reader, max_files_per_trigger, max_bytes_per_trigger).parquet(folder)
     target = spark.sparkContext.defaultParallelism
     if spark.read.parquet(path).rdd.getNumPartitions() < target:
         stream = stream.repartition(target)
@@ -85,16 +96,15 @@ def land_lines(lines: DataFrame, landing: str) -> None:
 
 
 def json_folder_lines(spark: SparkSession, path: str, feed: str | None = None, stream: bool = False,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
     """Landed-lines rows of a folder of JSON-lines files, each line also kept as ``_line``.
 
     Large files are split over many tasks, so lines have no numbers: ``line_no`` is a hash
     of the line, which settles ties the same way however lines are spread over files.
     ``landed_at`` is the file's modification time.
     """
-    reader = spark.readStream if stream else spark.read
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = limited(spark.readStream, max_files_per_trigger, max_bytes_per_trigger) if stream else spark.read
     return reader.text(path).select(
         F.col("_metadata.file_path").alias("file_path"), F.hash("value").alias("line_no"),
         F.lit(feed).cast("string").alias("feed"),

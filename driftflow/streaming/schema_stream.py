@@ -15,8 +15,9 @@ from driftflow.streaming.stages import run_for_each_batch, stream_table
 
 
 def running_schema_stream(spark: SparkSession, raw_paths: dict[str, str], out: str,
-                          checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                          checkpoint: str, **limits) -> None:
     """Keep each feed's merged rescued schema current as a running aggregate.
+    ``limits`` bound the micro-batches, as in :func:`stream_table`.
 
     After every micro-batch the per-feed state (Spark's un-normalized variant
     schema, so later merges follow the aggregate's rules) is merged with the
@@ -25,7 +26,7 @@ def running_schema_stream(spark: SparkSession, raw_paths: dict[str, str], out: s
     """
     state_path = checkpoint.rstrip("/") + "_state.json"
     feeds = sorted(raw_paths)
-    sources = [stream_table(spark, raw_paths[f], max_files_per_trigger=max_files_per_trigger)
+    sources = [stream_table(spark, raw_paths[f], **limits)
                .select("feed", "parsed_rescue") for f in feeds]
     source = sources[0]
     for other in sources[1:]:

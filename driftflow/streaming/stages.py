@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from driftflow.operators.ingest import parse_with_rescue
+from driftflow.sources.landing import DEFAULT_BATCH_BYTES, limited, split_table_path
 
 
 def run_available(df: DataFrame, path: str, checkpoint: str,
@@ -38,19 +39,23 @@ def raw_stream(lines: DataFrame, base_schema: StructType) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
     """Stream the rows appended to a Parquet table written by a file sink."""
-    from driftflow.sources.landing import split_table_path
     schema = schema or spark.read.parquet(path).schema
     folder, name = split_table_path(spark, path)
-    reader = spark.readStream.schema(schema)
+    reader = limited(spark.readStream.schema(schema), max_files_per_trigger, max_bytes_per_trigger)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def stream_named_table(spark: SparkSession, name: str, max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """Stream the rows appended to a table of the catalog, by its qualified name."""
+    return limited(spark.readStream, max_files_per_trigger, max_bytes_per_trigger).table(name)
+
+
 def corrupt_rows(raw: DataFrame) -> DataFrame:
     """Side table of lines that are not exactly one JSON object, with the reason."""
     from driftflow.functions.json import json_document

@@ -78,3 +78,17 @@ def test_fixpoint_udf_runs_in_spark(spark):
     rows = df.select(unwrap_fixpoint(F.col("v")).alias("u")).collect()
     assert rows[0].u.rounds == 1 and json.loads(rows[0].u.unwrapped) == {"a": {"b": 1}}
     assert rows[1].u.rounds is None
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_unwrap_given_number_of_levels(spark, depth):
+    inner = json.dumps({"b": "[1, \"[2]\"]", "c": {"d": "{\"e\": \"7\"}"}})
+    text = json.dumps({"a": inner, "n": {"m": "[\"3\"]"}, "l": ["[4]", "x"], "s": "00501", "z": None})
+    expected = {
+        1: {"a": json.loads(inner), "n": {"m": "[\"3\"]"}, "l": ["[4]", "x"], "s": "00501", "z": None},
+        2: {"a": {"b": [1, "[2]"], "c": {"d": "{\"e\": \"7\"}"}}, "n": {"m": ["3"]}, "l": [[4], "x"], "s": "00501", "z": None},
+        3: {"a": {"b": [1, [2]], "c": {"d": {"e": "7"}}}, "n": {"m": [3]}, "l": [[4], "x"], "s": "00501", "z": None},
+    }[depth]
+    rows = spark.createDataFrame([(text,), ("{x",)], "v string").select(unwrap_json_text(F.col("v"), depth=depth).alias("u"))
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [json.loads(rows.first()["u"]), rows.collect()[1]["u"]] == [expected, "{x"]
