@@ -43,26 +43,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(fs.makeQualified(fresh), target, options)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders in a folder."""
-    fs, jpath = _fs_path(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(jpath)]
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs_path(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from driftflow import fs
 from driftflow.operators.cdc import history_by_key, latest_by_key
@@ -86,6 +87,14 @@ def _order() -> list[Column]:
     return [F.col(SEQ), *[F.col(c) for c in ARRIVAL]]
 
 
+class Listing(NamedTuple):
+    """How many buckets a table has, its schema, and folder and bytes of each bucket."""
+
+    count: int
+    schema: StructType | None
+    held: dict[int, tuple[str, int]]
+
+
 class _BucketedTable:
     """``buckets`` is the layout of a new table; an existing one has its own."""
 
@@ -93,45 +102,52 @@ class _BucketedTable:
         self.spark, self.path, self.keys, self.first_buckets = spark, path, keys, buckets
         self.current = f"{path}/_current"
 
-    def _buckets(self) -> tuple[dict[int, str], str]:
-        """Folder of each bucket that has rows, and the schema last written."""
-        _, schema, *rows = (fs.read_text(self.spark, self.current) or "").split("\n")
-        return {int(b): folder for b, folder in (row.split(" ") for row in rows)}, schema
+    def _listed(self) -> Listing:
+        """The table's list: one small file, read at once however many buckets there are."""
+        text = fs.read_text(self.spark, self.current)
+        if not text:
+            return Listing(self.first_buckets, None, {})
+        count, schema, *rows = text.split("\n")
+        held = (row.split(" ") for row in rows)
+        return Listing(int(count), StructType.fromJson(json.loads(schema)), {int(b): (folder, int(size)) for b, folder, size in held})
 
     def bucket_count(self) -> int:
-        text = fs.read_text(self.spark, self.current)
-        return int(text.split("\n", 1)[0]) if text else self.first_buckets
+        return self._listed().count
 
     def exists(self) -> bool:
         return fs.exists(self.spark, self.current)
 
-    def read(self) -> DataFrame:
-        buckets, schema = self._buckets()
-        if not buckets:
-            return self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))
-        rows = (self.spark.read.option("mergeSchema", "true").option("basePath", self.path)
-                .parquet(*sorted({f"{self.path}/{BATCH}={folder}" for folder in buckets.values()})))
-        current = [f"{folder}/{bucket}" for bucket, folder in buckets.items()]
+    def read(self, only: list[int] | None = None) -> DataFrame:
+        """The table's rows, or those of the buckets in ``only``."""
+        listed = self._listed()
+        held = {b: folder for b, (folder, _) in listed.held.items() if only is None or b in set(only)}
+        if not held:
+            return self.spark.createDataFrame([], listed.schema)
+        # With the schema of the last write, which has all columns, no file needs to be opened for planning.
+        rows = (self.spark.read.schema(StructType(listed.schema.fields).add(BATCH, StringType())).option("basePath", self.path)
+                .parquet(*sorted({f"{self.path}/{BATCH}={folder}" for folder in held.values()})))
+        current = [f"{folder}/{bucket}" for bucket, folder in held.items()]
         return rows.where(F.concat_ws("/", BATCH, BUCKET).isin(current)).drop(BATCH)
 
     def replace(self, touched: list[int], rows: DataFrame, spread_by: Column | None = None) -> None:
         """Make ``rows`` the whole content of the touched buckets; those without rows become empty."""
-        buckets = self._buckets()[0] if self.exists() else {}
-        self._switch({b: f for b, f in buckets.items() if b not in set(touched)}, rows, self.bucket_count(), spread_by)
+        listed, gone = self._listed(), set(touched)
+        self._switch({b: held for b, held in listed.held.items() if b not in gone}, touched, rows, listed.count, spread_by)
 
     def rewrite(self, rows: DataFrame, count: int, spread_by: Column | None = None) -> None:
         """Make ``rows`` the whole table, in ``count`` buckets."""
-        self._switch({}, self.placed(rows, count), count, spread_by)
+        self._switch({}, list(range(count)), self.placed(rows, count), count, spread_by)
 
-    def _switch(self, kept: dict[int, str], rows: DataFrame, count: int, spread_by: Column | None) -> None:
+    def _switch(self, kept: dict[int, tuple[str, int]], fresh: list[int], rows: DataFrame, count: int,
+                spread_by: Column | None) -> None:
         folder = f"b{uuid.uuid4().hex}"
         written = f"{self.path}/{BATCH}={folder}"
         _write_buckets(rows, written, spread_by)
-        for name in fs.children(self.spark, written):
-            if name.startswith(f"{BUCKET}="):
-                kept[int(name.split("=")[1])] = folder
+        # Keys are hashed, so buckets written together are about equally large. One without rows has no files.
+        each = fs.size_bytes(self.spark, written) // max(1, len(fresh))
+        kept = kept | {bucket: (folder, each) for bucket in fresh}
         fs.write_text(self.spark, self.current, "\n".join(
-            [str(count), rows.schema.json(), *(f"{b} {f}" for b, f in sorted(kept.items()))]))
+            [str(count), rows.schema.json(), *(f"{b} {f} {size}" for b, (f, size) in sorted(kept.items()))]))
 
     def placed(self, rows: DataFrame, count: int | None = None) -> DataFrame:
         return rows.withColumn(BUCKET, bucket_of(self.keys, count or self.bucket_count()))
@@ -139,11 +155,8 @@ class _BucketedTable:
     def outgrown(self, bucket_bytes: int = BUCKET_BYTES) -> int | None:
         """The bucket count that the table needs by now, if its buckets have become
         more than twice as large as they should be."""
-        if not self.exists():
-            return None
-        size = sum(fs.size_bytes(self.spark, f"{self.path}/{BATCH}={folder}/{BUCKET}={bucket}")
-                   for bucket, folder in self._buckets()[0].items())
-        count = self.bucket_count()
+        listed = self._listed()
+        size, count = sum(size for _, size in listed.held.values()), listed.count
         if size <= 2 * count * bucket_bytes:
             return None
         while size > count * bucket_bytes:
@@ -154,7 +167,7 @@ class _BucketedTable:
         touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
         if not self.exists():
             return touched, None
-        return touched, self.read().where(F.col(BUCKET).isin(touched))
+        return touched, self.read(touched)
 
 
 class Scd1Table(_BucketedTable):
@@ -207,7 +220,7 @@ class Scd2Table:
         rows = changes if prior is None else prior.unionByName(changes, allowMissingColumns=True)
         self.log.replace(touched, latest_by_key(rows, [*self.keys, SEQ], [F.col(c) for c in ARRIVAL]),
                          self._spread(rows, SEQ))
-        log = self.log.read().where(F.col(BUCKET).isin(touched))
+        log = self.log.read(touched)
         self.history.replace(touched, self._versions(log), self._spread(log, "__start_at"))
 
     @staticmethod
@@ -229,4 +242,4 @@ def read_target(spark: SparkSession, path: str) -> DataFrame:
 def current_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """Rows of the keyed target at ``path``, and ``folder/bucket`` of each bucket that has rows."""
     table = _BucketedTable(spark, path, [])
-    return table.read(), [f"{folder}/{bucket}" for bucket, folder in sorted(table._buckets()[0].items())]
+    return table.read(), [f"{folder}/{bucket}" for bucket, (folder, _) in sorted(table._listed().held.items())]

@@ -93,3 +93,21 @@ def test_half_characters_and_huge_numbers_stay_valid_json():
     for text in ['{"a":"\\ud83d"}', '{"a":1e400}']:
         rounds, again = unwrap_to_fixpoint(text)
         assert rounds == 0 and json.loads(again.encode()) is not None and "Infinity" not in again
+
+
+def test_file_system_calls_do_not_grow_with_the_buckets(spark, scratch, monkeypatch):
+    calls = []
+    plain = state.fs._fs_path
+    monkeypatch.setattr(state.fs, "_fs_path", lambda *args: calls.append(args[1]) or plain(*args))
+    rows = lambda n: state.as_changes(spark.range(400).select(F.col("id").alias("k"), F.lit(n).alias("n")), F.col("n"), arrival=None)
+    counts = []
+    for buckets in (8, 128):
+        table = state.Scd1Table(spark, f"{scratch}/b{buckets}", ["k"], buckets)
+        table.merge(rows(1))
+        calls.clear()
+        table.fit()
+        table.merge(rows(2))
+        counts.append(len(calls))
+        assert table.read().where("n = 2").count() == 400
+        assert table.read([0, 1]).select("_bucket").distinct().count() == 2
+    assert counts[0] == counts[1]
