@@ -18,8 +18,9 @@ ENTRY_TYPE = "array<struct<key:string,value:variant>>"
 # first turned into strings that begin with this character, and back afterwards.
 _MARK = "\ue000"
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
-# A number that a parser may write differently: with a point, an exponent, a signed zero or many digits.
-_REWRITTEN = r'[:,\[{"\s]-?(?:[0-9]+[.eE]|0[^0-9.]|[0-9]{39})|^-?(?:[0-9]+[.eE]|[0-9]{39})|^-0'
+# The begin of a value with a number that a parser may write differently: with a point, an exponent, a
+# signed zero or many digits. Addresses such as 10.0.0.7 are no such numbers.
+_REWRITTEN = r'[:,\["]\s*+-?(?:[0-9]++(?:\.[0-9]++(?!\.)|[eE])|(?<=-)0(?![0-9.])|[0-9]{39})'
 # Texts that hold characters needed for marking are parsed as they are.
 _UNMARKABLE = r"[\x01\x02\ue000]|\\u[eE]000"
 
@@ -134,7 +135,8 @@ def _quoted_document(value: Column, scalars: bool, marked: Column | None = None)
     is_string = F.schema_of_variant(value) == "STRING"
     text = F.try_variant_get(value, "$", "string")
     if marked is not None:
-        text = F.when(marked & numbers_differ(text), mark_numbers(text)).otherwise(text)
+        alone = F.concat(F.lit(":"), text)  # a document that is just a number also begins a value
+        text = F.when(marked & numbers_differ(alone), mark_numbers(text)).otherwise(text)
     inner = json_document(text)
     if not scalars:
         shape = F.schema_of_variant(inner)

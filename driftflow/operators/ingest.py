@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from driftflow.operators.compute import with_computed
 from driftflow.functions.json import (
-    ENTRY_TYPE, from_json_as_sent, json_document, line_kind, mark_numbers, numbers_differ, object_members,
+    ENTRY_TYPE, json_document, line_kind, mark_numbers, numbers_differ, object_members,
     unmark_numbers, unwrap_members,
 )
 
@@ -147,15 +147,15 @@ def parse_with_rescue(lines: DataFrame, base_schema: StructType, value_col: str
     not take, NULL when nothing), ``parsed_rescue`` (the same with top-level
     quoted JSON unwrapped one level) and ``_corrupt_record`` (the line when it
     is not exactly one JSON object; its parsed columns are then NULL). Numbers
-    in the rescued texts and in STRING fields are written as they were sent.
+    in the rescued texts are written as they were sent.
     """
     value = F.col(value_col)
-    staged = with_computed(lines, _marked=F.coalesce(numbers_differ(value), F.lit(False)))
-    marked = F.col("_marked")
-    staged = with_computed(staged, _doc=json_document(F.when(marked, mark_numbers(value)).otherwise(value)))
+    marked, differ = F.col("_marked"), F.coalesce(numbers_differ(value), F.lit(False))
+    staged = with_computed(lines, _marked=differ, _text=F.when(differ, mark_numbers(value)).otherwise(value))
+    staged = with_computed(staged, _doc=json_document(F.col("_text")))
     staged = with_computed(staged, _members=object_members(F.col("_doc")))
     is_object = F.col("_members").isNotNull()
-    staged = with_computed(staged, _typed=F.when(is_object, from_json_as_sent(value, base_schema)))
+    staged = with_computed(staged, _typed=F.when(is_object, F.from_json(value, base_schema)))
     staged = with_rescue_map(staged, "_members", "_typed", base_schema, "_rescue_map")
     has_rescue = F.size(F.col("_rescue_map")) > 0
     carry = [c for c in lines.columns if keep_value or c != value_col]
