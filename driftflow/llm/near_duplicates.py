@@ -24,11 +24,12 @@ from driftflow.llm.common import join_skewed, normalise, slices, stored, table
 SHINGLE = 5
 BANDS, ROWS = 20, 6
 COORDINATES = BANDS * ROWS
-#: Documents of a bucket that all others in it are compared with first. Each further pass takes GROWTH
-#: times as many of those still apart, so that few passes compare the whole bucket.
-CENTRAL, GROWTH = 8, 16
-#: Central documents that travel in one row.
-SLOT = 64
+#: Documents of a bucket that all others in it are compared with, which connects most of a group of copies.
+CENTRAL = 8
+#: Neighbouring classes of sizes differ by this factor, and shingles are counted in so many counters.
+STEP, COUNTERS = 1.03, 1 << 18
+#: Numbers of 64 bits in a text's parity bits.
+PARITY = 8
 
 
 def _mix(x: np.ndarray, seed: int) -> np.ndarray:
@@ -90,22 +91,32 @@ def signatures(row: np.ndarray, unit: np.ndarray, texts: int) -> np.ndarray:
     return _mix(out.view(np.uint64), 5)
 
 
+def _units(texts: list[str]) -> list[bytes]:
+    """32-bit hashes of each text's units of weight."""
+    row, unit = weight_units(texts)
+    ends = np.cumsum(np.bincount(row, minlength=len(texts)))
+    return [own.tobytes() for own in np.split((unit >> np.uint64(32)).astype(np.uint32), ends[:-1])]
+
+
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for low, high in slices(batch["text"]):
             part = batch.iloc[low:high]
-            texts = part["text"].tolist()
-            row, unit = weight_units(texts)
-            marks = signatures(row, unit, len(texts))
+            row, unit = weight_units(part["text"].tolist())
+            marks = signatures(row, unit, len(part))
             bands = np.zeros((len(part), BANDS), dtype=np.uint64)
             for i in range(ROWS):
                 bands = _mix(bands ^ marks[:, i * BANDS:(i + 1) * BANDS], i + 1)
-            small = (unit >> np.uint64(32)).astype(np.uint32)
-            ends = np.cumsum(np.bincount(row, minlength=len(texts)))
-            units = [own.tobytes() for own in np.split(small, ends[:-1])]
-            yield pd.DataFrame({
-                "doc": part["doc"].to_numpy(), "bands": list(bands.view(np.int64)), "units": units,
-                "same": [xxhash.xxh64_intdigest(own) - (1 << 63) for own in units]})
+            ends = np.cumsum(np.bincount(row, minlength=len(part)))
+            same = [xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63) for own in np.split(unit, ends[:-1])]
+            yield pd.DataFrame({"doc": part["doc"].to_numpy(), "bands": list(bands.view(np.int64)), "same": same})
+
+
+def _list_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for low, high in slices(batch["text"]):
+            part = batch.iloc[low:high]
+            yield pd.DataFrame({"doc": part["doc"].to_numpy(), "units": _units(part["text"].tolist())})
 
 
 def similarity(a: bytes, b: bytes) -> float:
@@ -117,13 +128,13 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / (len(left) + len(right) - shared)
 
 
-def _verified(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+def _verified(pairs: DataFrame, listed: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` of documents that are truly similar."""
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x, y) >= least for x, y in zip(a, b)], dtype=bool)
 
-    units = lambda side: signed.select(F.col("doc").alias(side), F.col("units").alias(f"{side}_units"))
+    units = lambda side: listed.select(F.col("doc").alias(side), F.col("units").alias(f"{side}_units"))
     return (pairs.join(units("a"), "a").join(units("b"), "b")
             .where(close.asNondeterministic()("a_units", "b_units")).select("a", "b"))
 
@@ -155,44 +166,105 @@ def components(links: DataFrame) -> DataFrame:
         links = after
 
 
-def _complete(rows: DataFrame, signed: DataFrame, roots: DataFrame, least: float) -> DataFrame:
-    """``roots`` after every two documents of a bucket were compared, unless they are connected anyway.
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    if links.isEmpty():
+        return roots
+    return components(links.unionByName(roots.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
+
+
+def _apart(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``bucket, doc, weight, size, root, n`` of all buckets whose documents are not all connected yet."""
+    parts = stored(rows.join(roots, "doc", "left").withColumn("root", F.coalesce("root", "doc")), "parts")
+    mixed = (parts.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
+             .where("x < y").select("bucket", "n"))
+    return stored(join_skewed(parts, mixed, "bucket", "n", "doc").where("n is not null"), "apart")
+
+
+def _central_links(parts: DataFrame, listed: DataFrame, least: float) -> DataFrame:
+    """Links of each bucket's most central documents, those that share the most buckets, with all others in it."""
+    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc")
+    central = (parts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= CENTRAL)
+               .groupBy("bucket").agg(F.collect_list(F.struct("doc", "root", "size")).alias("central"), F.max("n").alias("most")))
+    met = join_skewed(parts.select("bucket", "doc", "root", "size"), central, "bucket", "most", "doc")
+    # No two texts are more similar than the shorter is long in proportion to the longer.
+    others = F.filter("central", lambda c: (c["root"] != F.col("root")) & (
+        F.least(c["size"], "size") >= least * F.greatest(c["size"], "size")))
+    pairs = met.select(F.col("doc").alias("a"), F.explode(others["doc"]).alias("b"))
+    return _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), listed, least)
+
+
+def size_class(size: np.ndarray) -> np.ndarray:
+    return np.floor(np.log(size) / np.log(STEP) + 1e-9).astype(np.int64)
+
+
+def rare_keys(units: bytes, times: np.ndarray, least: float) -> np.ndarray:
+    """Keys of which two texts share one if they have a similarity of ``least`` or more.
 
-    ``rows`` are the ``bucket, doc, n`` of all buckets. A pass compares a bucket's most central documents,
-    those that share the most buckets, with all others there that they are not connected to. They then
-    leave the bucket, and it is done once the rest of it is connected. Most of a group of copies
-    connects in the first pass, which spares its pairs the comparison.
+    Texts of x and y units that are so similar share at least ``least / (1 + least) * (x + y)`` of them. If
+    every text sorts its units the same way, rare ones first, two such texts share one of the first
+    ``x + 1`` less that number. It depends on both sizes, so there are keys for each class of sizes of
+    the other text. Edited copies that are less similar begin with what only they have.
     """
-    weight = rows.groupBy("doc").agg(F.sum("n").alias("weight"))
-    left = (rows.where("n > 3").select("bucket", "doc").join(weight, "doc")
-            .join(signed.select("doc", (F.length("units") / 4).alias("size")), "doc"))
-    wanted = CENTRAL
-    while True:
-        parts = stored(left.join(roots, "doc", "left").select(
-            "bucket", "doc", "weight", "size", F.coalesce("root", "doc").alias("root")), "parts")
-        mixed = (parts.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
-                 .where("x < y").select("bucket", "n"))
-        parts = stored(join_skewed(parts, mixed, "bucket", "n", "doc").where("n is not null"), "parts")
-        if parts.isEmpty():
-            return roots
-        order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc")
-        central = stored(parts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= wanted), "central")
-        slot = lambda number: F.xxhash64("bucket", number.cast("long")).alias("slot")
-        others = (central.groupBy(slot(F.floor((F.col("nth") - 1) / SLOT)))
-                  .agg(F.collect_list(F.struct("doc", "root", "size")).alias("central"), F.max("n").alias("most")))
-        last = F.floor((F.least("n", F.lit(wanted)) - 1) / SLOT)
-        met = join_skewed(parts.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-                          .select("doc", "root", "size", slot(F.col("number"))), others, "slot", "most", "doc")
-        # No two texts are more similar than the shorter is long in proportion to the longer.
-        apart = F.filter("central", lambda c: (c["root"] != F.col("root")) & (
-            F.least(c["size"], "size") >= least * F.greatest(c["size"], "size")))
-        more = (met.select(F.col("doc").alias("a"), F.explode(apart["doc"]).alias("b"))
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        links = stored(_verified(more, signed, least), "links")
-        if not links.isEmpty():
-            roots = components(links.unionByName(roots.select(F.col("doc").alias("a"), F.col("root").alias("b"))))
-        left = parts.join(central, ["bucket", "doc"], "left_anti").select("bucket", "doc", "weight", "size")
-        wanted *= GROWTH
+    own = np.frombuffer(units, dtype=np.uint32)
+    own = own[np.lexsort((own, times[own % COUNTERS]))].astype(np.uint64)
+    mine = int(size_class(np.array([len(own)]))[0])
+    sizes = np.arange(int(np.ceil(least * len(own) - 1e-9)), int(len(own) / least + 1e-9) + 1)
+    classes, first = np.unique(size_class(sizes), return_index=True)
+    shared = np.ceil(least / (1 + least) * (len(own) + sizes[first]) - 1e-9).astype(np.int64)
+    found = []
+    for other, most in zip(classes.tolist(), (len(own) - shared + 1).tolist()):
+        found.append(_mix(own[:max(most, 1)], 1000 + min(mine, other) * 2048 + max(mine, other)))
+    return np.concatenate(found).view(np.int64)
+
+
+def parity_bits(units: bytes) -> np.ndarray:
+    """For each of 64 * PARITY classes of units, whether the text has an odd number of them.
+
+    A unit that only one of two texts has changes one bit: they differ in at least as many units as bits.
+    """
+    classes = np.frombuffer(units, dtype=np.uint32) % np.uint32(64 * PARITY)
+    odd = np.bincount(classes, minlength=64 * PARITY) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _rare_links(parts: DataFrame, listed: DataFrame, least: float) -> DataFrame:
+    """All links between documents of ``parts`` that are not connected yet."""
+    docs = stored(parts.select("doc", "root").distinct().join(listed, "doc"), "unconnected")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        times = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for own in batch["units"]:
+                times += np.bincount(np.frombuffer(own, dtype=np.uint32) % COUNTERS, minlength=COUNTERS)
+        used = np.flatnonzero(times)
+        yield pd.DataFrame({"counter": used, "n": times[used]})
+
+    times = np.zeros(COUNTERS, dtype=np.int64)
+    counted = docs.select("units").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    times[counted["counter"]] = counted["n"]
+    shared = docs.sparkSession.sparkContext.broadcast(times)
+
+    @F.pandas_udf("array<long>")
+    def keys(units: pd.Series) -> pd.Series:
+        return pd.Series([rare_keys(own, shared.value, least) for own in units], dtype=object)
+
+    @F.pandas_udf("array<long>")
+    def bits(units: pd.Series) -> pd.Series:
+        return pd.Series([parity_bits(own) for own in units], dtype=object)
+
+    keyed = stored(docs.select("doc", "root", F.explode(keys.asNondeterministic()("units")).alias("key")), "keys")
+    mixed = (keyed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
+             .where("x < y").select("key", "n"))
+    known = stored(docs.select("doc", (F.length("units") / 4).alias("size"), bits.asNondeterministic()("units").alias("bits")), "bits")
+    some = join_skewed(keyed, mixed, "key", "n", "doc").where("n is not null").join(known, "doc")
+    some = stored(some.select("key", "doc", "root", "size", *[F.col("bits")[i].alias(f"p{i}") for i in range(PARITY)]), "shared")
+    a, b = some.alias("x"), some.alias("y")
+    differ = sum((F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}"))) for i in range(PARITY)), F.lit(0))
+    # So many units may differ between two texts of a similarity of ``least``.
+    most = (1 - least) / (1 + least) * (F.col("x.size") + F.col("y.size")) + 1e-6
+    pairs = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & (differ <= most))
+    pairs = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+    return _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), listed, least)
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -204,7 +276,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     whole = docs.where(F.col(text) != "").select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    signed = stored(whole.mapInPandas(_sign, f"doc {kind}, bands array<long>, units binary, same long"), "signed")
+    signed = stored(whole.mapInPandas(_sign, f"doc {kind}, bands array<long>, same long"), "signed")
     # Equal documents share all bands: one of them stands for the others.
     rows = (signed.select("doc", "same", F.posexplode("bands").alias("band", "bucket"))
             .groupBy("bucket", "band", "same").agg(F.min("doc").alias("doc"))
@@ -212,12 +284,22 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     buckets = (rows.groupBy("bucket").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"))
                .where("n > 1"))
     rows = stored(join_skewed(rows, buckets, "bucket", "n", "doc").where("n > 1"), "buckets")
+    # Shingles are listed only for documents that meet others.
+    weight = stored(rows.groupBy("doc").agg(F.sum("n").alias("weight")), "weights")
+    listed = stored(whole.join(weight.select("doc"), "doc", "left_semi").mapInPandas(_list_units, f"doc {kind}, units binary"), "units")
     centre = F.explode(F.array("first", "last")).alias("b")
     pairs = rows.select(F.col("doc").alias("a"), centre).where("a != b")
-    links = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                      signed, least)
-    roots = components(links)
-    joined = _complete(rows, signed, roots, least)
+    roots = components(_verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                                 listed, least))
+    # Two documents are compared already; larger buckets may hold more links.
+    sized = weight.join(listed.select("doc", (F.length("units") / 4).alias("size")), "doc")
+    left = stored(rows.where("n > 3").select("bucket", "doc").join(sized, "doc"), "left")
+    for links in (_central_links, _rare_links):
+        parts = _apart(left, roots)
+        if parts.isEmpty():
+            break
+        roots = _merged(roots, stored(links(parts, listed, least), "links"))
+    joined = roots
     # Back from the documents that stood for equal ones to all.
     equal = signed.groupBy("same").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
     named = equal.join(joined, F.col("first") == F.col("doc"), "left").select(
