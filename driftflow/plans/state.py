@@ -240,3 +240,52 @@ def synth_time_columns(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEE
 STREAM_TABLE_SCAN_SQL = "SELECT * FROM customer_state"
 
 FORMAT_CUSTOMER_KEYS_SQL = "SELECT c_custkey, 'S' || c_custkey AS customer_id FROM customer"
+
+
+def customers_by_country_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers per country at the start of every month, and how many came and went since the month before.
+
+    A customer counts for the country of a version that was valid then. Versions are turned into the months
+    that they cover, so customers and months meet without a join, and each customer's months are
+    reduced in every task before they are shuffled.
+    """
+    versions = spark.read.parquet(f"{sf_dir}/customer_history.parquet").select(
+        "customer_id", F.col("personal_info.address.country").alias("country"),
+        F.col("__start_at").alias("start"), F.col("__end_at").alias("end"))
+    latest = versions.agg(F.max(F.greatest("start", "end"))).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "month date, country string, live bigint, gained bigint, lost bigint")
+    last = F.trunc(F.lit(latest), "month")
+    begin = F.trunc("start", "month")
+    first = F.when(F.col("start") > begin, F.add_months(begin, 1)).otherwise(begin)
+    final = F.coalesce(F.trunc("end", "month"), last)
+    covered = (versions.withColumn("month", F.explode(F.when(first <= final, F.sequence(first, final, F.expr("interval 1 month")))))
+               .where("end is null or month < end"))
+    # Each month also counts as the month before of the next one.
+    seen = covered.select("customer_id", "country", F.explode(F.array(
+        F.struct("month", F.lit(1).alias("now"), F.lit(0).alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), F.lit(0).alias("now"), F.lit(1).alias("before")))).alias("at"))
+    each = (seen.select("customer_id", "country", "at.*").where(F.col("month") <= last)
+            .groupBy("customer_id", "country", "month").agg(F.max("now").alias("now"), F.max("before").alias("before")))
+    return each.groupBy("month", "country").agg(
+        F.sum("now").alias("live"), F.count_if(F.col("now") > F.col("before")).alias("gained"), F.count_if(F.col("now") < F.col("before")).alias("lost"))
+
+
+CUSTOMERS_BY_COUNTRY_MONTH_SQL = """
+WITH ends AS (
+    SELECT min(__start_at) AS low, greatest(max(__start_at), max(__end_at)) AS high FROM customer_history
+), months AS (
+    SELECT unnest(generate_series(date_trunc('month', low)::TIMESTAMP, high, INTERVAL 1 MONTH)) AS t FROM ends
+), counting AS (
+    SELECT DISTINCT t, customer_id, personal_info.address.country AS country
+    FROM months JOIN customer_history ON __start_at <= t AND (__end_at IS NULL OR __end_at > t)
+), compared AS (
+    SELECT coalesce(a.t, b.t + INTERVAL 1 MONTH) AS t, coalesce(a.country, b.country) AS country,
+           a.t IS NOT NULL AS now, b.t IS NOT NULL AS before
+    FROM counting a FULL JOIN counting b
+      ON a.t = b.t + INTERVAL 1 MONTH AND a.customer_id = b.customer_id AND a.country IS NOT DISTINCT FROM b.country
+)
+SELECT t::DATE AS month, country, count_if(now)::BIGINT AS live, count_if(now AND NOT before)::BIGINT AS gained,
+       count_if(before AND NOT now)::BIGINT AS lost
+FROM compared WHERE t IN (SELECT t FROM months) GROUP BY ALL
+"""

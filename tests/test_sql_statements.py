@@ -39,6 +39,7 @@ CASES = {
                                  payments.PAYMENT_PRODUCTS_FLATTEN_SQL),
     "payment_corrupt_lines": (payments.payment_corrupt_lines, payments.PAYMENT_CORRUPT_LINES_SQL),
     "stream_table_scan": (state.stream_table_scan, state.STREAM_TABLE_SCAN_SQL),
+    "customers_by_country_month": (state.customers_by_country_month, state.CUSTOMERS_BY_COUNTRY_MONTH_SQL),
     "format_customer_keys": (state.format_customer_keys, state.FORMAT_CUSTOMER_KEYS_SQL),
 }
 
