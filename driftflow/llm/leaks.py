@@ -76,34 +76,42 @@ class Finder:
             return
         text = normalise(raw)
         done: set[int] = set()
-        tried: dict[int, int] = {}
+        tried: set[tuple[int, int]] = set()
         for last, (size, places) in self.automaton.iter(text):
             for number, offset in places:
                 if number in done:
                     continue
                 key, item, budget, masks, reverse = self.items[number]
-                begin = last + 1 - size - offset
-                # Windows reach `budget` further than needed, so that nearby hits share one check.
-                if begin <= tried.get(number, -1 << 60):
+                # One check serves all begins of a stretch, so that nearby hits share it.
+                stretch = (last + 1 - size - offset) // (budget + 1)
+                if (number, stretch) in tried:
                     continue
-                tried[number] = begin + budget
+                tried.add((number, stretch))
+                begin = stretch * (budget + 1)
                 low = max(0, begin - budget)
-                window = text[low:begin + len(item) + 2 * budget]
+                window = text[low:max(0, begin + len(item) + 2 * budget)]
                 distance, end = best_match(item, masks, window)
+                if not budget and not self._whole_words(text, begin, begin + len(item)):
+                    continue
                 if distance <= budget:
                     done.add(number)
                     back = best_match(item[::-1], reverse, window[:end][::-1])[1]
                     yield key, low + end - back, low + end, distance
 
+    @staticmethod
+    def _whole_words(text: str, start: int, end: int) -> bool:
+        return text[start - 1:start] in ("", " ") and text[end:end + 1] in ("", " ")
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text", error_share: float = 0.06,
-               least: int = 30, block: int = 20_000) -> DataFrame:
+               least: int = 1, block: int = 20_000) -> DataFrame:
     """Test items found in documents: ``doc_id, item_id, start, end, distance``.
 
     One row per document and item, for the first occurrence; ``start`` and ``end`` are offsets in
-    the normalised text. An item may differ by ``error_share`` of its characters. Items of fewer
-    than ``least`` normalised characters, null or empty ones identify nothing and are not searched.
+    the normalised text. An item may differ by ``error_share`` of its characters; one too short
+    for any error must occur as whole words. Items of fewer than ``least`` normalised characters, null or
+    empty ones are not searched.
     A task holds one ``block`` of items at a time, so the item table may have any size.
     """
     known = items.where(F.col(item_text).isNotNull()).select(item_id, item_text).distinct()

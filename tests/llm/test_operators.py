@@ -89,6 +89,28 @@ def test_leaks_are_found_despite_edits(spark):
     assert leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_recurring_pieces_are_found_like_by_brute_force():
+    pick = random.Random(9)
+    items, texts = [], []
+    for number in range(250):
+        part = "".join(pick.choice("abc") for _ in range(pick.randint(2, 6)))
+        item = "".join(pick.choice([part, part, part[::-1], "ab"]) for _ in range(pick.randint(12, 25)))[:90]
+        body = list(item)
+        for _ in range(pick.randint(0, int(len(item) * 0.06) + 2)):
+            body[pick.randrange(len(body))] = pick.choice("abcd")
+        items.append((number, item))
+        texts.append(part * pick.randint(0, 9) + "".join(body) + part * pick.randint(0, 9))
+    for (number, item), text in zip(items, texts):
+        found = [hit[0] for hit in leaks.Finder([(number, item)], 0.06, 1).find(text)]
+        assert found == [number] * (distance_to_substring(item, text) <= int(len(item) * 0.06)), (item, text)
+
+
+def test_short_items_must_be_whole_words():
+    finder = leaks.Finder([(1, "Is it?"), (2, "it")], 0.06, 1)
+    assert sorted(hit[:3] for hit in finder.find("This item: is it so")) == [(1, 10, 15), (2, 13, 15)]
+    assert [hit[0] for hit in finder.find("this item is item")] == []
+
+
 # --- near-duplicates ----------------------------------------------------------------------------
 
 def test_classes_equal_exact_similarity(spark):
