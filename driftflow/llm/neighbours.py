@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftflow.llm.common import table
+from driftflow.llm.common import stored, table
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, neighbours: int = 5, vec_id:
     Vectors stay where they are; every task hashes its own and probes them with one ``block`` of
     queries at a time, so neither side has to fit in memory and no bucket is gathered anywhere. Ties go to
     the smaller id. Null and zero vectors and those with a null or non-finite component, or of
-    another length than most, take no part.
+    another length than most, take no part. A query that finds fewer than ``neighbours`` in the buckets
+    it visits goes on to all buckets, so it has fewer only if there are no more vectors.
     """
     def usable(rows: DataFrame) -> DataFrame:
         number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -105,8 +106,19 @@ def nearest(queries: DataFrame, vectors: DataFrame, neighbours: int = 5, vec_id:
     dimension = common["n"] if common else 1
     index = index or Index(dimension)
     base, wanted = (rows.where(F.size("v") == dimension) for rows in (base, wanted))
+    near = stored(_search(wanted, base, neighbours, index, block, everywhere=False), "near")
+    enough = near.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= neighbours)
+    few = stored(wanted.join(enough, "id", "left_anti"), "few")
+    if few.isEmpty():
+        return near
+    kept = near.join(few.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+    return kept.select(near.columns).unionByName(_search(few, base, neighbours, index, block, everywhere=True))
+
+
+def _search(wanted: DataFrame, base: DataFrame, neighbours: int, index: Index, block: int, everywhere: bool) -> DataFrame:
+    """Ranked neighbours among the vectors of visited buckets or, ``everywhere``, among all."""
     blocks = max(1, -(-wanted.count() // block))
-    context, found = vectors.sparkSession.sparkContext, None
+    context, found = base.sparkSession.sparkContext, None
     for number in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).collect()
         shared = context.broadcast((np.array([r["id"] for r in rows]), [r["v"] for r in rows]))
@@ -116,7 +128,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, neighbours: int = 5, vec_id:
             if not len(ids):
                 return
             raw, unit = _unit(vectors_)
-            keys = probes(index, unit)
+            keys = None if everywhere else probes(index, unit)
             for batch in batches:
                 for low in range(0, len(batch), 4096):
                     part = batch.iloc[low:low + 4096]
@@ -129,11 +141,13 @@ def nearest(queries: DataFrame, vectors: DataFrame, neighbours: int = 5, vec_id:
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _best(index: Index, neighbours: int, ids: np.ndarray, raw: np.ndarray, unit: np.ndarray, keys: np.ndarray,
+def _best(index: Index, neighbours: int, ids: np.ndarray, raw: np.ndarray, unit: np.ndarray, keys: np.ndarray | None,
           others: np.ndarray, vectors: list) -> pd.DataFrame:
     """The nearest candidates of each query among some vectors."""
     other_raw, other_unit = _unit(vectors)
-    allowed = candidates(index, keys, other_unit) & (ids[:, None] != others)
+    allowed = ids[:, None] != others
+    if keys is not None:
+        allowed &= candidates(index, keys, other_unit)
     # Rounded, so that equal vectors tie whatever the order of summation.
     score = np.where(allowed, np.round(unit @ other_unit.T, 12), -np.inf)
     cut = max(0, score.shape[1] - neighbours)

@@ -228,6 +228,15 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert neighbours.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_small_tables_give_all_neighbours(spark):
+    for size in (1, 2, 4, 7):
+        data = np.random.default_rng(size).standard_normal((size, 64))
+        vectors = frame(spark, [(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+        found = neighbours.nearest(vectors, vectors).toPandas()
+        assert len(found) == size * min(5, size - 1)
+        assert all(sorted(own["rank"]) == list(range(1, len(own) + 1)) for _, own in found.groupby("query_id"))
+
+
 # --- quality ------------------------------------------------------------------------------------
 
 def test_quality_separates_held_out_texts(spark):
