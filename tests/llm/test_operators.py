@@ -208,6 +208,25 @@ def test_lists_and_links_of_an_article_stay_however_long_it_is(paragraphs):
     assert html_text.main_blocks(page) == [*text, *items, "Source of it"]
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='content has-sidebar'>{}</div>", "<article class='post comments-open'>{}</article>", "<form>{}</form>",
+    "<article><svg/>{}</article>", "<form><div class=page-banner><main>{}</main></div></form>", "<article>{}</article>",
+    "<div>{}</div>", "<section id=related-work>{}</section>"])
+def test_the_article_is_found_whatever_wraps_it(around):
+    text = [f"{sentence(i, 30)}, {sentence(i + 99, 30)}." for i in range(6)]
+    inner = f"<p>{text[0]}</p><section id='related-work'><p>{text[1]}</p></section>" + "".join(f"<p>{t}</p>" for t in text[2:])
+    page = ("<body><nav><a href=x>Home</a></nav><div class=ad><p>Buy it now, or never.</p></div>" + around.format(inner)
+            + "<div id=comments><article><p>" + f"{sentence(7, 90)}, yes. " * 9 + "</p></article></div>"
+            + "<div><p>An unrelated paragraph, which stands elsewhere.</p></div><footer>Bye.</footer></body>")
+    assert html_text.main_blocks(page) == text
+
+
+def test_a_headline_above_the_article_stays():
+    text = [f"{sentence(i, 30)}, {sentence(i + 99, 30)}." for i in range(3)]
+    page = "<h1>Title</h1><div>" + "".join(f"<p>{t}</p>" for t in text) + "</div><div><p>Else, where.</p></div>"
+    assert html_text.main_blocks(page) == ["Title", *text]
+
+
 # --- neighbours ---------------------------------------------------------------------------------
 
 def test_neighbours_reach_the_recall_of_brute_force(spark):
