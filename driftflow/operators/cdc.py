@@ -75,11 +75,14 @@ def history_by_key(df: DataFrame, keys: list[str], seq: str, tie_break: list[Col
     (NULL) when it is the key's last change. Output: the change's columns
     except ``seq``, then ``__start_at`` and ``__end_at``.
     """
-    kept = latest_by_key(df, [*keys, seq], tie_break)
-    with_next = next_in_key(kept, keys, seq, END, split)
-    versions = with_next.where(~is_delete(delete_when))
-    cols = [c for c in df.columns if c != seq]
-    return versions.select(*cols, F.col(seq).alias(START), F.col(END))
+    return versions_of_changes(latest_by_key(df, [*keys, seq], tie_break), keys, seq, delete_when, split)
+
+
+def versions_of_changes(changes: DataFrame, keys: list[str], seq: str, delete_when: str | None = None,
+                        split: Column | None = None) -> DataFrame:
+    """The versions of :func:`history_by_key` from changes that are already one per key and ``seq``."""
+    versions = next_in_key(changes, keys, seq, END, split).where(~is_delete(delete_when))
+    return versions.select(*[c for c in changes.columns if c != seq], F.col(seq).alias(START), F.col(END))
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Rows are hash-bucketed by key into ``_bucket`` partitions. A micro-batch
 reads only the buckets its keys fall into, merges, and writes them to a new
 folder. A small list of each bucket's current folder is switched last, so a run
-stopped at any point leaves the earlier state whole. Merges are idempotent: a
+stopped at any point leaves the earlier state whole. Histories are also bucketed by time, so that a
+late change to a key with a long history rewrites only the part around it. Merges are idempotent: a
 replayed micro-batch changes nothing. Folders that no bucket uses any more stay
 until the table's owner removes them.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructType
 
 from driftflow import fs
-from driftflow.operators.cdc import history_by_key, latest_by_key
+from driftflow.operators.cdc import END, START, latest_by_key, next_in_key, versions_of_changes
 
 BUCKET = "_bucket"
 BATCH = "_batch"
@@ -29,6 +30,8 @@ HIDDEN = [SEQ, *ARRIVAL, BUCKET]
 
 BUCKET_BYTES = 128 * 1024 * 1024
 MIN_BUCKETS = 8
+#: Most buckets that the history of one key is dealt into, by time.
+MOST_PERIODS = 16
 
 
 def choose_buckets(size: int) -> int:
@@ -188,15 +191,46 @@ class Scd1Table(_BucketedTable):
         self.replace(touched, latest_by_key(rows, self.keys, _order()))
 
 
+class _TimedTable(_BucketedTable):
+    """Buckets by key and by period of ``time``. Those that one key may fall into are neighbours, a group."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], time: str, buckets: int = MIN_BUCKETS):
+        super().__init__(spark, path, keys, buckets)
+        self.time = time
+
+    @staticmethod
+    def group_size(count: int) -> int:
+        return max(1, min(MOST_PERIODS, count // 4))
+
+    def period(self, rows: DataFrame) -> Column:
+        kind = rows.schema[self.time].dataType.typeName()
+        if kind.startswith("timestamp") or kind == "date":
+            return _by_day(self.time)
+        return F.floor(F.col(self.time) / F.lit(1024))
+
+    def placed(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        count = count or self.bucket_count()
+        size = self.group_size(count)
+        part = F.pmod(F.xxhash64(*self.keys, self.period(rows)), F.lit(size))
+        return rows.withColumn(BUCKET, (bucket_of(self.keys, count // size) * size + part).cast("int"))
+
+    def groups_of(self, buckets: list[int]) -> list[int]:
+        """All buckets that keys of the given ones may fall into."""
+        size = self.group_size(self.bucket_count())
+        return [first * size + i for first in sorted({b // size for b in buckets}) for i in range(size)]
+
+
 class Scd2Table:
-    """Change log (one change per key and sequence) plus the history derived from it.
-    Touched buckets of both are recomputed from the log, so late changes land
-    in the right interval."""
+    """Change log (one change per key and sequence) plus the history derived from it, in equal buckets.
+
+    A change alters its own version and the end of the one before it. Only the buckets of these are
+    written; of the others that their keys fall into, only keys and times are read.
+    """
 
     def __init__(self, spark: SparkSession, log_path: str, history_path: str,
                  keys: list[str], delete_when: str | None, buckets: int = MIN_BUCKETS):
-        self.log = _BucketedTable(spark, log_path, keys, buckets)
-        self.history = _BucketedTable(spark, history_path, keys, buckets)
+        self.log = _TimedTable(spark, log_path, keys, SEQ, buckets)
+        self.history = _TimedTable(spark, history_path, keys, START, buckets)
         self.keys, self.delete_when = keys, delete_when
 
     def fit(self, bucket_bytes: int = BUCKET_BYTES) -> None:
@@ -204,13 +238,17 @@ class Scd2Table:
         history left behind by a stop in between is brought in line as well."""
         count = self.log.outgrown(bucket_bytes)
         if count:
-            self.log.rewrite(self.log.read(), count, self._spread(self.log.read(), SEQ))
-        if self.log.exists() and self.history.bucket_count() != self.log.bucket_count():
             log = self.log.read()
-            self.history.rewrite(self._versions(log), self.log.bucket_count(), self._spread(log, "__start_at"))
+            self.log.rewrite(log, count, self.log.period(log))
+        if self.log.exists() and self.history.bucket_count() != self.log.bucket_count():
+            versions = self._versions(self.log.read())
+            self.history.rewrite(versions, self.log.bucket_count(), self.history.period(versions))
 
     def _versions(self, log: DataFrame) -> DataFrame:
-        return history_by_key(log, self.keys, SEQ, [F.col(c) for c in ARRIVAL], self.delete_when)
+        return versions_of_changes(log, self.keys, SEQ, self.delete_when)
+
+    def _times(self, buckets: list[int]) -> DataFrame:
+        return self.log.read(buckets).select(*self.keys, SEQ, BUCKET)
 
     def merge(self, changes: DataFrame) -> None:
         changes = self.log.placed(changes)
@@ -219,16 +257,19 @@ class Scd2Table:
             return
         rows = changes if prior is None else prior.unionByName(changes, allowMissingColumns=True)
         self.log.replace(touched, latest_by_key(rows, [*self.keys, SEQ], [F.col(c) for c in ARRIVAL]),
-                         self._spread(rows, SEQ))
-        log = self.log.read(touched)
-        self.history.replace(touched, self._versions(log), self._spread(log, "__start_at"))
-
-    @staticmethod
-    def _spread(df: DataFrame, col: str) -> Column:
-        dtype = df.schema[SEQ].dataType.typeName()
-        if dtype.startswith("timestamp") or dtype == "date":
-            return _by_day(col)
-        return F.floor(F.col(col) / F.lit(1024))
+                         self.log.period(rows))
+        near = self.log.groups_of(touched)
+        stale = set(touched)
+        if len(stale) < len(near):
+            changed = changes.select(*self.keys, F.col(SEQ).alias(END))
+            before = next_in_key(self._times(near), self.keys, SEQ, END).join(changed, [*self.keys, END], "left_semi")
+            stale |= {row[0] for row in before.select(BUCKET).distinct().collect()}
+        log = self.log.read(sorted(stale))
+        others = [b for b in near if b not in stale]
+        if others:
+            log = log.unionByName(self._times(others), allowMissingColumns=True)
+        versions = self._versions(log).where(F.col(BUCKET).isin(sorted(stale)))
+        self.history.replace(sorted(stale), versions, self.history.period(versions))
 
     def read(self) -> DataFrame:
         return self.history.read()
