@@ -37,8 +37,10 @@ def default_vocabulary() -> str:
 
 #: Characters worked on at a time: the more, the fewer words are scored again.
 SLICE = 4_000_000
-#: Longer words are cut, so that products of piece probabilities stay within the range of a double.
+#: Longer words, such as texts without spaces, are scored in windows of this size, so that products of piece
+#: probabilities stay within the range of a double. Windows overlap by as much as nearly all pieces are long.
 LONGEST = 24
+OVERLAP = 16
 LEAST_LOG = -28.0
 
 
@@ -56,19 +58,30 @@ def _forward(edges: Edges, lengths: np.ndarray, weights: np.ndarray) -> tuple[np
     return sums, source, target
 
 
-def _words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Distinct lower-case words, and for each occurrence its word and text."""
+def _windows(word: str) -> list[tuple[str, int]]:
+    """Parts of a word and how often each counts. What two windows share counts once less: a word's probability is
+    that of each window, given the part before it, so that segmentations may run across windows."""
+    out = [(word[:LONGEST], 1)]
+    for end in range(LONGEST, len(word), LONGEST - OVERLAP):
+        out += [(word[end - OVERLAP:end], -1), (word[end - OVERLAP:end - OVERLAP + LONGEST], 1)]
+    return out
+
+
+def _words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct lower-case words, and for each occurrence its word, its text and how often it counts."""
     own = [normalise(text).split() if text else [] for text in texts]
     codes, names = pd.factorize(np.array([w for words in own for w in words], dtype=object))
     text = np.repeat(np.arange(len(texts)), [len(w) for w in own])
     names = [SPACE + name for name in names]
-    if max(map(len, names), default=0) > LONGEST:
-        parts = [[name[i:i + LONGEST] for i in range(0, len(name), LONGEST)] for name in names]
-        sizes = np.array([len(p) for p in parts])
-        first, times = np.cumsum(sizes) - sizes, sizes[codes]
-        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        return [p for own in parts for p in own], np.repeat(first[codes], times) + within, np.repeat(text, times)
-    return names, codes, text
+    if max(map(len, names), default=0) <= LONGEST:
+        return names, codes, text, np.ones(len(codes))
+    parts = [_windows(name) for name in names]
+    sizes = np.array([len(p) for p in parts])
+    first, times = np.cumsum(sizes) - sizes, sizes[codes]
+    at = np.repeat(first[codes], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    part, distinct = pd.factorize(np.array([name for own in parts for name, _ in own], dtype=object))
+    sign = np.array([sign for own in parts for _, sign in own], dtype=float)
+    return list(distinct), part[at], np.repeat(text, times), sign[at]
 
 
 @dataclass
@@ -82,7 +95,7 @@ class LanguageModel:
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Log probability of each text in each language."""
         total = np.tile(self.prior, (len(texts), 1))
-        words, codes, text = _words(texts)
+        words, codes, text, sign = _words(texts)
         if words:
             weights = np.exp(np.maximum(self.pieces, LEAST_LOG))
             logs = []
@@ -91,7 +104,7 @@ class LanguageModel:
                 logs.append(np.log(sums[np.cumsum(lengths + 1) - 1]))
             logs = np.concatenate(logs)
             for i in range(len(self.languages)):
-                total[:, i] += np.bincount(text, logs[codes, i], minlength=len(texts))
+                total[:, i] += np.bincount(text, logs[codes, i] * sign, minlength=len(texts))
         return total
 
 
@@ -111,11 +124,11 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", vocabulary: s
         for batch in batches:
             for low, high in slices(batch["text"], SLICE):
                 part = batch.iloc[low:high]
-                words, codes, row = _words(part["text"].tolist())
+                words, codes, row, sign = _words(part["text"].tolist())
                 if not words:
                     continue
                 of, names = pd.factorize(part["lang"])
-                times = np.bincount(of[row] * len(words) + codes, minlength=len(names) * len(words)).reshape(-1, len(words))
+                times = np.bincount(of[row] * len(words) + codes, sign, minlength=len(names) * len(words)).reshape(-1, len(words))
                 done = 0
                 for edges, lengths, _ in pieces.lattices(words):
                     share = _posterior(edges, lengths, prior[edges.piece])
@@ -134,10 +147,11 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", vocabulary: s
               .toPandas())
     languages = sorted(counts["lang"].unique())
     size = pieces_at(path).size + 1
-    table_ = np.full((size, len(languages)), 0.1)
+    table_ = np.zeros((size, len(languages)))
     for i, name in enumerate(languages):
         own = counts[counts["lang"] == name]
-        table_[own["piece"], i] += own["n"]
+        table_[own["piece"], i] = own["n"]
+    table_ = np.maximum(table_, 0) + 0.1
     return LanguageModel(languages, np.zeros(len(languages)), np.log(table_ / table_.sum(axis=0)), path)
 
 

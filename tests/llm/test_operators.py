@@ -51,6 +51,22 @@ def test_language_is_recognised_and_odd_texts_are_undetermined(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_words_sum_all_segmentations_however_long_they_are(spark):
+    docs = frame(spark, [(i, t, "en") for i, t in enumerate([ENGLISH, ENGLISH.replace(" ", "")])], "doc_id long, text string, lang string")
+    model = language.train(docs)
+    pieces = language.pieces_at(model.vocabulary)
+    weight = model.pieces[:, 0].clip(language.LEAST_LOG)
+    for text in ["winter", ENGLISH.replace(" ", ""), ENGLISH.replace(" ", "") * 20]:
+        word = "▁" + text
+        total = [0.0] + [-np.inf] * len(word)
+        numbers = {name: i for i, name in enumerate(pieces.names)}
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - 40), end):
+                if word[start:end] in numbers:
+                    total[end] = np.logaddexp(total[end], total[start] + weight[numbers[word[start:end]]])
+        assert model.score([text])[0, 0] == pytest.approx(total[-1], rel=2e-3)
+
+
 def test_language_without_training_rows(spark):
     docs = frame(spark, [(1, "hello")])
     model = language.train(docs.selectExpr("doc_id", "text", "cast(null as string) lang"))
