@@ -61,6 +61,21 @@ def slices(texts: Sequence[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int
         yield start, len(texts)
 
 
+def heaviest(values: DataFrame, weight: str, most: int) -> DataFrame:
+    """Rows of the greatest weights (counts from 1 on), up to ``most``.
+
+    A histogram of weights, sixteen steps to a doubling, gives the least weight that counts, so rows are never
+    ranked in one place. All rows of a step are taken, or none."""
+    step = F.floor(F.log2(F.col(weight)) * 16)
+    taken, least = 0, None
+    for row in values.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["step"]
+    return values.where(F.lit(False) if least is None else step >= least)
+
+
 def join_skewed(rows: DataFrame, values: DataFrame, key: str, weight: str, spread: str,
                 hot: int = 5000) -> DataFrame:
     """Left join of ``rows`` with one row of ``values`` per ``key``, however common a key is.

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftflow.llm.common import id_remainder, slices, stored, table
+from driftflow.llm.common import heaviest, id_remainder, slices, stored, table
 
 #: Bytes of context of each predictor, and the size of its table.
 ORDERS = (1, 2, 3, 5)
@@ -200,16 +200,16 @@ def score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: st
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` of every text.
 
     ``base_score`` is the unigram score over words, ``score`` the mixed model's; both are log10
-    probabilities of the whole text. Null text counts as empty: only its end is scored. Counts of the
+    probabilities of the whole text. Null text counts as empty: only its end is scored. Counts of up to
     ``common`` most frequent words travel to all tasks; all other words meet their counts by shuffle,
-    where none can hold more than 1/``common`` of all words.
+    where none holds much more than 1/``common`` of all words.
     """
     texts = lambda rows: rows.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     counts = stored(texts(training).mapInPandas(_count_words, "word long, n long").groupBy("word")
                     .agg(F.sum("n").alias("n")), "words")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     total, distinct = sums["n"], sums["v"]
-    top = counts.orderBy(F.desc("n"), "word").limit(common).toPandas().sort_values("word")
+    top = heaviest(counts, "n", common).toPandas().sort_values("word")
     shared = docs.sparkSession.sparkContext.broadcast((
         train(training, text), np.append(top["word"].to_numpy(np.int64), np.iinfo(np.int64).max),
         np.append(top["n"].to_numpy(np.int64), 0)))

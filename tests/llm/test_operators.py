@@ -9,7 +9,7 @@ import pytest
 
 from driftflow.llm import (html_text, language, leaks, near_duplicates, neighbours, perplexity, quality,
                            repeats, secrets, tokens)
-from driftflow.llm.common import join_skewed, normalise
+from driftflow.llm.common import heaviest, join_skewed, normalise
 
 ENGLISH = "the house and the river with that other thing which was there before the winter came again"
 GERMAN = "das Haus und der Fluss mit dem anderen Ding welches nicht immer dort war bevor der Winter kam"
@@ -36,6 +36,13 @@ def test_skewed_join_keeps_every_row(spark):
     assert len(found) == 60 and found[0] is None and found[1] == 40 and found[3] == 1
 
 
+def test_heaviest_rows_are_cut_off_between_weights(spark):
+    rows = frame(spark, [(i, n) for i, n in enumerate([1] * 20 + [2] * 5 + [3, 900, 1000, 1 << 40])], "id long, n long")
+    weights = lambda most: sorted(r["n"] for r in heaviest(rows, "n", most).collect())
+    assert weights(5) == [3, 900, 1000, 1 << 40] and weights(9) == [2] * 5 + weights(5) and len(weights(99)) == 29
+    assert weights(0) == [] == heaviest(rows.limit(0), "n", 5).collect()
+
+
 # --- language -----------------------------------------------------------------------------------
 
 def test_language_is_recognised_and_odd_texts_are_undetermined(spark):
