@@ -1,3 +1,6 @@
+import json
+import time
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -83,3 +86,14 @@ def test_paths_of_deeply_nested_documents(spark):
     assert {(top, True, "array"), (f"{top}[]", False, "integer"), (f"{top}[].b", True, "string")} <= found
     assert len(found) == 15
     assert json_nodes(docs.where("doc is null"), "doc", []).count() == 0
+
+
+def test_names_are_found_in_one_pass_over_long_quoted_documents(spark):
+    # Made-up documents: a long text full of quotes next to names that differ only by case.
+    quoted = json.dumps(json.dumps({"x": ['"'] * 20000}))
+    docs = ['{"t":%s,"x":[{"Tier":1},{"Other":2}]}' % quoted] * 4
+    started = time.monotonic()
+    assert _merge(spark, docs) == "STRUCT<t: STRING, x: ARRAY<STRUCT<Other: BIGINT, Tier: BIGINT>>>"
+    assert _merge(spark, ['{"t":%s,"x":[{"Tier":1},{"tier":2}]}' % quoted]) == (
+        "STRUCT<t: STRING, x: ARRAY<STRUCT<Tier: BIGINT, tier: BIGINT>>>")
+    assert time.monotonic() - started < 30
