@@ -92,3 +92,11 @@ def test_unwrap_given_number_of_levels(spark, depth):
     rows = spark.createDataFrame([(text,), ("{x",)], "v string").select(unwrap_json_text(F.col("v"), depth=depth).alias("u"))
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
     assert [json.loads(rows.first()["u"]), rows.collect()[1]["u"]] == [expected, "{x"]
+
+
+def test_only_whole_documents_are_unwrapped(spark):
+    cases = {" 42 ": "42", "-15e1": "-150.0", " null": "null", "true ": "true", "[1]": "[1]", '"q"': '"q"',
+             "nullx": '"nullx"', "1-2": '"1-2"', "true false": '"true false"', "-": '"-"', "+5": '"+5"', "": '""'}
+    rows = spark.createDataFrame([(json.dumps({"a": text}), want) for text, want in cases.items()], "doc string, want string")
+    for row in rows.select("want", unwrap_json_text(F.col("doc")).alias("got")).collect():
+        assert row.got == '{"a":%s}' % row.want
