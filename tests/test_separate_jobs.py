@@ -59,3 +59,13 @@ def test_one_failing_feed_does_not_lose_the_others(spark, scratch):
     assert isinstance(outcomes[0].error, SchemaCapExceeded) and outcomes[1].error is None
     assert [tuple(r) for r in outcome_counts(spark, outcomes).collect()] == [
         ("t", None, None, None, None, None), ("u", 1, 0, 0, 1, 1)]
+
+
+def test_refresh_copies_no_stored_rows_into_memory(spark, scratch, monkeypatch):
+    landing, kept = os.path.join(scratch, "landing"), []
+    land_lines(_lines(spark, WAVE1, 1), landing)
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    run = refresh_feed(spark, SPEC, landing, scratch)
+    assert run.silver().count() > 0 and not kept
