@@ -30,6 +30,8 @@ CENTRAL = 8
 STEP, COUNTERS = 1.03, 1 << 18
 #: Numbers of 64 bits in a text's parity bits.
 PARITY = 8
+#: Keys of a document that tell whether another one has met it already.
+FIRST = 8
 
 
 def _mix(x: np.ndarray, seed: int) -> np.ndarray:
@@ -227,6 +229,35 @@ def parity_bits(units: bytes) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def pairs_that_meet(keyed: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of documents that share a key, have different roots and may be similar by size and parity bits.
+
+    ``keyed`` has ``doc, root, key``; ``known`` has ``doc, size, bits``. Two edited copies share hundreds of keys but
+    are paired at one: the first in an order that is the same for all documents, the most common keys first. Each
+    document knows its ``FIRST`` first keys. Only pairs that have none of these in common are made more than once.
+    """
+    mark = F.xxhash64("doc")
+    mixed = (keyed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"),
+                                      F.sum(F.shiftright(mark, 32)).alias("high"),
+                                      F.sum(mark.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")).where("x < y")
+             # Of the keys that the same documents have, one is enough.
+             .groupBy("n", "high", "low").agg(F.min("key").alias("key")).select("key", "n"))
+    own = Window.partitionBy("doc")
+    nth = F.dense_rank().over(own.orderBy(F.desc("n"), "key"))
+    first = F.collect_set(F.when(F.col("nth") <= FIRST, F.struct("nth", "key"))).over(own)
+    before = F.slice(F.sort_array(first)["key"], F.lit(1), F.least(F.col("nth") - 1, F.lit(FIRST)))
+    some = (join_skewed(keyed, mixed, "key", "n", "doc").where("n is not null")
+            .withColumn("nth", nth).withColumn("before", before).join(known, "doc"))
+    some = stored(some.select("key", "doc", "root", "size", "before", *[F.col("bits")[i].alias(f"p{i}") for i in range(PARITY)]), "shared")
+    a, b = some.alias("x"), some.alias("y")
+    differ = sum((F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}"))) for i in range(PARITY)), F.lit(0))
+    # So many units may differ between two texts of a similarity of ``least``.
+    most = (1 - least) / (1 + least) * (F.col("x.size") + F.col("y.size")) + 1e-6
+    pairs = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & (differ <= most)
+                   & ~F.arrays_overlap("x.before", "y.before"))
+    return pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+
+
 def _rare_links(parts: DataFrame, listed: DataFrame, least: float) -> DataFrame:
     """All links between documents of ``parts`` that are not connected yet."""
     docs = stored(parts.select("doc", "root").distinct().join(listed, "doc"), "unconnected")
@@ -253,17 +284,8 @@ def _rare_links(parts: DataFrame, listed: DataFrame, least: float) -> DataFrame:
         return pd.Series([parity_bits(own) for own in units], dtype=object)
 
     keyed = stored(docs.select("doc", "root", F.explode(keys.asNondeterministic()("units")).alias("key")), "keys")
-    mixed = (keyed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
-             .where("x < y").select("key", "n"))
     known = stored(docs.select("doc", (F.length("units") / 4).alias("size"), bits.asNondeterministic()("units").alias("bits")), "bits")
-    some = join_skewed(keyed, mixed, "key", "n", "doc").where("n is not null").join(known, "doc")
-    some = stored(some.select("key", "doc", "root", "size", *[F.col("bits")[i].alias(f"p{i}") for i in range(PARITY)]), "shared")
-    a, b = some.alias("x"), some.alias("y")
-    differ = sum((F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}"))) for i in range(PARITY)), F.lit(0))
-    # So many units may differ between two texts of a similarity of ``least``.
-    most = (1 - least) / (1 + least) * (F.col("x.size") + F.col("y.size")) + 1e-6
-    pairs = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & (differ <= most))
-    pairs = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+    pairs = pairs_that_meet(keyed, known, least)
     return _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), listed, least)
 
 

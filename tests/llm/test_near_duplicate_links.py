@@ -69,3 +69,15 @@ def test_similar_texts_share_a_rare_key_and_few_bits_differ():
     for i, j in links:
         differ = sum(bin(int(x)).count("1") for x in (bits[i] ^ bits[j]).view(np.uint64))
         assert differ <= 0.2 / 1.8 * (len(units[i]) + len(units[j])) / 4
+
+
+def test_texts_with_many_common_keys_are_paired_once(spark):
+    # Made-up keys: 30 texts of three groups have 60 to 100 of 100 common keys; two others share one rare key.
+    pick = random.Random(3)
+    rows = [(doc, doc % 3, key) for doc in range(30) for key in pick.sample(range(100), pick.randint(60, 100))]
+    rows += [(doc, doc, key) for doc in (40, 41) for key in [500, *range(doc * 100, doc * 100 + 20)]]
+    keyed = spark.createDataFrame(rows, "doc long, root long, key long")
+    known = keyed.select("doc").distinct().selectExpr("doc", "100D AS size", f"array_repeat(0L, {nd.PARITY}) AS bits")
+    met = [tuple(sorted(pair)) for pair in nd.pairs_that_meet(keyed, known, 0.8).collect()]
+    assert set(met) == {(a, b) for b in range(30) for a in range(b) if a % 3 != b % 3} | {(40, 41)}
+    assert len(met) < 2 * len(set(met))
