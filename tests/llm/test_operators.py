@@ -188,6 +188,37 @@ def test_words_pasted_into_a_sentence_go_exactly(spark):
         (1, long.upper(), 60, 0), (2, short, 20, 0)}
 
 
+def test_repeated_stretches_are_those_of_a_plain_search(spark):
+    pick = random.Random(3)
+    phrases = [sentence(60 + i, n) for i, n in enumerate([3, 9, 14, 21, 33, 90])] + ["so " * 30, "to and fro " * 12]
+    texts = [(i, " ".join(pick.choice(phrases) for _ in range(5))) for i in range(25)]
+    docs = texts + [(100, texts[3][1]), (101, texts[3][1] + "  x"), (102, sentence(70, 40)), (103, "a\n b")]
+    places = {}
+    for doc, text in docs:
+        words = text.split()
+        for at in range(len(words) - 19):
+            places.setdefault(tuple(words[at:at + 20]), []).append((doc, at))
+    expected = {(doc, at + i) for found in places.values() for doc, at in found
+                if doc > found[0][0] or at >= found[0][1] + 20 for i in range(20)}
+    rows = repeats._repeated_stretches(frame(spark, docs, "doc long, text string"), "bigint", 20).collect()
+    assert {(r["doc"], word) for r in rows for word in range(r["word"], r["until"])} == expected
+    text = dict(docs)
+    assert all(text[r["doc"]][r["start"]:r["end"]].split() == text[r["doc"]].split()[r["word"]:r["until"]] for r in rows)
+
+
+def test_a_copied_text_is_not_spelled_out_stretch_by_stretch(spark):
+    copies = frame(spark, [(i, sentence(80, 500)) for i in range(3)], "doc long, text string")
+    rows = repeats._repeated_stretches(copies, "bigint", 20).collect()
+    assert sorted((r["doc"], r["word"], r["until"], r["kept_in"]) for r in rows) == [(1, 0, 500, 0), (2, 0, 500, 0)]
+
+
+def test_different_texts_with_one_id_keep_their_own_passages(spark):
+    one, other = sentence(90, 40), sentence(91, 25)
+    docs = frame(spark, [(1, one), (2, other), (5, f"x {one}"), (5, f"{other} y"), (None, one)])
+    found = {(r["doc_id"], r["start"], r["end"]) for r in repeats.repeated_passages(docs).where("doc_id is not null").collect()}
+    assert found == {(5, 0, len(one) + 2)}
+
+
 # --- secrets ------------------------------------------------------------------------------------
 
 def test_fixed_patterns_follow_the_rules_and_random_strings_are_added(spark):
