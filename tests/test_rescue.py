@@ -36,6 +36,23 @@ def test_rescue_table(spark):
         assert row._corrupt_record is None
 
 
+def test_objects_taken_whole_are_told_from_those_with_leftovers(spark):
+    """As many members as fields, or as many fields filled as members: only the names and values count."""
+    cases = [
+        ('{"a":1,"p":{}}', None),
+        ('{"a":1,"p":null}', None),
+        ('{"a":1,"P":{"x":2}}', {"P": {"x": 2}}),
+        ('{"a":1,"p":{"X":2}}', {"p": {"X": 2}}),
+        ('{"a":null,"b":2}', {"b": 2}),
+        ('{"a":"no number","p":{"x":2}}', {"a": "no number"}),
+        ('{"p":{"x":"no number"}}', {"p": {"x": "no number"}}),
+        ("{}", None),
+    ]
+    rows = parse_with_rescue(_lines(spark, [text for text, _ in cases]), BASE).orderBy("line_no").collect()
+    got = [json.loads(row._rescued_data) if row._rescued_data else None for row in rows]
+    assert got == [rescued for _, rescued in cases]
+
+
 def test_corrupt_lines_keep_text_and_null_columns(spark):
     bad = ["{x", "[1]", '{"a":1} x', ""]
     raw = parse_with_rescue(_lines(spark, bad), BASE).orderBy("line_no").collect()
