List the nodes of distinct samples instead of every document

Symptom: type_conflict_fields spent most of its CPU time listing every value of every document, after a first pass over all of them that only measured their nesting.
Evidence: on 459,326 documents the nesting pass took 40 s and the listing 79 s of 193 s of task time in the four largest stages; documents repeat the same few combinations of kinds.
Fix: each top-level member is reduced in one pass to a sample of its kinds; distinct samples are stored and only their nodes are listed.
Effect: at 1 GB of input CPU 2445 -> 1387 s, shuffle 1.69 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.57 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10418 -> 6795 s, shuffle 10.17 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.46 GB, longest task 89 -> 67 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2214 -> 1670 s, shuffle 1.69 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.57 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,8 +14,17 @@ from driftflow.functions.json import variant_kind
 from driftflow.operators.compute import with_computed
 
 NODES_TYPE = "array<struct<path:string,member:boolean,value:variant>>"
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+# What turns the values of compact JSON text into samples of their kind. Every match begins where the last one
+# ended, so that member names are passed over whole, whatever characters they hold.
+_SAMPLES = [
+    (rf'\G((?:[^"]++|{_TEXT}:)*+){_TEXT}', '$1""'),
+    (rf'\G((?:[^"0-9]++|{_TEXT})*+)[0-9]++', "$11"),
+    (rf'\G((?:[^"f]++|{_TEXT})*+)false', "$1true"),
+]
 # JSON text without its brackets: strings, then any other character.
 _NO_BRACKET = r'"(?:[^"\\]|\\.)*+"|[^\[\]{}]'
+_SCALARS = {"string": '""', "integer": "1", "fraction": "1.1", "boolean": "true", "null": "null"}
 
 
 def _children(path: Column, value: Column) -> Column:
@@ -33,6 +42,21 @@ def _children(path: Column, value: Column) -> Column:
                       F.array().cast(NODES_TYPE))
 
 
+def kind_sample(value: Column) -> Column:
+    """JSON text with the member names of ``value`` and, for each value in it, one of the same kind.
+
+    Few samples stand for many values. NULL where text cannot show the kinds: numbers too
+    large for a double are written as ``"Infinity"``, like a string.
+    """
+    text = F.to_json(value)
+    hidden = text.rlike('"-?Infinity"') & F.schema_of_variant(value).rlike("DOUBLE|VARIANT")
+    inner = text
+    for pattern, sample in _SAMPLES:
+        inner = F.regexp_replace(inner, pattern, sample)
+    scalar = F.try_element_at(F.create_map(*[F.lit(x) for pair in _SCALARS.items() for x in pair]), variant_kind(value))
+    return F.when(F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)<"), F.when(~hidden, inner)).otherwise(scalar)
+
+
 def nesting_depth(doc: Column) -> Column:
     """How many objects and arrays lie inside each other in a variant; 0 for a scalar."""
     brackets = F.split(F.regexp_replace(F.to_json(doc), _NO_BRACKET, ""), "")

@@ -216,7 +216,7 @@ def type_conflict_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit("payments").alias("feed"),
         F.to_variant_object(unwrap_members(F.col("_members"))).alias("_doc"))
     docs = pay if docs is None else docs.unionByName(pay)
-    return kind_conflicts(docs)
+    return kind_conflicts(docs, f"{base}/kind_samples")
 
 
 def refresh_payment_folder(spark: SparkSession, spec: FeedSpec, landing: str, base: str) -> FeedRun:

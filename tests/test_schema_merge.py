@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from driftflow.operators.paths import json_nodes
+from driftflow.plans.schemas import kind_conflicts
 from driftflow.operators.schema import (
     SENTINEL, document_shape, leaf_paths, merge_variant_types, merged_document_schema,
     merged_schemas, normalize_type, raw_merged_shapes, read_shape, schema_from_text, type_text,
@@ -97,3 +98,17 @@ def test_names_are_found_in_one_pass_over_long_quoted_documents(spark):
     assert _merge(spark, ['{"t":%s,"x":[{"Tier":1},{"tier":2}]}' % quoted]) == (
         "STRUCT<t: STRING, x: ARRAY<STRUCT<Tier: BIGINT, tier: BIGINT>>>")
     assert time.monotonic() - started < 30
+
+
+def test_kind_conflicts_list_each_combination_of_kinds_once(spark, scratch):
+    odd = ['{"a":1,"b":{"c":[1,"x",null]}}', '{"a":1.5,"b":{"c":[{"d":false}]}}', '{"a":null,"b":{}}', '{"a":1e400,"n":1}',
+           r'{"k:12,\"x":{"false":false,"1":"Infinity"}}', r'{"k:12,\"x":{"false":"t","1":[7]}}',
+           '{"big":{"v":1e400,"w":"Infinity"}}', '{"big":{"v":"Infinity","w":"x"}}', '{"n":"1"}', "{}", None]
+    docs = spark.createDataFrame([(feed, doc) for feed in ("f", None) for doc in odd * 40], "feed string, doc string")
+    docs = docs.select("feed", F.parse_json("doc").alias("_doc"))
+    found = {(r.feed, r.path): r.kinds for r in kind_conflicts(docs, f"{scratch}/samples").collect()}
+    conflicts = {"b.c[]": ["integer", "object", "string"], 'k:12,"x.false': ["boolean", "string"],
+                 'k:12,"x.1': ["array", "string"], "big.v": ["fraction", "string"], "n": ["integer", "string"]}
+    assert found == {(feed, path): kinds for feed in ("f", None) for path, kinds in conflicts.items()}
+    stored = spark.read.parquet(f"{scratch}/samples")
+    assert stored.count() == stored.distinct().count() == 2 * 12
