@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftflow.operators.cdc import END, START, history_by_key
-from driftflow.streaming.state import ARRIVAL, SEQ, Scd2Table
+from driftflow.streaming.state import ARRIVAL, BUCKET, SEQ, Scd1Table, Scd2Table, as_changes
 
 SCHEMA = "id string, op string, value string, _seq {}, _landed_at timestamp_ntz, _file_path string, _line_no int"
 START_DAY = datetime(2026, 1, 1)
@@ -49,3 +49,25 @@ def test_a_late_change_rewrites_only_what_is_next_to_it(spark, scratch):
     table.merge(changes(spark, [(501, ("hot", "UPDATE", 24 * 70 + 1))]))
     ends = {r[START]: r[END] for r in table.read().collect()}
     assert len(ends) == 102 and ends[START_DAY + timedelta(days=70)] == START_DAY + timedelta(days=70, hours=1)
+
+
+def test_new_targets_are_written_without_searching_changes_for_buckets(spark, scratch, monkeypatch):
+    searched = []
+    frame = type(spark.range(1))
+    distinct = frame.distinct
+    monkeypatch.setattr(frame, "distinct", lambda self: searched.append(self.columns) or distinct(self))
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, None), (None, 3, "z"), ("a", 2, "y")]
+    given = as_changes(spark.createDataFrame(rows, "k string, at int, v string"), F.col("at"), arrival=None)
+    latest = Scd1Table(spark, f"{scratch}/latest", ["k"])
+    history = Scd2Table(spark, f"{scratch}/log", f"{scratch}/history", ["k"], None)
+    empty = Scd1Table(spark, f"{scratch}/empty", ["k"])
+    for table in (latest, history):
+        table.merge(given)
+    empty.merge(given.limit(0))
+    assert not searched
+    assert {(r.k, r.v) for r in latest.read().collect()} == {("a", "y"), ("b", None), (None, "z")}
+    assert history.read().count() == 4 and empty.read().count() == 0
+    for table in (latest, empty):
+        table.merge(given.where("k = 'a'"))
+    assert [BUCKET] in searched
+    assert latest.read().count() == 3 and [r.v for r in empty.read().collect()] == ["y"]
